@@ -76,3 +76,19 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, bucket_sec
     d = d.join(carry, "_b", "left")
     prior = F.greatest("_in", "_carry")
     return d.withColumn(out_col, prior).drop("_b", "_o", "_in", "_carry")
+
+
+def asof_dated(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_date: str,
+               right_date: str, value: str, out_prefix: str, tiebreak: str | None = None,
+               bucket_days: int = 366) -> DataFrame:
+    """Latest right ``value`` and its date with right date <= left date, by key; dates are DateType.
+
+    Adds ``<prefix>value`` and ``<prefix>date`` to the left rows.
+    """
+    l = left.withColumn("_k", F.col(left_key)).withColumn("_t", F.col(left_date).cast("timestamp"))
+    r = right.select(F.col(right_key).alias("_k"), F.col(right_date).cast("timestamp").alias("_t"),
+                     F.col(value).alias("_val"), F.col(right_date).alias("_vdate"),
+                     (F.col(tiebreak) if tiebreak else F.lit(0)).cast("long").alias("_tb"))
+    out = asof_latest(l, r, ["_k"], "_t", "_tb", ["_val", "_vdate"], bucket_days * 86400)
+    return (out.withColumnRenamed("_val", f"{out_prefix}value").withColumnRenamed("_vdate", f"{out_prefix}date")
+            .drop("_k", "_t"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import canonical_name, clean_text, parse_number
@@ -251,7 +251,7 @@ def normalize_members(raw: DataFrame, member_col: str = "member_ticker_and_excha
             .filter(F.col("member").isNotNull()))
     agg = (rows.groupBy("holder_ticker", "as_of_date", "member")
            .agg(F.sum("percent_weight").alias("weight"), F.sum("shares").cast("long").alias("shares")))
-    w = F.Window.partitionBy("holder_ticker", "as_of_date")
+    w = Window.partitionBy("holder_ticker", "as_of_date")
     return agg.withColumn("member_count", F.count(F.lit(1)).over(w).cast("long"))
 
 
