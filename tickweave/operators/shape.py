@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import decimal_text, parse_number
@@ -55,3 +55,21 @@ def typed_value_columns(field_type, value) -> list:
 def value_text(value_num, value_str) -> F.Column:
     """Text of a value: the string when set, else the number in shortest decimal form."""
     return F.coalesce(value_str, decimal_text(value_num))
+
+
+def ordered_index(df: DataFrame, order: Sequence[str], name: str = "input_order", start: int = 0) -> DataFrame:
+    """Add a contiguous index ``start..`` in ``order`` without a single-task window.
+
+    Rows are range-partitioned by ``order``; each partition numbers its own
+    rows, and a table of one row per partition gives the offsets.  No task
+    holds more than one range partition.  ``order`` must be unique per row.
+    """
+    order = list(order)
+    ranged = df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id())
+    counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)))
+                            .alias("_off"))
+    w = Window.partitionBy("_p").orderBy(*order)
+    out = ranged.withColumn("_rn", F.row_number().over(w)).join(F.broadcast(offsets), "_p")
+    idx = (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn") - 1 + F.lit(start)).cast("long")
+    return out.withColumn(name, idx).drop("_p", "_rn", "_off")
