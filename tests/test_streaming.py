@@ -1,5 +1,7 @@
 import os
+import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, duck
@@ -16,8 +18,14 @@ def split_feed(spark, sf001, tmp_path_factory):
         if name.endswith(".parquet") and name != "ticks.parquet":
             os.symlink(os.path.join(sf001, name), os.path.join(d, name))
     t = spark.read.parquet(os.path.join(sf001, "ticks.parquet"))
-    t.repartitionByRange(4, "receive_time").sortWithinPartitions("receive_time").write.parquet(
-        os.path.join(d, "ticks.parquet"))
+    out = os.path.join(d, "ticks.parquet")
+    t.repartitionByRange(4, "receive_time").sortWithinPartitions("receive_time").write.parquet(out)
+    # A file stream takes files in modification-time order; stamp them in receive order, as a feed lands.
+    files = [os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")]
+    first = {f: pq.read_table(f, columns=["receive_time"])["receive_time"].to_pylist()[0] for f in files}
+    base_time = time.time() - 3600
+    for i, f in enumerate(sorted(files, key=first.get)):
+        os.utime(f, (base_time + 10 * i, base_time + 10 * i))
     return d
 
 

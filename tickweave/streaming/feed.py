@@ -60,9 +60,20 @@ def is_control(type_col: str = "type") -> Column:
     return F.coalesce(F.col(type_col) == END_TYPE, F.lit(False))
 
 
-def data_rows(df: DataFrame) -> DataFrame:
-    """Rows of the feed that are market data, not control records."""
-    return df.filter(~is_control())
+def keep_with_control(df: DataFrame, cond: Column) -> DataFrame:
+    """Filter market rows by ``cond`` and keep control records, which must reach the watermark."""
+    return df.filter(cond | is_control())
+
+
+def data_rows(df: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Rows of the feed that are market data, not control records.
+
+    The test is on ``time_col``, the column the watermark is defined on:
+    Spark moves a filter below ``withWatermark`` unless it reads the
+    event-time column, and a control record removed before the watermark
+    could not close any window.
+    """
+    return df.filter(F.col(time_col) < F.lit(END_TIME))
 
 
 def run_available(writer, name: str) -> StreamingQuery:
