@@ -59,6 +59,7 @@ def test_yield_inputs_only_for_given_values(spark, sf001):
     assert rq.yield_overrides(yield_type="ytc", price=101.25) == [("YAS_YLD_FLAG", "2"), ("YAS_BOND_PX", "101.25")]
     assert rq.yield_overrides() == []
     assert rq.yield_overrides(settle_dt="2025-06-30", yield_type=9)[0] == ("YAS_SETTLE_DT", "20250630")
+    assert rq.yield_type_code("Yield to next  put") == 4 and rq.yield_type_code("euro_yield_to_worst") == 7
     with pytest.raises(ValueError):
         rq.yield_type_code("YTX")
     got = rq.yield_analysis_inputs(spark, sf001, spread=120)

@@ -48,6 +48,20 @@ YIELD_TYPES = {
     "YTAL": 9,  # yield to average life
 }
 
+# Long names of the yield types, accepted in place of the short ones.
+YIELD_TYPE_NAMES = {
+    "YIELD TO MATURITY": "YTM",
+    "YIELD TO CALL": "YTC",
+    "YIELD TO REFUNDING": "YTR",
+    "YIELD TO PUT": "YTP",
+    "YIELD TO NEXT PUT": "YTP",
+    "YIELD TO WORST": "YTW",
+    "YIELD TO WORST REFUNDING": "YTWR",
+    "EURO YIELD TO WORST": "EYTW",
+    "EURO YIELD TO WORST REFUNDING": "EYTWR",
+    "YIELD TO AVERAGE LIFE": "YTAL",
+}
+
 # Override fields of bond yield analysis, in the order they are emitted.
 YIELD_OVERRIDE_FIELDS = [
     ("settle_dt", "YAS_SETTLE_DT"),
@@ -177,14 +191,15 @@ def scenario_overrides(spark: SparkSession, base: str, global_overrides: Mapping
 # --------------------------------------------------------------------------- yield analysis inputs
 
 def yield_type_code(yield_type) -> int | None:
-    """Flag value of a yield type given by name (any case) or by number."""
+    """Flag value of a yield type given by short or long name (any case, any spacing) or by number."""
     if yield_type is None:
         return None
     if isinstance(yield_type, int):
         if yield_type not in YIELD_TYPES.values():
             raise ValueError(f"unknown yield type {yield_type}")
         return yield_type
-    name = str(yield_type).strip().upper()
+    name = " ".join(str(yield_type).replace("_", " ").split()).upper()
+    name = YIELD_TYPE_NAMES.get(name, name)
     if name.isdigit():
         return yield_type_code(int(name))
     if name not in YIELD_TYPES:
