@@ -59,18 +59,26 @@ def asof_latest(left: DataFrame, right: DataFrame, by: Sequence[str], time_col:
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, bucket_seconds: int = 10,
-                       out_col: str = "prior_max") -> DataFrame:
+                       out_col: str = "prior_max", buckets_per_block: int = 8640) -> DataFrame:
     """Add the greatest ``value_col`` over rows with strictly smaller ``order_col``.
 
     Rows with an equal ``order_col`` do not see one another.  Buckets of
-    ``order_col`` time bound the window work; the per-bucket maxima are
-    prefix-maxed in a table of one row per bucket.
+    ``order_col`` time bound the window work inside a bucket.  The carry from
+    earlier buckets is a two-level prefix maximum: within a block of
+    ``buckets_per_block`` buckets (a day of 10-second buckets) by a window
+    partitioned by block, and across blocks over one row per block, so no
+    window without a partition ever sees more than one row per block.
     """
     us = F.unix_micros(F.col(order_col))
     d = df.withColumn("_b", _bucket(order_col, bucket_seconds)).withColumn("_o", us)
-    per_bucket = d.groupBy("_b").agg(F.max(value_col).alias("_bm"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_b", F.max("_bm").over(before).alias("_carry"))
+    per_bucket = (d.groupBy("_b").agg(F.max(value_col).alias("_bm"))
+                  .withColumn("_blk", F.floor(F.col("_b") / F.lit(buckets_per_block)).cast("long")))
+    per_block = per_bucket.groupBy("_blk").agg(F.max("_bm").alias("_km"))
+    blocks_before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_carry = per_block.select("_blk", F.max("_km").over(blocks_before).alias("_kc"))
+    in_block = Window.partitionBy("_blk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (per_bucket.withColumn("_ic", F.max("_bm").over(in_block)).join(block_carry, "_blk", "left")
+             .select("_b", F.greatest("_ic", "_kc").alias("_carry")))
     within = Window.partitionBy("_b").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", F.max(value_col).over(within))
     d = d.join(carry, "_b", "left")

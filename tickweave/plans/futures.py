@@ -92,7 +92,12 @@ def futures_nth_contract(spark: SparkSession, base: str, ns=(1, 2, 3)) -> DataFr
 
 
 def active_contracts(requests: DataFrame, chain: DataFrame, history: DataFrame, lookback_days: int = 10) -> DataFrame:
-    """Active contract per (generic_ticker, as_of_date): mapped current contract, else maturity and volume rule."""
+    """Active contract per (generic_ticker, as_of_date): mapped current contract, else maturity and volume rule.
+
+    Front and second contracts come from one n-th contract pass, and both of
+    their volumes from one as-of look-up, keyed by contract; a group-by per
+    request puts them side by side.
+    """
     mapping = history.filter(F.col("field") == "FUT_CUR_GEN_TICKER").select("ticker", "date", "value_text")
     volume = history.filter((F.col("field") == "PX_VOLUME") & F.col("value_num").isNotNull()).select(
         "ticker", "date", "value_num")
@@ -100,15 +105,15 @@ def active_contracts(requests: DataFrame, chain: DataFrame, history: DataFrame,
     lo = F.date_sub("as_of_date", lookback_days)
     mapped = asof_dated(req, mapping, "generic_ticker", "ticker", "as_of_date", "date", "value_text", "_map")
     mapped = mapped.withColumn("mapped", F.when(F.col("_mapdate") >= lo, F.col("_mapvalue"))).drop("_mapvalue", "_mapdate")
-    both = nth_contracts(req.withColumn("n", F.lit(1)), chain).select(
-        "generic_ticker", "as_of_date", F.col("contract_ticker").alias("front"), F.col("last_tradeable_dt").alias("front_ltd"))
-    second = nth_contracts(req.withColumn("n", F.lit(2)), chain).select(
-        "generic_ticker", "as_of_date", F.col("contract_ticker").alias("second"))
-    rows = mapped.join(both, ["generic_ticker", "as_of_date"], "left").join(second, ["generic_ticker", "as_of_date"], "left")
-    rows = asof_dated(rows, volume, "front", "ticker", "as_of_date", "date", "value_num", "_fv")
-    rows = asof_dated(rows, volume, "second", "ticker", "as_of_date", "date", "value_num", "_sv")
-    fv = F.when(F.col("_fvdate") >= lo, F.col("_fvvalue"))
-    sv = F.when(F.col("_svdate") >= lo, F.col("_svvalue"))
+    legs = nth_contracts(req.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("n")), chain)
+    legs = asof_dated(legs, volume, "contract_ticker", "ticker", "as_of_date", "date", "value_num", "_v")
+    recent = F.when(F.col("_vdate") >= lo, F.col("_vvalue"))
+    leg = lambda n, c: F.max(F.when(F.col("n") == n, c))
+    both = legs.groupBy("generic_ticker", "as_of_date").agg(
+        leg(1, F.col("contract_ticker")).alias("front"), leg(1, F.col("last_tradeable_dt")).alias("front_ltd"),
+        leg(2, F.col("contract_ticker")).alias("second"), leg(1, recent).alias("fv"), leg(2, recent).alias("sv"))
+    rows = mapped.join(both, ["generic_ticker", "as_of_date"], "left")
+    fv, sv = F.col("fv"), F.col("sv")
     month = lambda c: F.year(c) * 12 + F.month(c)
     rolled = F.col("front_ltd").isNotNull() & (month(F.col("as_of_date")) >= month(F.col("front_ltd")))
     candidate = F.when(rolled, F.col("second")).otherwise(F.col("front"))
