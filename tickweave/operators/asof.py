@@ -58,6 +58,44 @@ def asof_latest(left: DataFrame, right: DataFrame, by: Sequence[str], time_col:
     return out.select("_row.*", *[F.col(f"_hit.{v}").alias(prefix + v) for v in vals])
 
 
+def asof_latest_each(left: DataFrame, right: DataFrame, by: Sequence[str], time_col: str, tiebreak: str,
+                     values: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
+    """Like ``asof_latest``, but each value column independently: its latest non-null right value.
+
+    One pass serves several right-hand series of the same key (for example
+    bid and ask quotes, each carried in its own column and null in the
+    other's rows) instead of one as-of pass per series.
+    """
+    by = list(by)
+    vals = list(values)
+    lcols = left.columns
+    L = left.select(*by, time_col, F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_tb"),
+                    F.struct(*lcols).alias("_row"),
+                    *[F.lit(None).cast(right.schema[v].dataType).alias(f"_v_{v}") for v in vals])
+    R = right.select(*by, time_col, F.lit(0).alias("_side"), F.col(tiebreak).cast("long").alias("_tb"),
+                     F.lit(None).cast(L.schema["_row"].dataType).alias("_row"),
+                     *[F.col(v).alias(f"_v_{v}") for v in vals])
+    u = L.unionByName(R).withColumn("_b", _bucket(time_col, bucket_seconds))
+
+    def packed(v):
+        return F.when((F.col("_side") == 0) & F.col(f"_v_{v}").isNotNull(),
+                      F.struct(F.col(time_col).alias("_t"), F.col("_tb"), F.col(f"_v_{v}").alias("v")))
+
+    within = (Window.partitionBy(*by, "_b").orderBy(time_col, "_side", "_tb")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    inb = u.select("*", *[F.last(packed(v), ignorenulls=True).over(within).alias(f"_in_{v}") for v in vals])
+    lefts = inb.filter(F.col("_side") == 1)
+    per_bucket = u.filter(F.col("_side") == 0).groupBy(*by, "_b").agg(
+        *[F.max(packed(v)).alias(f"_last_{v}") for v in vals])
+    lb = lefts.select(*by, "_b").distinct()
+    all_b = lb.join(per_bucket, by + ["_b"], "full_outer")
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = all_b.select(*by, "_b", *[F.last(f"_last_{v}", ignorenulls=True).over(before).alias(f"_carry_{v}")
+                                     for v in vals])
+    out = lefts.join(carry, by + ["_b"], "left")
+    return out.select("_row.*", *[F.coalesce(f"_in_{v}", f"_carry_{v}")["v"].alias(v) for v in vals])
+
+
 def running_max_before(df: DataFrame, order_col: str, value_col: str, bucket_seconds: int = 10,
                        out_col: str = "prior_max", buckets_per_block: int = 8640) -> DataFrame:
     """Add the greatest ``value_col`` over rows with strictly smaller ``order_col``.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.dates import relative_offset_seconds
-from tickweave.operators.asof import asof_latest, running_max_before
+from tickweave.operators.asof import asof_latest_each, running_max_before
 from tickweave.operators.bars import gap_fill, in_time_window, intraday_bars, ohlcv, vwap
 from tickweave.plans.ingest import tick_table
 from tickweave.session import prepare, run_path
@@ -110,10 +110,10 @@ def quotes_at_trades(ticks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     typ = F.upper(F.trim("type"))
     base = ticks.withColumn("_type", typ).filter(F.col("value").isNotNull())
     trades = base.filter(F.col("_type") == "TRADE").select("tick_id", "ticker", "event_time", "value", "size")
-    out = trades
-    for side in ("BID", "ASK"):
-        q = base.filter(F.col("_type") == side).select("ticker", "event_time", "tick_id", F.col("value").alias(side.lower()))
-        out = asof_latest(out, q, ["ticker"], "event_time", "tick_id", [side.lower()], bucket_seconds)
+    quotes = base.filter(F.col("_type").isin("BID", "ASK")).select(
+        "ticker", "event_time", "tick_id", F.when(F.col("_type") == "BID", F.col("value")).alias("bid"),
+        F.when(F.col("_type") == "ASK", F.col("value")).alias("ask"))
+    out = asof_latest_each(trades, quotes, ["ticker"], "event_time", "tick_id", ["bid", "ask"], bucket_seconds)
     mid = F.when(F.col("bid").isNotNull() & F.col("ask").isNotNull(), (F.col("bid") + F.col("ask")) / 2)
     side = (F.when(F.col("ask").isNotNull() & (F.col("value") >= F.col("ask")), F.lit("buy"))
             .when(F.col("bid").isNotNull() & (F.col("value") <= F.col("bid")), F.lit("sell")))
