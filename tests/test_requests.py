@@ -2,7 +2,6 @@ import json
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tickweave.plans import requests as rq

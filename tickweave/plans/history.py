@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.dates import period_end, period_label, period_start
 from tickweave.functions.text import clean_text
 from tickweave.operators.shape import pivot_last, typed_value_columns, value_text, wide_to_long
-from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, TEXT_FIELD, history_table,
+from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, history_table,
                                     resolve_history)
 from tickweave.session import prepare, run_path
 from tickweave.sources import read_table, write_table

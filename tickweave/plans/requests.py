@@ -264,16 +264,18 @@ def reconcile_pages(raw: DataFrame) -> DataFrame:
                               F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
                               F.coalesce(F.size("vals"), F.lit(0)).alias("n_vals"))
     per_page = per_field.groupBy("result_id").agg(
-        F.max("n_ids").alias("reported_rows"), F.min(F.least("n_ids", "n_vals")).alias("parsed_rows"),
-        F.collect_set("field").alias("returned"))
+        F.max("n_ids").alias("reported_rows"), F.min(F.least("n_ids", "n_vals")).alias("parsed_rows"))
     pages = raw.select("result_id", "requested_at", F.trim("query_text").alias("query_text"))
-    j = pages.join(per_page, "result_id", "left")
-    agg = j.groupBy("query_text").agg(
+    agg = pages.join(per_page, "result_id", "left").groupBy("query_text").agg(
         F.count(F.lit(1)).alias("pages"), F.min("requested_at").alias("first_requested_at"),
         F.sum(F.coalesce("reported_rows", F.lit(0))).cast("long").alias("reported_rows"),
-        F.sum(F.coalesce("parsed_rows", F.lit(0))).cast("long").alias("parsed_rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("returned", F.array().cast("array<string>"))))))
-        .alias("returned_fields"))
+        F.sum(F.coalesce("parsed_rows", F.lit(0))).cast("long").alias("parsed_rows"))
+    # Returned fields: distinct (query, field) pairs first, so a query repeated over many pages
+    # gathers only its few distinct field names, never one entry per page.
+    returned = (per_field.join(pages, "result_id").select("query_text", "field").distinct()
+                .groupBy("query_text").agg(F.array_sort(F.collect_list("field")).alias("returned_fields")))
+    agg = (agg.join(returned, "query_text", "left")
+           .withColumn("returned_fields", F.coalesce("returned_fields", F.array().cast("array<string>"))))
     req = F.array_sort(requested_fields(F.col("query_text")))
     out = agg.withColumn("requested_fields", req)
     rows_ok = F.col("reported_rows") == F.col("parsed_rows")

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickweave.operators.asof import asof_latest
+from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.bars import in_time_window
 from tickweave.plans.ingest import master_table
 from tickweave.plans.refdata import nav_relationships, shared_targets, usable_funds
-from tickweave.sources import SCHEMAS, read_table
+from tickweave.sources import SCHEMAS
 from tickweave.streaming.bars import BarJob
 from tickweave.streaming.feed import (END_TIME, BatchTable, close_feed, data_rows, is_control, keep_with_control,
                                       latest_per_key, new_run, run_available, tick_feed)
@@ -475,7 +476,7 @@ class NavEnricher:
         spark = batch.sparkSession
         d = data_rows(batch).withColumn("_t", _typ()).filter(F.col("value").isNotNull())
         targets = self.mapping.select(F.col("inav_target").alias("ticker")).distinct()
-        navs = (d.filter(F.col("_t") == "TRADE").join(F.broadcast(targets), "ticker")
+        navs = (d.filter(F.col("_t") == "TRADE").join(targets, "ticker")
                 .select(F.col("ticker").alias("target"), "event_time", "tick_id", F.col("value").alias("inav")))
         # Each batch's log holds the newest iNAV of every target seen so far.
         before = [b for b in self.navs.batches() if b < batch_id]
@@ -483,7 +484,7 @@ class NavEnricher:
         carried = (spark.read.schema(state).parquet(self.navs.part(before[-1])) if before
                    else spark.createDataFrame([], state))
         known = navs.unionByName(carried)
-        trades = (d.filter(F.col("_t") == "TRADE").join(F.broadcast(self.mapping), "ticker")
+        trades = (d.filter(F.col("_t") == "TRADE").join(self.mapping, "ticker")
                   .select("tick_id", "ticker", "event_time", F.col("value").alias("price"), "size",
                           F.col("inav_target").alias("target")))
         enriched = asof_latest(trades, known, ["target"], "event_time", "tick_id", ["inav"])
@@ -497,7 +498,7 @@ def nav_mapping(master: DataFrame, strict: bool = True) -> DataFrame:
     """Validated fund -> iNAV target pairs; with ``strict``, a target shared by two funds stops the start.
 
     Without ``strict`` the shared targets are left out.  The mapping has one
-    row per fund, so its size is bounded by the number of funds in the master.
+    row per fund.
     """
     rel = usable_funds(nav_relationships(master)).filter(F.col("inav_target").isNotNull())
     shared = shared_targets(nav_relationships(master))
@@ -513,7 +514,8 @@ def stream_nav_enrich(spark: SparkSession, base: str, strict: bool = False, out_
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Enrich each fund's trades with its iNAV stream, after checking the mapping before start."""
     out = out_dir or new_run(spark, "stream_nav")
-    mapping = nav_mapping(master_table(spark, base), strict).cache()
+    # Checked once before start: the mapping is broadcast to every batch only under the row bound.
+    mapping = broadcast_if_small(nav_mapping(master_table(spark, base), strict).cache())
     handler = NavEnricher(out, mapping)
     _run_batches(spark, base, out, "nav_enrich", handler, None, max_files_per_trigger)
     return spark.read.parquet(os.path.join(handler.out.path, "batch=*")).drop("batch")
