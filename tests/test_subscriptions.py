@@ -125,3 +125,25 @@ def test_dynamic_topics_reread_each_trigger(spark, split_odd, tmp_path):
     out = run_path(spark, "dyn")
     first = sub.stream_dynamic_topics(spark, split_odd, topics, out, max_files_per_trigger=4)
     assert {r.ticker for r in first.select("ticker").distinct().collect()} == {"AAAAA UA Equity"}
+
+
+def test_stream_tick_ingest_equals_batch_and_restarts(spark, split_odd):
+    from tickweave.plans.ingest import clean_ticks
+    from tickweave.plans.ticks import CLEAN_TICKS_SQL
+    from tickweave.streaming import ingest as si
+    out = run_path(spark, "stream-ingest")
+    got = si.stream_tick_ingest(spark, split_odd, out, max_files_per_trigger=1)
+    assert_same(got, duck(split_odd), CLEAN_TICKS_SQL)
+    again = si.stream_tick_ingest(spark, split_odd, out, max_files_per_trigger=1)
+    assert again.count() == got.count()
+    raw = spark.read.parquet(os.path.join(split_odd, "ticks.parquet"))
+    q_batch = clean_ticks(raw)[1]
+    q_stream = si.ingest_quarantine(spark, out)
+    assert q_stream.count() == q_batch.count()
+    assert q_stream.join(got, "tick_id", "left_semi").count() == 0
+
+
+def test_stream_late_rows(spark, split_odd):
+    from tickweave.plans.ticks import TICK_LATE_ROWS_SQL
+    from tickweave.streaming import ingest as si
+    assert_same(si.stream_late_rows(spark, split_odd, max_files_per_trigger=1), duck(split_odd), TICK_LATE_ROWS_SQL)

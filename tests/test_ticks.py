@@ -37,3 +37,14 @@ def test_dealer_quotes_sorted_and_fail(spark, sf001):
     assert keys == sorted(keys)
     with pytest.raises(ValueError):
         t.dealer_quotes(spark, sf001, reference_time="2020-01-01 00:00:00")
+
+
+def test_tick_ingest_quarantine_law(spark, odd):
+    from tickweave.plans.ingest import clean_ticks
+    raw = spark.read.parquet(f"{odd}/ticks.parquet")
+    ticks, quarantine = clean_ticks(raw)
+    assert quarantine.count() > 0
+    assert quarantine.join(ticks, "tick_id", "left_semi").count() == 0
+    # Reading the input twice gives the same table.
+    twice, _ = clean_ticks(raw.unionByName(raw))
+    assert twice.exceptAll(ticks).count() == 0 and ticks.exceptAll(twice).count() == 0

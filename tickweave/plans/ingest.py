@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import canonical_name, clean_text, parse_number
@@ -104,6 +104,25 @@ def _empty_to_null(col: str):
     return F.when(F.col(col) == "", F.lit(None).cast("string")).otherwise(F.col(col))
 
 
+def tick_projection(raw: DataFrame) -> DataFrame:
+    """Raw tick columns trimmed and upper-cased as the clean table holds them (no trade_date yet)."""
+    return raw.select(
+        "tick_id", F.trim("ticker").alias("ticker"), "event_time", "receive_time",
+        F.upper(F.trim("type")).alias("type"), "value", "size",
+        _empty_to_null("condition_codes").alias("condition_codes"),
+        _empty_to_null("broker_code").alias("broker_code"))
+
+
+def tick_reason() -> Column:
+    """Why a tick row is invalid, or null when it is valid; reads raw or projected columns alike."""
+    ticker, typ = F.trim("ticker"), F.upper(F.trim("type"))
+    return (F.when(ticker.isNull() | (ticker == ""), F.lit("empty ticker"))
+            .when(typ.isNull() | ~typ.isin(TICK_TYPES), F.lit("unknown type"))
+            .when(F.col("value").isNull() | F.isnan("value") | (F.abs("value") == float("inf"))
+                  | (F.col("value") <= 0), F.lit("bad value"))
+            .when(F.col("size").isNull() | (F.col("size") < 0), F.lit("bad size")))
+
+
 def clean_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ticks, quarantine) from raw tick rows.
 
@@ -112,18 +131,10 @@ def clean_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     SUMMARY rows belong to the data-loss counts and appear in neither output.
     Replayed copies of a tick_id collapse to the earliest receive_time; the
     aggregate runs map-side first, so replays are merged before the shuffle.
+    Invalid rows of a tick id that also has a valid copy are not quarantined.
     """
-    t = raw.select(
-        "tick_id", F.trim("ticker").alias("ticker"), "event_time", "receive_time",
-        F.upper(F.trim("type")).alias("type"), "value", "size",
-        _empty_to_null("condition_codes").alias("condition_codes"),
-        _empty_to_null("broker_code").alias("broker_code"))
-    reason = (F.when(F.col("ticker").isNull() | (F.col("ticker") == ""), F.lit("empty ticker"))
-              .when(F.col("type").isNull() | ~F.col("type").isin(TICK_TYPES), F.lit("unknown type"))
-              .when(F.col("value").isNull() | F.isnan("value") | (F.abs("value") == float("inf"))
-                    | (F.col("value") <= 0), F.lit("bad value"))
-              .when(F.col("size").isNull() | (F.col("size") < 0), F.lit("bad size")))
-    t = t.filter(F.col("type").isNull() | (F.col("type") != "SUMMARY")).withColumn("reason", reason)
+    t = tick_projection(raw)
+    t = t.filter(F.col("type").isNull() | (F.col("type") != "SUMMARY")).withColumn("reason", tick_reason())
     valid = t.filter(F.col("reason").isNull()).drop("reason")
     rest = [c for c in valid.columns if c not in ("tick_id", "receive_time")]
     ticks = (valid.groupBy("tick_id")
@@ -131,7 +142,10 @@ def clean_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("tick_id", "k.*")
              .withColumn("trade_date", F.to_date("event_time"))
              .select(*TICK_COLUMNS))
-    quarantine = t.filter(F.col("reason").isNotNull()).dropDuplicates(["tick_id", "receive_time"])
+    # A tick id with a valid copy is landed, never quarantined; the clean side is already
+    # partitioned by tick_id, so only the quarantine rows move for this anti join.
+    quarantine = (t.filter(F.col("reason").isNotNull()).dropDuplicates(["tick_id", "receive_time"])
+                  .join(ticks.select("tick_id"), "tick_id", "left_anti"))
     return ticks, quarantine
 
 
