@@ -73,3 +73,95 @@ def ordered_index(df: DataFrame, order: Sequence[str], name: str = "input_order"
     out = ranged.withColumn("_rn", F.row_number().over(w)).join(F.broadcast(offsets), "_p")
     idx = (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn") - 1 + F.lit(start)).cast("long")
     return out.withColumn(name, idx).drop("_p", "_rn", "_off")
+
+
+# Output formats of reference rows, by the names requests use for them.
+FORMATS = {"long": "long", "long_typed": "typed", "typed": "typed", "long_metadata": "metadata",
+           "metadata": "metadata", "semi_long": "wide", "wide": "wide"}
+
+
+class ShapeError(ValueError):
+    """An unknown format, or tables that cannot be concatenated."""
+
+
+def reshape(long: DataFrame, fmt: str, fields: Sequence[str], field_types=None, order_cols: Sequence[str] = (),
+            key: str = "ticker") -> DataFrame:
+    """Long (key, [date,] field, value) rows in the requested format.
+
+    ``long`` keeps the rows; ``long_typed`` spreads the text value over typed
+    columns and ``long_metadata`` adds its type name, both by ``field_types``
+    (a Column giving each field's declared type, default float64); ``wide``
+    pivots to one column per field, the last row in ``order_cols`` winning.
+    Any other name is an error.
+    """
+    kind = FORMATS.get((fmt or "").strip().lower())
+    if kind is None:
+        raise ShapeError(f"unknown format {fmt!r}; expected one of {', '.join(sorted(FORMATS))}")
+    ftype = field_types if field_types is not None else F.lit("float64")
+    keep = [c for c in long.columns if c not in ("field", "value")]
+    if kind == "long":
+        return long
+    if kind == "typed":
+        return long.select(*keep, "field", *typed_value_columns(ftype, F.col("value").cast("string")))
+    if kind == "metadata":
+        return long.select(*keep, "field", F.col("value").cast("string").alias("value"), ftype.alias("dtype"))
+    order = list(order_cols) or [c for c in keep if c != key]
+    return pivot_last(long, fields, order, key)
+
+
+def concat(frames: Sequence[DataFrame]) -> DataFrame:
+    """Rows of all frames; every frame must have the same column names and types."""
+    first = frames[0]
+    for f in frames[1:]:
+        if [(x.name, x.dataType) for x in f.schema.fields] != [(x.name, x.dataType) for x in first.schema.fields]:
+            raise ShapeError(f"schemas differ: {first.schema.simpleString()} vs {f.schema.simpleString()}")
+    out = first
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def concat_normalized(frames: Sequence[DataFrame], all_null: dict[str, set[str]] | None = None) -> DataFrame:
+    """Rows of all frames by column name, where a column that holds only nulls adopts the other type.
+
+    ``all_null`` names, per frame index, the columns known to hold only nulls
+    (for example a field no security returned); such a column is cast to the
+    type the other frames give it.  Any other type mismatch is an error.
+    Missing columns are filled with nulls.
+    """
+    all_null = all_null or {}
+    types: dict[str, object] = {}
+    for i, f in enumerate(frames):
+        for fld in f.schema.fields:
+            if fld.name in all_null.get(i, set()):
+                continue
+            seen = types.setdefault(fld.name, fld.dataType)
+            if seen != fld.dataType:
+                raise ShapeError(f"column {fld.name}: {seen.simpleString()} vs {fld.dataType.simpleString()}")
+    names = []
+    for f in frames:
+        names += [c for c in f.columns if c not in names]
+    out = None
+    for i, f in enumerate(frames):
+        cols = []
+        for n in names:
+            t = types.get(n)
+            c = F.col(n) if n in f.columns else F.lit(None)
+            cols.append(c.cast(t).alias(n) if t is not None else c.alias(n))
+        part = f.select(*cols)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def bulk_rows(df: DataFrame, array_col: str, key: str = "ticker", field: str | None = None) -> DataFrame:
+    """One row per element of an array-of-structs (or array) column, with the key and the field name.
+
+    Rows whose array is null or empty give no rows; struct elements are
+    spread into their own columns.
+    """
+    name = field or array_col
+    ex = df.select(key, F.lit(name).alias("field"), F.explode(array_col).alias("_e"))
+    elem = ex.schema["_e"].dataType
+    if elem.typeName() == "struct":
+        return ex.select(key, "field", "_e.*")
+    return ex.select(key, "field", F.col("_e").alias("value"))

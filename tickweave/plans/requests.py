@@ -106,6 +106,13 @@ def field_catalog(raw_history: DataFrame) -> DataFrame:
                       "n_tickers", "n_values", "first_date", "last_date")
 
 
+def field_info(catalog: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Catalog rows of the requested field ids (trimmed, any case), in request order; unknown ids give no row."""
+    spark = catalog.sparkSession
+    req = spark.createDataFrame([(i, f.strip().upper()) for i, f in enumerate(fields)], "request_order int, field_id string")
+    return req.join(catalog, "field_id").orderBy("request_order").drop("request_order")
+
+
 def search_fields(catalog: DataFrame, keyword: str) -> DataFrame:
     """Catalog fields whose id or description contains ``keyword``, case-blind, by id."""
     k = keyword.strip().lower()
