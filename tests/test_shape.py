@@ -59,3 +59,18 @@ def test_field_info_in_request_order(spark, sf001):
     cat = rq.field_catalog(read_table(spark, sf001, "field_history"))
     got = [r.field_id for r in rq.field_info(cat, ["px_volume", "NOPE", " PX_LAST "]).collect()]
     assert got == ["PX_VOLUME", "PX_LAST"]
+
+
+def test_broadcast_only_under_both_bounds(spark):
+    from tickweave.operators.joins import broadcast_if_small, measure
+    df = spark.createDataFrame([("abcd", 1, [1, 2]), (None, 2, None)], "s string, n long, a array<int>")
+    rows, size = measure(df)
+    assert rows == 2 and size == 4 + 8 + 8 + len('{"a":[1,2]}') + len("{}")
+
+    def broadcast_marked(d):
+        return "ResolvedHint" in d._jdf.queryExecution().analyzed().toString() or \
+            "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
+
+    assert broadcast_marked(broadcast_if_small(df))
+    assert not broadcast_marked(broadcast_if_small(df, max_rows=1))
+    assert not broadcast_marked(broadcast_if_small(df, max_bytes=10))
