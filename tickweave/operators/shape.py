@@ -28,6 +28,17 @@ def pivot_last(long: DataFrame, fields: Sequence[str], order_cols: Sequence[str]
     return wide.select(key, *[F.col(f"`{f}`._v").alias(f) for f in fields])
 
 
+def latest_dated(value: str = "value_num", date: str = "date") -> F.Column:
+    """Aggregate: struct(date, value) of the row with the greatest ``date`` in the group.
+
+    For groups where ``date`` is unique (one history row per ticker, field and
+    date).  ``max`` and ``max_by`` keep fixed-width buffers, so Spark plans a
+    hash aggregate with map-side combine, where ``max(struct(...))`` would
+    force a sort-based one.
+    """
+    return F.struct(F.max(date).alias(date), F.max_by(value, date).alias(value))
+
+
 def wide_to_long(wide: DataFrame, fields: Sequence[str], key: str = "ticker") -> DataFrame:
     """Every field column of each row as a (key, field, value) row, null cells included."""
     return wide.unpivot([key], list(fields), "field", "value")

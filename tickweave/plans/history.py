@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.dates import period_end, period_label, period_start
 from tickweave.functions.text import clean_text
-from tickweave.operators.shape import pivot_last, typed_value_columns, value_text, wide_to_long
+from tickweave.operators.shape import latest_dated, pivot_last, typed_value_columns, value_text, wide_to_long
 from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, history_table,
                                     resolve_history)
 from tickweave.session import prepare, run_path
@@ -48,7 +48,7 @@ def numeric(history: DataFrame) -> DataFrame:
 def point_lookup(history: DataFrame, requests: DataFrame, as_of) -> DataFrame:
     """One row per request (ticker, field): latest value on or before ``as_of``, null row when none."""
     latest = (numeric(history).filter(F.col("date") <= F.lit(_date(as_of)))
-              .groupBy("ticker", "field").agg(F.max(F.struct("date", "value_num")).alias("w")))
+              .groupBy("ticker", "field").agg(latest_dated().alias("w")))
     req = requests.withColumn("field", F.upper(F.trim("field")))
     return (req.join(latest, ["ticker", "field"], "left")
             .select("ticker", "field", value_text(F.col("w.value_num"), F.lit(None)).alias("value"),
@@ -144,7 +144,7 @@ def resample(history: DataFrame, periodicity: str = "M", date_mode: str = "ACTUA
     if mode not in ("ACTUAL", "CALENDAR"):
         raise ValueError("date mode must be ACTUAL or CALENDAR")
     last = (numeric(history).groupBy("ticker", "field", period_start("date", p).alias("_p"))
-            .agg(F.max(F.struct("date", "value_num")).alias("w")))
+            .agg(latest_dated().alias("w")))
     d = F.col("w.date") if mode == "ACTUAL" else period_end(F.col("_p"), p)
     return last.select("ticker", "field", d.alias("date"), F.col("w.value_num").alias("value"))
 

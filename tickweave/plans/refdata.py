@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.instruments import equity_ticker, index_ticker, last_token
-from tickweave.operators.shape import ordered_index
+from tickweave.operators.shape import latest_dated, ordered_index
 from tickweave.plans.ingest import history_table, master_table
 from tickweave.session import prepare, work_dir
 from tickweave.sources import read_table
@@ -135,7 +135,7 @@ def nav_snapshot(requests: DataFrame, history: DataFrame, as_of) -> DataFrame:
     _require_valid(requests)
     latest = (history.filter((F.col("date") <= F.lit(as_of)) & F.col("field").isin("PX_LAST", "FUND_NET_ASSET_VAL")
                              & F.col("value_num").isNotNull())
-              .groupBy("ticker", "field").agg(F.max(F.struct("date", "value_num")).alias("l")))
+              .groupBy("ticker", "field").agg(latest_dated().alias("l")))
     legs = _nav_legs(requests)
     nav = latest.select(F.col("ticker").alias("_nkey"), F.col("field").alias("nav_source"),
                         F.col("l.value_num").alias("nav"), F.col("l.date").alias("nav_date"))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.operators.shape import latest_dated
 from tickweave.plans.ingest import history_table, master_table, normalize_members
 from tickweave.session import prepare
 from tickweave.sources import read_table
@@ -49,7 +50,7 @@ def latest_values(history: DataFrame, fields: Sequence[str], as_of) -> DataFrame
     wanted = [f.upper() for f in fields]
     latest = (history.filter(F.col("value_num").isNotNull() & F.col("field").isin(wanted)
                              & (F.col("date") <= F.lit(_date(as_of))))
-              .groupBy("ticker", "field").agg(F.max(F.struct("date", "value_num")).alias("w")))
+              .groupBy("ticker", "field").agg(latest_dated().alias("w")))
     aggs = []
     for f in wanted:
         aggs.append(F.max(F.when(F.col("field") == f, F.col("w.value_num"))).alias(f.lower()))
