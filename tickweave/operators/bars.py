@@ -8,6 +8,7 @@ every map task before the shuffle.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,13 +52,33 @@ def in_time_window(ts, start: str | None, end: str | None) -> Column:
     return cond
 
 
+def time_order_key(ts, tiebreak) -> Column:
+    """One decimal(38,0) that orders rows exactly as (ts, tiebreak) does.
+
+    Microseconds of ``ts`` times 10^20, plus the long ``tiebreak`` shifted by
+    2^63 into [0, 2^64).  A single fixed-width ordering lets ``min_by`` and
+    ``max_by`` run in a hash aggregate with map-side combine; a struct
+    ordering would force a sort of every row first.
+    """
+    micros = F.unix_micros(_col(ts)).cast("decimal(38,0)")
+    shifted = _col(tiebreak).cast("decimal(38,0)") + F.lit(Decimal(2 ** 63)).cast("decimal(38,0)")
+    return micros * F.lit(Decimal(10 ** 20)).cast("decimal(38,0)") + shifted
+
+
+def _col(c):
+    return F.col(c) if isinstance(c, str) else c
+
+
 def ohlcv(ticks: DataFrame, keys: list, first_last_order=("event_time", "tick_id")) -> DataFrame:
     """open/high/low/close/volume/count/turnover per ``keys``.
 
     open is the value of the earliest row, ties by smallest tick_id; close the
     latest, ties by largest tick_id.
     """
-    order = F.struct(*first_last_order)
+    if len(first_last_order) == 2:
+        order = time_order_key(*first_last_order)
+    else:
+        order = F.struct(*first_last_order)
     return ticks.groupBy(*keys).agg(
         F.min_by("value", order).alias("open"),
         F.max("value").alias("high"),
