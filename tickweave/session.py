@@ -8,13 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, AQE with skew handling.
+# Settings every job relies on: UTC session time, AQE with skew handling, dynamic partition
+# overwrite for rerunnable writes, and streaming state kept in RocksDB (off-heap, spilled to
+# local disk and checkpointed) so large keyed state does not live on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
