@@ -208,29 +208,41 @@ FIRST_COLUMNS = ["ticker", "update_no", "tick_id", "event_time", "receive_time",
 
 
 class FirstUpdates:
-    """foreachBatch handler keeping the first ``n`` updates per ticker across all batches."""
+    """foreachBatch handler keeping the first ``n`` updates per ticker across all batches.
+
+    Beside the rows, each batch writes a snapshot of the updates taken so far
+    per ticker (one row per ticker); the next batch reads only that snapshot.
+    """
 
     def __init__(self, out: str, n: int):
         self.table = BatchTable(os.path.join(out, "first_updates"))
+        self.taken = BatchTable(os.path.join(out, "first_updates_taken"))
         self.n = int(n)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.done(batch_id):
+        if self.table.done(batch_id) and self.taken.done(batch_id):
             return
         spark = batch.sparkSession
         w = Window.partitionBy("ticker").orderBy("receive_time", "tick_id")
         # row_number <= n is planned as a per-partition group limit before the shuffle.
         ranked = without_summaries(batch).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= self.n)
-        before = [b for b in self.table.batches() if b < batch_id]
+        before = [b for b in self.taken.batches() if b < batch_id]
         if before:
-            prior = (spark.read.parquet(*[self.table.part(b) for b in before])
-                     .groupBy("ticker").agg(F.max("update_no").alias("_taken")))
-            ranked = ranked.join(prior, "ticker", "left")
+            prior = spark.read.schema(TAKEN_SCHEMA).parquet(self.taken.part(before[-1]))
         else:
-            ranked = ranked.withColumn("_taken", F.lit(None).cast("int"))
+            prior = spark.createDataFrame([], TAKEN_SCHEMA)
+        ranked = ranked.join(prior, "ticker", "left")
         no = (F.coalesce(F.col("_taken"), F.lit(0)) + F.col("_r")).cast("int")
         self.table.write(ranked.withColumn("update_no", no).filter(F.col("update_no") <= self.n)
                          .select(*FIRST_COLUMNS), batch_id)
+        # The counts come from the rows as written, so the batch is not computed twice.
+        written = spark.read.parquet(self.table.part(batch_id))
+        now = written.groupBy("ticker").agg(F.max("update_no").alias("_taken"))
+        snapshot = (prior.unionByName(now).groupBy("ticker").agg(F.max("_taken").cast("int").alias("_taken")))
+        self.taken.write(snapshot, batch_id)
+
+
+TAKEN_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("_taken", T.IntegerType())])
 
 
 def stream_first_updates(spark: SparkSession, base: str, n: int = 5, out_dir: str | None = None,
