@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,9 @@ class Index:
         return int(np.quantile(ranks, recall, method="higher")) + 1
 
 
-def fit_index(units: DataFrame, n: int) -> Index:
-    """An index for ``n`` unit vectors, fitted on at most ``SAMPLE`` of ``units`` (row, unit), those with the smallest hashes."""
-    some = stored(units.orderBy(F.xxhash64("row"), "row").limit(SAMPLE).coalesce(4), "vector-sample")
+def fit_index(vectors: DataFrame, n: int) -> Index:
+    """An index for ``n`` unit vectors, fitted on at most ``SAMPLE`` of ``vectors`` (row, unit), those with the smallest hashes."""
+    some = stored(vectors.orderBy(F.xxhash64("row"), "row").limit(SAMPLE).coalesce(4), "vector-sample")
     x = np.array([r.unit for r in some.select("unit").collect()])
     size, half = int(min(CODEWORDS, max(1, np.ceil(np.sqrt(n / FILED))))), x.shape[1] // 2
 
@@ -91,6 +92,22 @@ def fit_index(units: DataFrame, n: int) -> Index:
     return index
 
 
+def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, vec_id, size, unit) of (row, vec_id, embedding): the vectors at length 1, or null where a vector has no direction."""
+    for batch in batches:
+        out = []
+        for vector in batch.column("embedding"):
+            x = vector.values.to_numpy(zero_copy_only=False).astype(float) if vector.is_valid and len(vector) else np.zeros(1)
+            most = np.abs(x).max()
+            if np.isfinite(most) and most > 0:
+                x = x / most
+                out.append(x / np.linalg.norm(x) + 0.0)
+            else:
+                out.append(None)
+        unit = pa.array(out, pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("vec_id"), pc.list_value_length(unit), unit], ["row", "vec_id", "size", "unit"])
+
+
 def filer(index: Index):
     """Adds home and visited cells to (row, copies, unit). Of two cells only the higher visits the lower, so each pair of vectors meets once."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +150,14 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     vector with that id. A vector that is null, empty or zero, or holds null or non-finite components,
     links with nothing, and so does one of another length than most. Rows that repeat an id are vectors of their own.
     """
-    x = F.col("embedding").cast("array<double>")
-    rows = stored(vectors.select("vec_id", x.alias("x")).withColumn("row", F.monotonically_increasing_id()), "vectors")
-    finite = ~F.exists("x", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    top = F.aggregate("x", F.lit(0.0), lambda m, v: F.greatest(m, F.abs(v)))
-    good = rows.filter(F.col("x").isNotNull() & finite).withColumn("top", top).filter("top > 0")
-    length = good.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
+                                 F.col("embedding").cast("array<double>").alias("embedding"))
+                  .mapInArrow(units, "row long, vec_id long, size int, unit array<double>"), "unit-vectors")
+    length = rows.filter("size > 0").groupBy("size").count().orderBy(F.desc("count"), "size").first()
     if length is None:
-        return alone
-    scaled = good.filter(F.size("x") == length["size"]).withColumn("x", F.transform("x", lambda v: v / F.col("top")))
-    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v))
-    units = scaled.withColumn("norm", norm).select("row", F.transform("x", lambda v: v / F.col("norm") + 0.0).alias("unit"))
-    classes = stored(units.groupBy("unit").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    good = rows.filter(F.col("size") == length["size"])
+    classes = stored(good.groupBy("unit").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     index = fit_index(classes.select(F.col("first").alias("row"), "unit"), classes.count())
     filed = stored(classes.select(F.col("first").alias("row"), "copies", "unit")
                    .mapInArrow(filer(index), "row long, copies long, unit array<double>, home int, cells array<int>"), "filed-vectors")
@@ -166,7 +178,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     groups = connected_components(links.filter("b is not null").select("a", "b")).withColumnRenamed("node", "first")
     placed = stored(classes.join(counts, "first", "left").join(groups, "first", "left").select(
         "unit", F.coalesce("component", "first").alias("class"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")), "vector-classes")
-    members = units.join(placed, "unit").select("row", "class", "n_links")
+    members = good.join(placed, "unit").select("row", "class", "n_links")
     members = stored(rows.select("row", "vec_id").join(members, "row", "left").select(
         "row", "vec_id", F.coalesce("class", "row").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "vector-members")
     best = stored(members.groupBy("class").agg(F.min("vec_id").alias("component_id")), "vector-components")
