@@ -23,7 +23,9 @@ from tickweave.llm.rows import documents
 
 TOKENIZER = "word_bpe_49k.json"
 #: Texts are taken together up to so many bytes; a longer text is taken alone.
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 8_000_000
+#: The library keeps some 600 bytes a word until a call's results are read, so words go in by portions.
+PORTION = 4096
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -71,8 +73,10 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     """The ids of each text. Distinct words are encoded once."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    ids = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    by_position = pa.array(ids, pa.list_(pa.int32())).take(coded.indices)
+    distinct = coded.dictionary
+    tables = [pa.array([e.ids for e in tokenizer.encode_batch_fast(distinct.slice(i, PORTION).to_pylist(), add_special_tokens=False)],
+                       pa.list_(pa.int32())) for i in range(0, len(distinct), PORTION)]
+    by_position = (pa.concat_arrays(tables) if tables else pa.array([], pa.list_(pa.int32()))).take(coded.indices)
     starts = words.offsets.to_numpy() - words.offsets[0].as_py()
     offsets = by_position.offsets.to_numpy()[starts] if len(by_position) else np.zeros(len(texts) + 1, np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), by_position.flatten() if len(by_position) else pa.array([], pa.int32()))
