@@ -92,7 +92,8 @@ def encoder(path: str | None = None):
         parts = [encode_texts(texts.slice(*s), _tokenizer(model)) for s in _chunks(pc.binary_length(texts).to_numpy())]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return encode
+    # Else Spark would encode again for each use of the ids.
+    return encode.asNondeterministic()
 
 
 def decoder(path: str | None = None):
