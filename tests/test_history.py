@@ -35,7 +35,6 @@ def test_wide_round_trip(spark, sf001):
 
 
 def test_strict_conflicts_fail(spark, sf001):
-    df = h.history_conflicts(spark, sf001, strict=True)
-    if h.history_conflicts(spark, sf001).count():
-        with pytest.raises(Exception):
-            df.collect()
+    assert h.history_conflicts(spark, sf001).count()
+    with pytest.raises(h.ConflictError):
+        h.history_conflicts(spark, sf001, strict=True)

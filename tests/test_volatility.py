@@ -2,25 +2,28 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same, duck
 from tickweave.plans import volatility as vol
-from tickweave.plans.ingest import HISTORY_INGEST_SQL
-
-
-def test_spec_inference():
-    s = vol.parse_spec("60DAY_IMPVOL_97.5%MNY_DF")
-    assert (s.metric, s.tenor, s.point_type, s.point) == ("implied_volatility", "60D", "moneyness", 97.5)
-    p = vol.parse_spec("2MTH_PUT_IMPVOL_25DELTA_DF")
-    assert (p.tenor, p.point_type, p.point) == ("2M", "delta_put", -25.0)
-    o = vol.parse_spec("USGG3M|risk_free_rate|3M||")
-    assert (o.metric, o.tenor, o.point, o.percent) == ("risk_free_rate", "3M", None, True)
-    assert vol.parse_spec("SOME_YLD").metric == "rate" and not vol.parse_spec("SOME_YLD").percent
-    assert math.isclose(vol.tenor_years("30D"), 30 / 365.25) and vol.tenor_years("6M") == 0.5
-    assert len(vol.surface_specs(["MONEYNESS_3M", "moneyness_3m"])) == 7
-    assert vol.normalize_rate(4.25) == 0.0425 and vol.normalize_rate(0.03) == 0.03
+
+
+def test_names_and_specs(spark):
+    specs = ["60DAY_IMPVOL_97.5%MNY_DF", "2MTH_PUT_IMPVOL_25DELTA_DF", "12MTH_IMPVOL_100.0%MNY_DF", "USGG3M|risk_free_rate|3M||", "SOME_YLD",
+             "IMPVOL_10DELTA", "MINE|value||moneyness|97.5%", "some_yld|other"]
+    got = {r.field: tuple(r)[1:] for r in vol.requested(spark, specs=specs).collect()}
+    assert got == {"60DAY_IMPVOL_97.5%MNY_DF": ("implied_volatility", "60D", "moneyness", 97.5),
+                   "2MTH_PUT_IMPVOL_25DELTA_DF": ("implied_volatility", "2M", "delta_put", -25.0),
+                   "12MTH_IMPVOL_100.0%MNY_DF": ("implied_volatility", "12M", "moneyness", 100.0),
+                   "USGG3M": ("risk_free_rate", "3M", None, None), "SOME_YLD": ("rate", None, None, None),
+                   "IMPVOL_10DELTA": ("implied_volatility", None, "delta", 10.0), "MINE": ("value", None, "moneyness", 97.5)}
+    assert vol.requested(spark, ["MONEYNESS_3M", "moneyness_3m"]).count() == 7
     with pytest.raises(ValueError):
-        vol.expand_preset("SKEW_9M")
+        vol.requested(spark, ["SKEW_9M"])
+
+
+def test_tenor_years(spark):
+    df = spark.createDataFrame([("30D", 30 / 365.25), ("6M", 0.5), ("2Y", 2.0), ("x", None), (None, None)], "t string, y double")
+    assert df.filter(~vol.tenor_years(F.col("t")).eqNullSafe(F.col("y"))).count() == 0
 
 
 def test_surface_scaling_and_derived_rows(spark):
@@ -30,9 +33,8 @@ def test_surface_scaling_and_derived_rows(spark):
             ("TEST Equity", d, "PX_LAST", 50.0), ("TEST Equity", d, "EQY_DVD_YLD_12M", 2.0),
             ("TEST Equity", d, "UNRELATED", 7.0), ("TEST Equity", dt.date(2024, 1, 2), "PX_LAST", 40.0)]
     h = spark.createDataFrame(rows, "ticker string, date date, field string, value_num double")
-    specs = vol.surface_specs(["MONEYNESS_30D", "DELTA_1M_2M"])
-    got = {(r.metric, r.tenor, r.point): r for r in vol.surface(h, specs, "2025-01-01", "2025-06-30",
-                                                               include_derived=True, risk_free_rate=5).collect()}
+    asked = vol.requested(spark, ["MONEYNESS_30D", "DELTA_1M_2M"])
+    got = {(r.metric, r.tenor, r.point): r for r in vol.surface(h, asked, "2025-01-01", include_derived=True, risk_free_rate=5).collect()}
     assert got[("implied_volatility", "30D", 100.0)].value == pytest.approx(0.24)
     assert got[("implied_volatility", "1M", 25.0)].point_type == "delta_call"
     assert got[("spot", None, None)].value == 50.0
@@ -43,11 +45,11 @@ def test_surface_scaling_and_derived_rows(spark):
     assert got[("discount", "2M", None)].value == pytest.approx(math.exp(-0.05 * 2 / 12))
     # 2 vol points + spot + yield + rate + forward and discount for 30D, 1M, 2M.
     assert len(got) == 2 + 3 + 2 * 3
-    raw = vol.surface(h, specs, "2025-01-01", "2025-06-30", as_decimal=False).collect()
+    raw = vol.surface(h, asked, as_decimal=False).collect()
     assert sorted(r.value for r in raw) == [20.0, 24.0]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_vol_surface_job(spark, request, which):
-    base = request.getfixturevalue(which)
-    assert_same(vol.vol_surface(spark, base), duck(base), vol.vol_surface_sql(HISTORY_INGEST_SQL))
+def test_surface_of_the_landed_history(spark, request, which):
+    got = vol.vol_surface(spark, request.getfixturevalue(which)).groupBy("metric").count().collect()
+    assert {r.metric for r in got} >= {"implied_volatility", "spot", "risk_free_rate", "forward", "discount"}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import decimal_text, parse_number
+from tickweave.session import run_path
+from tickweave.sources.sinks import write_table
 
 
 def pivot_last(long: DataFrame, fields: Sequence[str], order_cols: Sequence[str], key: str = "ticker",
@@ -71,12 +73,15 @@ def value_text(value_num, value_str) -> F.Column:
 def ordered_index(df: DataFrame, order: Sequence[str], name: str = "input_order", start: int = 0) -> DataFrame:
     """Add a contiguous index ``start..`` in ``order`` without a single-task window.
 
-    Rows are range-partitioned by ``order``; each partition numbers its own
+    Rows are range-partitioned by ``order`` and stored with their partition's
+    number: range bounds come from a sample and differ between evaluations, so
+    one stored partitioning serves both steps.  Each partition numbers its own
     rows, and a table of one row per partition gives the offsets.  No task
     holds more than one range partition.  ``order`` must be unique per row.
     """
     order = list(order)
-    ranged = df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id())
+    ranged = write_table(df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id()),
+                         run_path(df.sparkSession, "ordered_index"))
     counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)))
                             .alias("_off"))

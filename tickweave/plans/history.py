@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tickweave.functions.dates import period_end, period_label, period_start
 from tickweave.functions.text import clean_text
 from tickweave.operators.shape import latest_dated, pivot_last, typed_value_columns, value_text, wide_to_long
-from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, history_table,
+from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, clean_history, history_table, write_history,
                                     resolve_history)
 from tickweave.session import prepare, run_path
-from tickweave.sources import read_table, write_table
+from tickweave.sources import read_table
 
 POINT_FIELDS = ["PX_LAST", "PX_VOLUME", "CUR_MKT_CAP", "FUND_NET_ASSET_VAL"]
 WIDE_FIELDS = ["PX_LAST", "PX_VOLUME", "EQY_WEIGHTED_AVG_PX", "TURNOVER", "CUR_MKT_CAP", "FUND_NET_ASSET_VAL"]
@@ -168,12 +168,12 @@ def fill_calendar(series: DataFrame, keys, days: str = "WEEKDAYS", fill: str = "
     keys = list(keys)
     span = series.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     cal = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    if days == "WEEKDAYS":
-        cal = cal.filter(F.dayofweek("date").between(2, 6))
     joined = cal.join(series.select(*keys, "date", F.col(value_col).alias("_v")), keys + ["date"], "left")
     w = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     carried = F.last("_v", ignorenulls=True).over(w) if fill == "PREVIOUS" else F.col("_v")
-    return joined.select(*keys, "date", carried.alias(value_col), F.col("_v").isNull().alias("filled"))
+    out = joined.select(*keys, "date", carried.alias(value_col), F.col("_v").isNull().alias("filled"))
+    # Weekends go after the fill, so Monday can take a weekend's value.
+    return out.filter(F.dayofweek("date").between(2, 6)) if days == "WEEKDAYS" else out
 
 
 def calendar_fill(spark: SparkSession, base: str, days: str = "WEEKDAYS", fill: str = "PREVIOUS") -> DataFrame:
@@ -196,12 +196,15 @@ def period_presentation(spark: SparkSession, base: str, periodicity: str = "M",
 
 # --------------------------------------------------------------------------- quality and merges
 
+class ConflictError(ValueError):
+    """A key whose rows carry different values."""
+
+
 def conflicts(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Keys (ticker, date, upper field) whose rows carry two or more distinct cleaned values.
 
-    A null value counts as a value.  With ``strict`` the job fails when any
-    conflicting key exists (the error sits in an output column, so it cannot be
-    pruned away).
+    A null value counts as a value.  With ``strict``, a ConflictError is raised
+    at once when any conflicting key exists.
     """
     rows = raw.select(F.trim("ticker").alias("ticker"), "date", F.upper(F.trim("field")).alias("field"),
                       clean_text("value").alias("value"))
@@ -214,10 +217,9 @@ def conflicts(raw: DataFrame, strict: bool = False) -> DataFrame:
     out = (g.withColumn("n_values", (F.size("_set") + F.col("_has_null")).cast("long"))
            .filter(F.col("n_values") >= 2)
            .select("ticker", "date", "field", "n_values", "n_rows", values.alias("values")))
-    if strict:
-        out = out.withColumn("values", F.when(F.lit(True), F.raise_error(
-            F.concat(F.lit("conflicting history values for "), F.col("ticker"), F.lit(" "),
-                     F.col("field"), F.lit(" "), F.col("date").cast("string")))).otherwise(F.col("values")))
+    first = out.select("ticker", "date", "field").first() if strict else None
+    if first:
+        raise ConflictError(f"conflicting history values for {first.ticker} {first.field} {first.date}")
     return out
 
 
@@ -251,9 +253,11 @@ def history_restatement_merge(spark: SparkSession, base: str, cut="2025-01-01 00
     prepare(spark)
     raw = read_table(spark, base, "field_history")
     c = F.to_timestamp(F.lit(cut))
-    merged, changes = merge_restatements(raw.filter(F.col("loaded_at") < c), raw.filter(F.col("loaded_at") >= c))
+    first, later = raw.filter(F.col("loaded_at") < c), raw.filter(F.col("loaded_at") >= c)
+    _, changes = merge_restatements(first, later)
     out = out or run_path(spark, "history_merge")
-    write_table(merged, os.path.join(out, "history"))
+    # The stored table is the clean typed history of all loads, as a single ingestion would write it.
+    write_history(clean_history(first.unionByName(later))[0], out)
     return changes
 
 
@@ -324,13 +328,12 @@ CALENDAR_FILL_SQL = f"""
 WITH h AS ({HISTORY_INGEST_SQL}),
 v AS (SELECT ticker, field, date, value_num AS value FROM h WHERE value_num IS NOT NULL),
 s AS (SELECT ticker, field, min(date) AS lo, max(date) AS hi FROM v GROUP BY ALL),
-c AS (SELECT ticker, field, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
-d AS (SELECT * FROM c WHERE isodow(date) <= 5)
-SELECT d.ticker, d.field, d.date,
+d AS (SELECT ticker, field, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s)
+SELECT * FROM (SELECT d.ticker, d.field, d.date,
        last_value(v.value IGNORE NULLS) OVER (PARTITION BY d.ticker, d.field ORDER BY d.date
                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
        v.value IS NULL AS filled
-FROM d LEFT JOIN v USING (ticker, field, date)
+FROM d LEFT JOIN v USING (ticker, field, date)) x WHERE isodow(date) <= 5
 """
 
 HISTORY_CONFLICTS_SQL = """

@@ -80,8 +80,8 @@ def aggregate_events(actions: DataFrame, types=None) -> DataFrame:
     """
     rows = actions
     if types:
-        keys = [t.lower() for t in types]
-        rows = rows.filter(canonical_name(clean_text("dividend_type")).isin(keys))
+        keys = [canonical_name(F.lit(t)) for t in types]
+        rows = rows.filter(canonical_name(clean_text("dividend_type")).isin(*keys))
     return rows.groupBy(*EVENT_KEYS).agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_rows"))
 
 

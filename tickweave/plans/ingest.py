@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tickweave.functions.text import canonical_name, clean_text, parse_number
 from tickweave.session import prepare, run_path
 from tickweave.sources import read_table, write_table
+from tickweave.sources.paths import exists
+from tickweave.sources.sinks import merge_table
 
 TEXT_FIELD = "FUT_CUR_GEN_TICKER"
 
@@ -54,6 +56,7 @@ def typed_history(resolved: DataFrame) -> DataFrame:
         "value", "loaded_at", "n_loads")
 
 
+HISTORY_KEY = ["ticker", "date", "field"]
 HISTORY_COLUMNS = ["ticker", "date", "field", "value_num", "value_text", "loaded_at", "n_loads"]
 
 
@@ -86,10 +89,14 @@ def history_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
     prepare(spark)
     out = out or run_path(spark, "history_ingest")
     history, quarantine = clean_history(read_table(spark, base, "field_history"))
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    stored = write_table(history.withColumn("year_month", F.date_format("date", "yyyy-MM")),
-                         os.path.join(out, "history"), partition_by=["year_month"])
-    return stored.select(*HISTORY_COLUMNS)
+    merge_table(quarantine, os.path.join(out, "quarantine"), HISTORY_KEY, F.col("loaded_at"))
+    return write_history(history, out)
+
+
+def write_history(history: DataFrame, out: str) -> DataFrame:
+    """Merge clean history into the table under ``out``, partitioned by year-month; the latest load of a key wins."""
+    rows = history.withColumn("year_month", F.date_format("date", "yyyy-MM"))
+    return merge_table(rows, os.path.join(out, "history"), HISTORY_KEY, F.col("loaded_at"), ["year_month"]).select(*HISTORY_COLUMNS)
 
 
 # --------------------------------------------------------------------------- ticks
@@ -158,14 +165,15 @@ def tick_table(spark: SparkSession, base: str) -> DataFrame:
 def tick_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Land ticks as a clean table partitioned by trade_date, quarantine beside it.
 
-    The write replaces exactly the trade dates it holds, so a rerun, or a run
-    resumed after a stop, yields the same table.
+    Ticks are merged by tick_id into the stored trade dates, the copy received
+    first winning, so landing a feed in parts or again yields the same table.
     """
     prepare(spark)
     out = out or run_path(spark, "tick_ingest")
     ticks, quarantine = clean_ticks(read_table(spark, base, "ticks"))
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    return write_table(ticks, os.path.join(out, "ticks"), partition_by=["trade_date"]).select(*TICK_COLUMNS)
+    first = -F.unix_micros("receive_time")
+    merge_table(quarantine, os.path.join(out, "quarantine"), ["tick_id", "receive_time"])
+    return merge_table(ticks, os.path.join(out, "ticks"), ["tick_id"], first, ["trade_date"]).select(*TICK_COLUMNS)
 
 
 # --------------------------------------------------------------------------- security master
@@ -209,17 +217,20 @@ def upsert_latest(existing: DataFrame, batch: DataFrame, key: str, order: str) -
 
 
 def security_master_load(spark: SparkSession, base: str, master_path: str | None = None,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, first_load: bool = False) -> DataFrame:
     """Upsert the cleaned securities into the master table, keyed by security_id.
 
-    ``master_path`` names the current master table (none: start empty).  The
+    ``master_path`` names the current master table (none: start empty).  It must
+    exist unless ``first_load`` is set.  The
     merged master is written as a new table at ``out`` and returned; loading
     the same input again leaves it unchanged.
     """
     prepare(spark)
     batch = master_table(spark, base).select(*MASTER_COLUMNS)
     merged = batch
-    if master_path and os.path.exists(master_path):
+    if master_path and not exists(master_path) and not first_load:
+        raise FileNotFoundError(f"no master table at {master_path}; set first_load to start one")
+    if master_path and exists(master_path):
         existing = spark.read.schema(batch.schema).parquet(master_path).select(*MASTER_COLUMNS)
         merged = upsert_latest(existing, batch, "security_id", "updated_at")
     out = out or run_path(spark, "security_master")
@@ -270,12 +281,13 @@ def normalize_members(raw: DataFrame, member_col: str = "member_ticker_and_excha
 
 
 def constituent_normalize(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the member table partitioned by as_of_date and return it."""
+    """Merge the members into the table partitioned by as_of_date and return it."""
     prepare(spark)
     out = out or run_path(spark, "constituents")
     members = normalize_members(read_table(spark, base, "constituents"))
     cols = ["holder_ticker", "as_of_date", "member", "weight", "shares", "member_count"]
-    return write_table(members.select(*cols), out, partition_by=["as_of_date"]).select(*cols)
+    key = ["holder_ticker", "as_of_date", "member"]
+    return merge_table(members.select(*cols), out, key, partition_by=["as_of_date"]).select(*cols)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickweave.session import prepare
+from tickweave.sources import read_table
+
 PUT_CALL = {"C": "C", "CALL": "C", "P": "P", "PUT": "P"}
 EXERCISE = {"A": "A", "AMERICAN": "A", "E": "E", "EUROPEAN": "E"}
 EXPIRY_MATCH = {"E": "E", "EXACT": "E", "C": "C", "CLOSEST": "C"}
@@ -114,3 +117,25 @@ def select_chain(chain: DataFrame, put_call=None, expiry=None, expiry_match="E",
     keep = (strikes.join(center, ["underlying", "expiry"])
             .filter(F.abs(F.col("_i") - F.col("_ci")) <= int(points)).select("underlying", "expiry", "strike"))
     return c.join(keep, ["underlying", "expiry", "strike"], "left_semi")
+
+
+CHAIN_COLUMNS = {"option_ticker": "ticker", "underlying_ticker": "underlying", "expiry_date": "expiry", "exercise_type": "exercise_style",
+                 "px_last": "last", "px_bid": "bid", "px_ask": "ask", "ivol_mid": "ivol", "delta_mid": "delta", "gamma_mid": "gamma",
+                 "vega_mid": "vega", "theta_mid": "theta", "open_int": "open_interest", "exchange_code": "exchange"}
+
+
+def option_chain(spark: SparkSession, base: str) -> DataFrame:
+    """The landed option contracts under the names that screens use."""
+    prepare(spark)
+    return read_table(spark, base, "option_contracts").withColumnsRenamed(CHAIN_COLUMNS)
+
+
+def option_screen(spark: SparkSession, base: str, **bounds) -> DataFrame:
+    """Contracts within the bounds of :func:`screen`; by default, liquid ones near the money."""
+    return screen(option_chain(spark, base), **(bounds or {"moneyness_lo": 0.9, "moneyness_hi": 1.1, "min_open_interest": 1, "min_bid": 0.01}))
+
+
+def option_chain_select(spark: SparkSession, base: str, expiry="2025-09-19", expiry_match: str = "closest", strike="ATM",
+                        points: int = 2, **filters) -> DataFrame:
+    """Chain members by expiry and strike; by default, five strikes at the money of the expiry nearest to September."""
+    return select_chain(option_chain(spark, base), expiry=expiry, expiry_match=expiry_match, strike=strike, points=points, **filters)

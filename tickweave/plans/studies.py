@@ -103,7 +103,9 @@ def rsi_atr_of(bars: DataFrame, period: int = 14) -> DataFrame:
     prev = F.lag("close").over(w)
     d = bars.withColumn("_prev", prev).withColumn("_rn", F.row_number().over(w))
     ch = F.col("close") - F.col("_prev")
-    d = d.withColumn("_gain", F.greatest(ch, F.lit(0.0))).withColumn("_loss", F.greatest(-ch, F.lit(0.0)))
+    # greatest() skips nulls: the first row has no change, and so neither gain nor loss.
+    d = d.withColumn("_gain", F.when(ch.isNotNull(), F.greatest(ch, F.lit(0.0))))
+    d = d.withColumn("_loss", F.when(ch.isNotNull(), F.greatest(-ch, F.lit(0.0))))
     g, lo, n = F.avg("_gain").over(wp), F.avg("_loss").over(wp), F.count("_gain").over(wp)
     d = d.withColumn("_g", g).withColumn("_l", lo).withColumn("_n", n)
     rsi = (F.when(F.col("_n") < p, F.lit(None).cast("double"))
@@ -417,7 +419,8 @@ def rsi_atr_sql(daily_sql: str, p: int = 14) -> str:
 WITH d AS ({daily_sql}),
 a AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS pc,
              row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn FROM d),
-b AS (SELECT *, greatest(close - pc, 0) AS gain, greatest(pc - close, 0) AS loss,
+b AS (SELECT *, CASE WHEN pc IS NOT NULL THEN greatest(close - pc, 0) END AS gain,
+             CASE WHEN pc IS NOT NULL THEN greatest(pc - close, 0) END AS loss,
              CASE WHEN pc IS NULL THEN high - low
                   ELSE greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr FROM a),
 c AS (SELECT *, avg(gain) OVER w AS g, avg(loss) OVER w AS l, count(gain) OVER w AS n, avg(tr) OVER w AS atr0

@@ -12,45 +12,31 @@ S*exp((r-q)T) and discount exp(-rT), with q = 0 where no yield is loaded.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickweave.plans.ingest import history_table
+from tickweave.plans.ingest import clean_history
 from tickweave.session import prepare
+from tickweave.sources import read_table
 
 SPOT_FIELD = "PX_LAST"
 DEFAULT_DIVIDEND_YIELD_FIELD = "EQY_DVD_YLD_12M"
 DEFAULT_PRESET = "MONEYNESS_30D"
 
-# Moneyness points (percent of spot) of the moneyness presets.
+# Fields of each preset: a ladder of moneyness points (percent of spot) for one tenor, or 25-delta puts and calls.
 MONEYNESS_POINTS = [80.0, 90.0, 95.0, 100.0, 105.0, 110.0, 120.0]
+PRESETS = {f"MONEYNESS_{tenor}": [f"{prefix}_IMPVOL_{p:.1f}%MNY_DF" for p in MONEYNESS_POINTS]
+           for tenor, prefix in [("30D", "30DAY"), ("60D", "60DAY"), ("3M", "3MTH"), ("6M", "6MTH"), ("12M", "12MTH")]}
+PRESETS["DELTA_1M_2M"] = ["1MTH_PUT_IMPVOL_25DELTA_DF", "1MTH_CALL_IMPVOL_25DELTA_DF",
+                          "2MTH_PUT_IMPVOL_25DELTA_DF", "2MTH_CALL_IMPVOL_25DELTA_DF"]
 
-# Moneyness presets: name -> (field prefix, tenor).
-MONEYNESS_PRESETS = {
-    "MONEYNESS_30D": ("30DAY", "30D"),
-    "MONEYNESS_60D": ("60DAY", "60D"),
-    "MONEYNESS_3M": ("3MTH", "3M"),
-    "MONEYNESS_6M": ("6MTH", "6M"),
-    "MONEYNESS_12M": ("12MTH", "12M"),
-}
-
-# The 25-delta preset: (field, tenor, point type, point).
-DELTA_1M_2M = [
-    ("1MTH_PUT_IMPVOL_25DELTA_DF", "1M", "delta_put", -25.0),
-    ("1MTH_CALL_IMPVOL_25DELTA_DF", "1M", "delta_call", 25.0),
-    ("2MTH_PUT_IMPVOL_25DELTA_DF", "2M", "delta_put", -25.0),
-    ("2MTH_CALL_IMPVOL_25DELTA_DF", "2M", "delta_call", 25.0),
-]
-
-# Field-name prefixes that name a tenor.
-TENOR_PREFIXES = [("30DAY", "30D"), ("60DAY", "60D"), ("1MTH", "1M"), ("2MTH", "2M"), ("3MTH", "3M"),
-                  ("6MTH", "6M"), ("12MTH", "12M")]
+# Parts of a volatility field's name. Names are tokens joined by '_'; a tenor and a side are whole tokens.
+TENOR = r"(?:^|_)([0-9]+)(DAY|MTH|YR)(?:_|$)"
+SIDE = r"(?:^|_)(PUT|CALL)(?:_|$)"
+POINT = r"([0-9]+(?:\.[0-9]+)?)(%MNY|DELTA)"
 
 # Metrics quoted in percent; they are divided by 100 for decimal output.
 PERCENT_METRICS = ("implied_volatility", "risk_free_rate", "dividend_yield")
@@ -58,136 +44,68 @@ PERCENT_METRICS = ("implied_volatility", "risk_free_rate", "dividend_yield")
 SURFACE_COLUMNS = ["ticker", "date", "metric", "tenor", "point_type", "point", "field", "value"]
 
 
-@dataclasses.dataclass(frozen=True)
-class VolSpec:
-    field: str
-    metric: str
-    tenor: str | None
-    point_type: str | None
-    point: float | None
-
-    @property
-    def years(self) -> float | None:
-        return tenor_years(self.tenor)
-
-    @property
-    def percent(self) -> bool:
-        return self.metric in PERCENT_METRICS
-
-
-def tenor_years(tenor: str | None) -> float | None:
-    """Year fraction of a tenor: days / 365.25, months / 12, years."""
-    m = re.fullmatch(r"\s*([0-9]+(?:\.[0-9]+)?)\s*([DdMmYy])\s*", tenor or "")
-    if not m:
-        return None
-    n, unit = float(m.group(1)), m.group(2).upper()
-    return n / 365.25 if unit == "D" else n / 12 if unit == "M" else n
-
-
-def infer_metric(field: str) -> str:
-    u = field.upper()
-    if "VOL" in u:
-        return "implied_volatility"
-    if "YLD" in u or "RATE" in u:
-        return "rate"
-    return "value"
-
-
-def infer_tenor(field: str) -> str | None:
-    u = field.upper()
-    return next((tenor for prefix, tenor in TENOR_PREFIXES if prefix in u), None)
-
-
-def infer_point_type(field: str) -> str | None:
-    u = field.upper()
-    if "%MNY" in u:
-        return "moneyness"
-    if "DELTA" in u:
-        return "delta_put" if "PUT" in u else "delta_call" if "CALL" in u else "delta"
-    return None
-
-
-def infer_point(field: str) -> float | None:
-    u = field.upper()
-    m = re.search(r"([0-9]+(?:\.[0-9]+)?)%MNY", u)
-    if m:
-        return float(m.group(1))
-    m = re.search(r"([0-9]+(?:\.[0-9]+)?)DELTA", u)
-    if m:
-        return -float(m.group(1)) if "PUT" in u else float(m.group(1))
-    return None
-
+def described(field: Column) -> dict[str, Column]:
+    """What a field's name says of its metric, tenor, point type and point; null where it says nothing."""
+    name = F.upper(field)
 
-def parse_spec(raw: str) -> VolSpec:
-    """A spec string ``field|metric|tenor|point_type|point``; blank parts are inferred from the field."""
-    parts = [p.strip() for p in raw.split("|")] + [""] * 5
-    field = parts[0]
-    point = None
-    if parts[4]:
-        try:
-            point = float(parts[4].rstrip("%"))
-        except ValueError:
-            point = None
-    return VolSpec(field, parts[1] or infer_metric(field), parts[2] or infer_tenor(field),
-                   parts[3] or infer_point_type(field), point if point is not None else infer_point(field))
+    def part(pattern: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract(name, pattern, group), F.lit(""))
 
+    size, kind, side = part(POINT, 1).cast("double"), part(POINT, 2), F.lower(part(SIDE, 1))
+    return {
+        "metric": F.when(name.contains("VOL"), "implied_volatility").when(name.rlike("YLD|RATE"), "rate").otherwise("value"),
+        "tenor": F.concat(part(TENOR, 1), F.left(part(TENOR, 2), F.lit(1))),
+        "point_type": F.when(kind == "%MNY", "moneyness").when(kind == "DELTA", F.concat_ws("_", F.lit("delta"), side)),
+        "point": F.when((kind == "DELTA") & (side == "put"), -size).otherwise(size),
+    }
 
-def expand_preset(name: str) -> list[VolSpec]:
-    key = name.strip().upper()
-    if key in MONEYNESS_PRESETS:
-        prefix, tenor = MONEYNESS_PRESETS[key]
-        return [VolSpec(f"{prefix}_IMPVOL_{p:.1f}%MNY_DF", "implied_volatility", tenor, "moneyness", p)
-                for p in MONEYNESS_POINTS]
-    if key == "DELTA_1M_2M":
-        return [VolSpec(f, "implied_volatility", t, pt, p) for f, t, pt, p in DELTA_1M_2M]
-    raise ValueError(f"unknown surface preset {name!r}")
 
+def tenor_years(tenor: Column) -> Column:
+    """Year fraction of a tenor such as 30D, 6M or 1Y: days / 365.25, months / 12, years."""
+    amount = F.regexp_extract(tenor, r"^\s*([0-9.]+)\s*[DdMmYy]\s*$", 1).try_cast("double")
+    unit = F.upper(F.right(F.trim(tenor), F.lit(1)))
+    return amount / F.when(unit == "D", 365.25).when(unit == "M", 12.0).when(unit == "Y", 1.0)
 
-def surface_specs(presets: Sequence[str] | None = None, specs: Sequence[str] | None = None) -> list[VolSpec]:
-    """Specs of the presets, then of the spec strings; each field once (case-blind), first wins."""
-    out: list[VolSpec] = []
-    for p in presets or []:
-        out.extend(expand_preset(p))
-    out.extend(parse_spec(s) for s in specs or [])
-    if not out:
-        out = expand_preset(DEFAULT_PRESET)
-    seen, unique = set(), []
-    for s in out:
-        if s.field.upper() not in seen:
-            seen.add(s.field.upper())
-            unique.append(s)
-    return unique
 
+def requested(spark: SparkSession, presets: Sequence[str] = (), specs: Sequence[str] = ()) -> DataFrame:
+    """One row per requested field: field, metric, tenor, point_type, point.
 
-def normalize_rate(rate: float | None) -> float | None:
-    """A rate above 1 in magnitude is taken as percent."""
-    if rate is None:
-        return None
-    return rate / 100 if abs(rate) > 1 else rate
-
-
-SPEC_SCHEMA = T.StructType([
-    T.StructField("_fkey", T.StringType()), T.StructField("spec_field", T.StringType()),
-    T.StructField("metric", T.StringType()), T.StructField("tenor", T.StringType()),
-    T.StructField("point_type", T.StringType()), T.StructField("point", T.DoubleType()),
-    T.StructField("_percent", T.BooleanType())])
-
-
-def surface(history: DataFrame, specs: Sequence[VolSpec], start, end, as_decimal: bool = True,
+    A spec is ``field|metric|tenor|point_type|point``; parts left blank follow
+    from the field's name.  Each field counts once, whatever its case, and the
+    first request wins.  Without any request the default preset is taken.
+    """
+    unknown = [p for p in presets if p.strip().upper() not in PRESETS]
+    if unknown:
+        raise ValueError(f"unknown surface presets {unknown}; use {sorted(PRESETS)}")
+    asked = [f for p in presets for f in PRESETS[p.strip().upper()]] + list(specs) or PRESETS[DEFAULT_PRESET]
+    by_field = {a.split("|")[0].strip().upper(): a for a in reversed(asked)}
+    parts = F.split("spec", r"\|")
+    given = {c: F.nullif(F.trim(F.get(parts, F.lit(i))), F.lit("")) for i, c in enumerate(["field", "metric", "tenor", "point_type", "point"])}
+    given["point"] = F.rtrim(given["point"], F.lit("%")).try_cast("double")
+    inferred = described(given["field"])
+    return spark.createDataFrame([(a,) for a in by_field.values()], "spec string").select(
+        given["field"].alias("field"), *[F.coalesce(given[c], x).alias(c) for c, x in inferred.items()])
+
+
+def surface(history: DataFrame, requests: DataFrame, start=None, end=None, as_decimal: bool = True,
             include_derived: bool = False, risk_free_rate: float | None = None,
             dividend_yield_field: str = DEFAULT_DIVIDEND_YIELD_FIELD) -> DataFrame:
     """Surface rows (ticker, date, metric, tenor, point_type, point, field, value) from clean history.
 
-    ``history`` has (ticker, date, field, value_num) with upper-case fields.
+    ``history`` has (ticker, date, field, value_num) with upper-case fields;
+    ``requests`` comes from :func:`requested`.  Without ``start`` or ``end`` the
+    history is taken from its first or to its last day.  A rate above 1 in
+    magnitude is in percent.
     """
-    spark = history.sparkSession
-    s, e = _date(start), _date(end)
-    h = history.filter(F.col("date").between(F.lit(s), F.lit(e)) & F.col("value_num").isNotNull())
-    spec_rows = [(sp.field.upper(), sp.field, sp.metric, sp.tenor, sp.point_type, sp.point, sp.percent) for sp in specs]
-    # One row per requested field: a request list, broadcast to the history scan.
-    spec_df = F.broadcast(spark.createDataFrame(spec_rows, SPEC_SCHEMA))
+    h = history.filter(F.col("value_num").isNotNull())
+    if start is not None:
+        h = h.filter(F.col("date") >= F.lit(_date(start)))
+    if end is not None:
+        h = h.filter(F.col("date") <= F.lit(_date(end)))
     scale = F.lit(100.0) if as_decimal else F.lit(1.0)
-    pts = h.join(spec_df, h["field"] == spec_df["_fkey"])
+    # One row per requested field: a request list, broadcast to the history scan.
+    pts = h.join(F.broadcast(requests.withColumnRenamed("field", "spec_field")), F.col("field") == F.upper("spec_field"))
+    pts = pts.withColumn("_percent", F.col("metric").isin(*PERCENT_METRICS))
     value = F.when(F.col("_percent"), F.col("value_num") / scale).otherwise(F.col("value_num"))
     rows = pts.select("ticker", "date", "metric", "tenor", "point_type", "point",
                       F.col("spec_field").alias("field"), value.alias("value"))
@@ -206,9 +124,11 @@ def surface(history: DataFrame, specs: Sequence[VolSpec], start, end, as_decimal
 
     parts = [rows, derived("spot", SPOT_FIELD, F.col("_s")),
              derived("dividend_yield", dividend_yield_field, F.col("_q")).filter(F.col("value").isNotNull())]
-    r = normalize_rate(risk_free_rate)
-    tenors = sorted({(sp.tenor, sp.years) for sp in specs if sp.tenor and sp.years is not None}, key=lambda x: x[1])
+    r = risk_free_rate
     if r is not None:
+        r = r / (100 if abs(r) > 1 else 1)
+        # As many tenors as were asked for.
+        tenors = requests.select("tenor", tenor_years(F.col("tenor")).alias("y")).filter("y is not null").distinct().collect()
         parts.append(derived("risk_free_rate", "risk_free_rate", F.lit(float(r))))
         if tenors:
             per = base.select("ticker", "date", "_s", "_q", F.inline(F.array(*[
@@ -230,46 +150,17 @@ def _date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def volatility_history(spark: SparkSession, base: str) -> DataFrame:
+    """Clean history of prices, implied volatilities and dividend yields."""
+    raw = read_table(spark, base, "field_history").unionByName(read_table(spark, base, "vol_history"))
+    return clean_history(raw)[0]
+
+
 def vol_surface(spark: SparkSession, base: str, presets: Sequence[str] = ("MONEYNESS_30D", "DELTA_1M_2M"),
-                specs: Sequence[str] | None = None, start="2025-01-01", end="2025-06-30", as_decimal: bool = True,
+                specs: Sequence[str] = (), start=None, end=None, as_decimal: bool = True,
                 include_derived: bool = True, risk_free_rate: float | None = 4.25,
                 dividend_yield_field: str = DEFAULT_DIVIDEND_YIELD_FIELD) -> DataFrame:
-    """Surface rows of every ticker in the history over [start, end], derived rows included."""
+    """Surface rows of every ticker over the whole history, or over [start, end], derived rows included."""
     prepare(spark)
-    return surface(history_table(spark, base), surface_specs(presets, specs), start, end, as_decimal,
+    return surface(volatility_history(spark, base), requested(spark, presets, specs), start, end, as_decimal,
                    include_derived, risk_free_rate, dividend_yield_field)
-
-
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
-
-def vol_surface_sql(history_sql: str, presets: Sequence[str] = ("MONEYNESS_30D", "DELTA_1M_2M"),
-                    start: str = "2025-01-01", end: str = "2025-06-30", risk_free_rate: float = 4.25,
-                    dividend_yield_field: str = DEFAULT_DIVIDEND_YIELD_FIELD) -> str:
-    """The default surface, derived rows included, over the clean history statement."""
-    specs = surface_specs(presets)
-    r = normalize_rate(risk_free_rate)
-
-    def lit(v):
-        return "NULL" if v is None else (f"'{v}'" if isinstance(v, str) else repr(float(v)))
-
-    spec_values = ", ".join(f"('{s.field.upper()}', '{s.field}', '{s.metric}', {lit(s.tenor)}, {lit(s.point_type)}, "
-                            f"{lit(s.point)}::DOUBLE, {str(s.percent).upper()})" for s in specs)
-    tenors = sorted({(s.tenor, s.years) for s in specs if s.tenor and s.years is not None}, key=lambda x: x[1])
-    tenor_values = ", ".join(f"('{t}', {y!r})" for t, y in tenors)
-    dy = dividend_yield_field.upper()
-    return f"""
-WITH h AS (SELECT * FROM ({history_sql}) x WHERE date BETWEEN DATE '{start}' AND DATE '{end}' AND value_num IS NOT NULL),
-s(_fkey, field, metric, tenor, point_type, point, pct) AS (VALUES {spec_values}),
-t(tenor, y) AS (VALUES {tenor_values}),
-b AS (SELECT sp.ticker, sp.date, sp.value_num AS s, dv.value_num / 100 AS q FROM h sp
-      LEFT JOIN h dv ON dv.ticker = sp.ticker AND dv.date = sp.date AND dv.field = '{dy}'
-      WHERE sp.field = '{SPOT_FIELD}')
-SELECT h.ticker, h.date, s.metric, s.tenor, s.point_type, s.point, s.field,
-       CASE WHEN s.pct THEN h.value_num / 100 ELSE h.value_num END AS value
-FROM h JOIN s ON h.field = s._fkey
-UNION ALL SELECT ticker, date, 'spot', NULL, NULL, NULL, '{SPOT_FIELD}', s FROM b
-UNION ALL SELECT ticker, date, 'dividend_yield', NULL, NULL, NULL, '{dividend_yield_field}', q FROM b WHERE q IS NOT NULL
-UNION ALL SELECT ticker, date, 'risk_free_rate', NULL, NULL, NULL, 'risk_free_rate', {r!r} FROM b
-UNION ALL SELECT ticker, date, 'forward', t.tenor, NULL, NULL, 'forward', s * exp(({r!r} - coalesce(q, 0)) * y) FROM b, t
-UNION ALL SELECT ticker, date, 'discount', t.tenor, NULL, NULL, 'discount', exp(-{r!r} * y) FROM b, t
-"""

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickweave.sources.paths import is_file
+
 S, L, I, D, TS, DT, B = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(),
                          T.TimestampType(), T.DateType(), T.BooleanType())
 
@@ -30,6 +32,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sub_type", S), ("value", D), ("size", L), ("condition_codes", S), ("broker_code", S)),
     "field_history": _schema(
         ("ticker", S), ("date", DT), ("field", S), ("value", S), ("loaded_at", TS)),
+    "option_contracts": _schema(
+        ("option_id", L), ("option_ticker", S), ("underlying_ticker", S), ("put_call", S), ("strike", D), ("expiry_date", DT),
+        ("exercise_type", S), ("periodicity", S), ("underlying_price", D), ("px_last", D), ("px_bid", D), ("px_ask", D),
+        ("ivol_mid", D), ("delta_mid", D), ("gamma_mid", D), ("vega_mid", D), ("theta_mid", D), ("open_int", L), ("volume", L),
+        ("exchange_code", S)),
+    "vol_history": _schema(
+        ("ticker", S), ("date", DT), ("field", S), ("value", S), ("loaded_at", TS)),
     "corp_actions": _schema(
         ("ticker", S), ("field", S), ("declared_date", DT), ("ex_date", DT), ("record_date", DT),
         ("payable_date", DT), ("amount", D), ("frequency", S), ("dividend_type", S)),
@@ -89,6 +98,6 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if is_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)

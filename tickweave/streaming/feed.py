@@ -2,8 +2,9 @@
 
 A feed is the landing folder of ticks read as a file stream, unioned with a
 small control stream.  When a trading session's feed is complete, an
-end-of-feed record is dropped into the control folder; its far-future event
-time moves every event-time watermark past all open windows.  A watermark
+end-of-feed record is dropped into the control folder; its event time, just
+beyond the session's last windows, moves the event-time watermark past them
+and leaves the next session's ticks on time.  A watermark
 takes effect in the micro-batch after the one that raised it, and a run that
 processes only the data available now ends without an empty trailing batch,
 so closing takes two control records in two runs (``close_feed``).  Control
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.session import prepare, run_path
 from tickweave.sources import SCHEMAS, stream_table
+from tickweave.sources.paths import exists, make_folder, names
 
 END_TYPE = "__END__"
 END_TIME = dt.datetime(2999, 12, 31)
@@ -34,25 +36,25 @@ END_TIME = dt.datetime(2999, 12, 31)
 def tick_feed(spark: SparkSession, base: str, control_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The tick stream of ``base`` unioned with the control stream in ``control_dir``."""
     prepare(spark)
-    os.makedirs(control_dir, exist_ok=True)
+    make_folder(control_dir)
     ticks = stream_table(spark, base, "ticks", max_files_per_trigger)
     control = spark.readStream.schema(SCHEMAS["ticks"]).parquet(control_dir)
     return ticks.unionByName(control)
 
 
-def end_of_feed(spark: SparkSession, control_dir: str) -> None:
-    """Drop the end-of-feed record into the control folder."""
-    row = [(-1, None, END_TIME, END_TIME, END_TYPE, None, None, None, None, None)]
+def end_of_feed(spark: SparkSession, control_dir: str, time: dt.datetime) -> None:
+    """Drop an end-of-feed record with the event time ``time`` into the control folder."""
+    row = [(-1, None, time, time, END_TYPE, None, None, None, None, None)]
     spark.createDataFrame(row, SCHEMAS["ticks"]).coalesce(1).write.mode("append").parquet(control_dir)
 
 
-def close_feed(spark: SparkSession, control_dir: str, run) -> None:
-    """Close all open windows: one control record raises the watermark, a second applies it.
+def close_feed(spark: SparkSession, control_dir: str, run, time: dt.datetime) -> None:
+    """Close the windows that end before ``time``: one control record raises the watermark, a second applies it.
 
     ``run`` processes everything available now (it is called once per record).
     """
     for _ in range(2):
-        end_of_feed(spark, control_dir)
+        end_of_feed(spark, control_dir, time)
         run()
 
 
@@ -68,12 +70,13 @@ def keep_with_control(df: DataFrame, cond: Column) -> DataFrame:
 def data_rows(df: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Rows of the feed that are market data, not control records.
 
-    The test is on ``time_col``, the column the watermark is defined on:
+    The test reads ``time_col``, the column the watermark is defined on:
     Spark moves a filter below ``withWatermark`` unless it reads the
     event-time column, and a control record removed before the watermark
     could not close any window.
     """
-    return df.filter(F.col(time_col) < F.lit(END_TIME))
+    never = F.lit(END_TIME)
+    return df.filter(F.greatest(F.col(time_col), F.when(is_control(), never)) < never)
 
 
 def run_available(writer, name: str) -> StreamingQuery:
@@ -95,7 +98,7 @@ class BatchTable:
         return os.path.join(self.path, f"batch={batch_id:012d}")
 
     def done(self, batch_id: int) -> bool:
-        return os.path.exists(os.path.join(self.part(batch_id), "_SUCCESS"))
+        return exists(os.path.join(self.part(batch_id), "_SUCCESS"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         if not self.done(batch_id):
@@ -106,13 +109,8 @@ class BatchTable:
         return spark.read.schema(schema).option("basePath", self.path).parquet(os.path.join(self.path, "batch=*"))
 
     def batches(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        out = []
-        for name in os.listdir(self.path):
-            if name.startswith("batch=") and os.path.exists(os.path.join(self.path, name, "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        ids = [int(name.split("=", 1)[1]) for name in names(self.path) if name.startswith("batch=")]
+        return [i for i in ids if self.done(i)]
 
     def stream(self, spark: SparkSession, schema) -> DataFrame:
         return spark.readStream.schema(schema).parquet(os.path.join(self.path, "batch=*"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickweave.plans.ingest import TICK_COLUMNS, tick_projection, tick_reason
 from tickweave.streaming.bars import BarJob
+from tickweave.sources.paths import exists
 from tickweave.streaming.feed import BatchTable, data_rows, new_run, run_available, tick_feed
 from tickweave.streaming.subscriptions import is_summary, replay_free
 
@@ -24,17 +25,15 @@ QUARANTINE_COLUMNS = ["tick_id", "ticker", "event_time", "receive_time", "type",
                       "condition_codes", "broker_code", "reason"]
 
 
-def valid_ticks(clean: DataFrame, replay_minutes: int = 10) -> DataFrame:
+def valid_ticks(clean: DataFrame) -> DataFrame:
     """Valid rows of the router's stream, replays removed, in the clean table's columns."""
-    rows = replay_free(clean.filter(tick_reason().isNull()), replay_minutes)
+    rows = replay_free(clean.filter(tick_reason().isNull()))
     return tick_projection(rows).withColumn("trade_date", F.to_date("event_time")).select(*TICK_COLUMNS)
 
 
-def quarantined(feed: DataFrame, replay_minutes: int = 10) -> DataFrame:
-    """Invalid non-summary rows with their reason; exact repeats of a row once."""
-    b = feed.withWatermark("receive_time", f"{int(replay_minutes)} minutes")
-    bad = data_rows(b, "receive_time").filter(~F.coalesce(is_summary(), F.lit(False)) & tick_reason().isNotNull())
-    bad = bad.dropDuplicatesWithinWatermark(["tick_id", "receive_time"])
+def quarantined(feed: DataFrame) -> DataFrame:
+    """Invalid non-summary rows with their reason."""
+    bad = data_rows(feed, "receive_time").filter(~F.coalesce(is_summary(), F.lit(False)) & tick_reason().isNotNull())
     return tick_projection(bad).withColumn("reason", tick_reason()).select(*QUARANTINE_COLUMNS)
 
 
@@ -51,14 +50,17 @@ class QuarantineWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch
-        if os.path.isdir(self.ticks_path):
+        rows = batch.dropDuplicates(["tick_id", "receive_time"])
+        earlier = [self.table.part(b) for b in self.table.batches() if b < batch_id]
+        if earlier:
+            rows = rows.join(spark.read.parquet(*earlier).select("tick_id", "receive_time"), ["tick_id", "receive_time"], "left_anti").select(*batch.columns)
+        if exists(self.ticks_path):
             landed = spark.read.parquet(self.ticks_path).select("tick_id")
-            rows = rows.join(landed, "tick_id", "left_anti")
+            rows = rows.join(landed, "tick_id", "left_anti").select(*batch.columns)
         self.table.write(rows, batch_id)
 
 
-def stream_tick_ingest(spark: SparkSession, base: str, out_dir: str | None = None, replay_minutes: int = 10,
+def stream_tick_ingest(spark: SparkSession, base: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append newly landed ticks to a clean table partitioned by trade_date; return the table."""
     out = out_dir or new_run(spark, "stream_tick_ingest")
@@ -66,11 +68,11 @@ def stream_tick_ingest(spark: SparkSession, base: str, out_dir: str | None = Non
                  copy_class=tick_reason().isNull())
     job.route()
     table = os.path.join(out, "ticks")
-    run_available(valid_ticks(job.clean_stream(), replay_minutes).writeStream.format("parquet")
+    run_available(valid_ticks(job.clean_stream()).writeStream.format("parquet")
                   .partitionBy("trade_date").option("path", table)
                   .option("checkpointLocation", os.path.join(out, "chk", "ticks")), "tick_ingest")
     feed = tick_feed(spark, base, os.path.join(out, "control"), max_files_per_trigger)
-    run_available(quarantined(feed, replay_minutes).writeStream.foreachBatch(QuarantineWriter(out, table))
+    run_available(quarantined(feed).writeStream.foreachBatch(QuarantineWriter(out, table))
                   .option("checkpointLocation", os.path.join(out, "chk", "quarantine")), "tick_quarantine")
     return spark.read.parquet(table).select(*TICK_COLUMNS)
 

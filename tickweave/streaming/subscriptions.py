@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickweave.functions.text import decimal_text
 from tickweave.operators.asof import asof_latest
 from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.bars import in_time_window
@@ -26,7 +27,7 @@ from tickweave.plans.ingest import master_table
 from tickweave.plans.refdata import nav_relationships, shared_targets, usable_funds
 from tickweave.sources import SCHEMAS
 from tickweave.streaming.bars import BarJob
-from tickweave.streaming.feed import (END_TIME, BatchTable, close_feed, data_rows, is_control, keep_with_control,
+from tickweave.streaming.feed import (END_TIME, BatchTable, data_rows, is_control, keep_with_control,
                                       latest_per_key, new_run, run_available, tick_feed)
 
 TICK_COLUMNS = SCHEMAS["ticks"].fieldNames()
@@ -45,35 +46,28 @@ def is_data_loss() -> Column:
 
 
 def _run_batches(spark: SparkSession, base: str, out: str, name: str, handler, frame=None,
-                 max_files_per_trigger: int | None = None, close: bool = False) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Run ``handler`` over the feed (or over ``frame(feed)``) as a foreachBatch query."""
     control = os.path.join(out, "control")
     feed = tick_feed(spark, base, control, max_files_per_trigger)
     src = frame(feed) if frame is not None else feed
     writer = src.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out, "chk", name))
     run_available(writer, name)
-    if close:
-        close_feed(spark, control, lambda: run_available(writer, name))
 
 
 # --------------------------------------------------------------------------- replays
 
-def replay_free(clean: DataFrame, replay_minutes: int = 10) -> DataFrame:
-    """The first arrival of each tick id; replays come within ``replay_minutes`` of the first copy.
-
-    The watermark is on receive time, so the state kept per tick id lasts
-    ``replay_minutes`` of feed time and then expires.
-    """
-    b = clean.withWatermark("receive_time", f"{int(replay_minutes)} minutes")
-    return data_rows(b, "receive_time").dropDuplicatesWithinWatermark(["tick_id"])
+def replay_free(clean: DataFrame) -> DataFrame:
+    """The router's market rows: it has already removed the later copies of each tick id, in whatever order files land."""
+    return data_rows(clean, "receive_time")
 
 
-def stream_replay_dedupe(spark: SparkSession, base: str, replay_minutes: int = 10, out_dir: str | None = None,
+def stream_replay_dedupe(spark: SparkSession, base: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop replayed ticks from the live stream; return the appended first arrivals."""
     job = BarJob(spark, base, out_dir or new_run(spark, "stream_replays"), delay_minutes=None,
                  max_files_per_trigger=max_files_per_trigger, copy_class=F.lit(True))
-    sink = job.run_sink(replay_free(job.clean_stream(), replay_minutes).select(*TICK_COLUMNS), "ticks", end=False)
+    sink = job.run_sink(replay_free(job.clean_stream()).select(*TICK_COLUMNS), "ticks")
     return spark.read.schema(SCHEMAS["ticks"]).parquet(sink)
 
 
@@ -112,7 +106,7 @@ def current_vwap(partials: DataFrame) -> DataFrame:
 
 
 def stream_running_vwap(spark: SparkSession, base: str, start_time: str | None = None, end_time: str | None = None,
-                        replay_minutes: int = 10, out_dir: str | None = None,
+                        out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running VWAP per ticker and UTC day over a time-of-day window; late trades count.
 
@@ -127,7 +121,7 @@ def stream_running_vwap(spark: SparkSession, base: str, start_time: str | None =
                  copy_class=counted)
     job.route()
     partials = BatchTable(os.path.join(out, "vwap_partials"))
-    trades = replay_free(keep_with_control(job.clean_stream(), counted), replay_minutes)
+    trades = replay_free(keep_with_control(job.clean_stream(), counted))
     writer = (trades.writeStream.foreachBatch(PartialWriter(partials, vwap_partials))
               .option("checkpointLocation", os.path.join(out, "chk", "vwap")))
     run_available(writer, "running_vwap")
@@ -153,14 +147,14 @@ def without_summaries(feed: DataFrame) -> DataFrame:
     return feed.filter(~is_summary())
 
 
-def stream_data_loss_counts(spark: SparkSession, base: str, replay_minutes: int = 10, out_dir: str | None = None,
+def stream_data_loss_counts(spark: SparkSession, base: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Count data-loss events per ticker and day; also land the summary-free data stream."""
     out = out_dir or new_run(spark, "stream_data_loss")
     job = BarJob(spark, base, out, delay_minutes=None, max_files_per_trigger=max_files_per_trigger,
                  copy_class=is_data_loss())
     job.route()
-    events = replay_free(keep_with_control(job.clean_stream(), is_data_loss()), replay_minutes)
+    events = replay_free(keep_with_control(job.clean_stream(), is_data_loss()))
     partials = BatchTable(os.path.join(out, "loss_partials"))
     run_available(events.writeStream.foreachBatch(PartialWriter(partials, loss_partials))
                   .option("checkpointLocation", os.path.join(out, "chk", "loss")), "data_loss_counts")
@@ -184,7 +178,7 @@ def tick_fields(feed: DataFrame) -> DataFrame:
     """One row per ticker, field and update: <TYPE>_PRICE and <TYPE>_SIZE, null cells skipped."""
     typ = _typ()
     cells = F.array(
-        F.struct(F.concat(typ, F.lit("_PRICE")).alias("field"), F.col("value").cast("string").alias("value")),
+        F.struct(F.concat(typ, F.lit("_PRICE")).alias("field"), decimal_text("value").alias("value")),
         F.struct(F.concat(typ, F.lit("_SIZE")).alias("field"), F.col("size").cast("string").alias("value")))
     rows = without_summaries(feed).select("tick_id", "ticker", F.col("event_time").alias("timestamp"),
                                           F.inline(cells))
@@ -595,7 +589,8 @@ FROM t GROUP BY ALL
 """
 
 TICK_FIELDS_SQL = """
-SELECT tick_id, ticker, upper(trim(type)) || '_PRICE' AS field, CAST(value AS VARCHAR) AS value, event_time AS timestamp
+SELECT tick_id, ticker, upper(trim(type)) || '_PRICE' AS field,
+       regexp_replace(CAST(value AS VARCHAR), '\\.0$', '') AS value, event_time AS timestamp
 FROM ticks WHERE upper(trim(type)) <> 'SUMMARY' AND value IS NOT NULL
 UNION ALL
 SELECT tick_id, ticker, upper(trim(type)) || '_SIZE', CAST(size AS VARCHAR), event_time
