@@ -67,7 +67,7 @@ def stream_replay_dedupe(spark: SparkSession, base: str, out_dir: str | None = N
     """Drop replayed ticks from the live stream; return the appended first arrivals."""
     job = BarJob(spark, base, out_dir or new_run(spark, "stream_replays"), delay_minutes=None,
                  max_files_per_trigger=max_files_per_trigger, copy_class=F.lit(True))
-    sink = job.run_sink(replay_free(job.clean_stream()).select(*TICK_COLUMNS), "ticks")
+    sink = job.run_sink(replay_free(job.clean_stream()).select(*TICK_COLUMNS), "ticks", None)
     return spark.read.schema(SCHEMAS["ticks"]).parquet(sink)
 
 
@@ -396,7 +396,7 @@ def stream_topic_state(spark: SparkSession, base: str, out_dir: str | None = Non
     """Current state of each subscribed topic (ticker) and the time of its last change."""
     out = out_dir or new_run(spark, "stream_topics")
     handler = TopicStates(out)
-    _run_batches(spark, base, out, "topic_state", handler, None, max_files_per_trigger, close=False)
+    _run_batches(spark, base, out, "topic_state", handler, None, max_files_per_trigger)
     log = handler.log.read(spark, STATE_SCHEMA)
     return latest_per_key(log, ["ticker"]).select(*STATE_COLUMNS)
 
