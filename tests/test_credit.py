@@ -49,3 +49,13 @@ def test_tenor_expansion(spark):
     got = [(r.tenor_pos, r.curve_ticker, round(r.tenor_years, 4)) for r in
            credit.tenor_tickers(s).orderBy("ticker", "tenor_pos").collect()]
     assert got == [(1, "X NA IG S41 V1 3Y Corp", 3.0), (2, "X NA IG S41 V1 6M Corp", 0.5)]
+
+
+def test_index_tickers_are_split_by_their_grammar(spark):
+    texts = ["AB CD S2 V3 5Y Corp", "AB CD S7 5Y Corp", "AB S1 V1 5Y Corp", "AB S1 5Y Corp", "AB CD S0 5Y Corp", "AB CD s2 5Y Corp", "AB CD S2 V0 5Y Corp", "", "S1 V1 5Y Corp X"]
+    rows = {r.ticker: tuple(r)[1:] for r in credit.index_ticker_parts(spark.createDataFrame([(t,) for t in texts], "ticker string")).collect()}
+    assert rows.pop("AB CD S2 V3 5Y Corp") == (True, "AB CD", 2, 3, "5Y", "Corp", False, "AB CD S1 5Y Corp", None)
+    assert rows.pop("AB CD S7 5Y Corp") == (True, "AB CD", 7, None, "5Y", "Corp", False, "AB CD S6 5Y Corp", None)
+    assert rows.pop("AB CD GEN 5Y Corp") == (True, "AB CD", None, None, "5Y", "Corp", True, None, "AB CD S7 5Y Corp")
+    assert rows.pop("AB S1 V1 5Y Corp") == (True, "AB", 1, 1, "5Y", "Corp", False, None, None)
+    assert set(rows) == {*texts[3:], "AB GEN 5Y Corp"} and set(rows.values()) == {(False, *[None] * 8)}

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tickweave.plans import history as h
@@ -38,3 +39,12 @@ def test_strict_conflicts_fail(spark, sf001):
     assert h.history_conflicts(spark, sf001).count()
     with pytest.raises(h.ConflictError):
         h.history_conflicts(spark, sf001, strict=True)
+
+
+def test_panel_holds_every_value_of_its_fields_once(spark, sf001):
+    values = h.numeric(h.history_table(spark, sf001)).filter(F.col("field").isin(h.WIDE_FIELDS))
+    wide = h.history_panel(spark, sf001, descending=True)
+    cells = wide.select("ticker", "date", F.expr(f"stack(6, {', '.join(f"'{f}', {f}" for f in h.WIDE_FIELDS)}) as (field, value_num)")).filter("value_num is not null")
+    assert cells.exceptAll(values.select(*cells.columns)).isEmpty() and values.select(*cells.columns).exceptAll(cells).isEmpty()
+    rows = [(r.ticker, -r.date.toordinal()) for r in wide.select("ticker", "date").collect()]
+    assert rows == sorted(set(rows))

@@ -97,3 +97,25 @@ def test_hurst_of_random_walk_returns(spark):
     hs = [r.hurst for r in st.hurst_of(px, 128).collect() if r.hurst is not None and not math.isnan(r.hurst)]
     assert len(hs) == 400 - 128
     assert 0.3 < float(np.mean(hs)) < 0.7
+
+
+def test_channel_studies_of_hand_made_bars(spark):
+    rng = np.random.default_rng(3)
+    closes = [float(x) for x in rng.uniform(50, 60, 20)]
+    bars = [("T", dt.date(2025, 1, i + 1), c + 1.0 + i % 3, c - 2.0, c) for i, c in enumerate(closes)] + [("U", dt.date(2025, 1, i + 1), 5.0, 5.0, 5.0) for i in range(14)]
+    out = st.channel_studies_of(spark.createDataFrame(bars, "ticker string, trade_date date, high double, low double, close double"))
+    got = {(r.ticker, r.trade_date.day - 1): r for r in out.collect()}
+    hs, ls = [b[2] for b in bars[:20]], [b[3] for b in bars[:20]]
+    ranges = [hs[i] - ls[i] if i == 0 else max(hs[i] - ls[i], abs(hs[i] - closes[i - 1]), abs(ls[i] - closes[i - 1])) for i in range(20)]
+    typical = [(h + lo + c) / 3 for h, lo, c in zip(hs, ls, closes)]
+    for i in range(20):
+        r, last = got["T", i], slice(i - 13, i + 1)
+        assert (r.pivot is None) == (i == 0) and (r.mao is None) == (i < 9) and (r.kltn_upper is None) == (i < 13) == (r.cmci is None)
+        if i >= 13:
+            mid, m = np.mean(closes[last]), np.mean(typical[last])
+            pivot = (hs[i - 1] + ls[i - 1] + closes[i - 1]) / 3
+            expected = [mid, mid + 2 * np.mean(ranges[last]), mid - 2 * np.mean(ranges[last]), pivot, 2 * pivot - ls[i - 1], 2 * pivot - hs[i - 1],
+                        pivot + hs[i - 1] - ls[i - 1], pivot - hs[i - 1] + ls[i - 1], np.mean(closes[i - 4:i + 1]) - np.mean(closes[i - 9:i + 1]),
+                        (typical[i] - m) / (0.015 * np.mean([abs(x - m) for x in typical[last]]))]
+            assert np.allclose(list(r)[2:], expected)
+    assert got["U", 13].kltn_mid == 5.0 and got["U", 13].cmci is None

@@ -120,6 +120,39 @@ def cds_tenor_tickers(spark: SparkSession, base: str) -> DataFrame:
     return tenor_tickers(read_table(spark, base, "cds_series"))
 
 
+# --------------------------------------------------------------------------- ticker grammar
+
+# Index words up to the first series token; GEN or S<number>; an optional V<number>; tenor; asset.
+INDEX_TICKER = (r"^((?:(?!(?:GEN|S[0-9]+) )\S+ )+)(?:(GEN)|S0*([1-9][0-9]{0,8})) (?:V0*([1-9][0-9]{0,8}) )?(?!V[0-9])(\S+) (\S+)$")
+
+
+def parse_index_tickers(tickers: DataFrame) -> DataFrame:
+    """``tickers`` (ticker) with the parts of a credit index ticker, all null where the text isn't one."""
+    words = F.trim(F.regexp_replace("ticker", r"\s+", " "))
+    valid = F.coalesce(words.rlike(INDEX_TICKER) & (F.size(F.split(words, " ")) >= 5), F.lit(False))
+    part = lambda k: F.when(F.col("is_valid"), F.nullif(F.trim(F.regexp_extract(words, INDEX_TICKER, k)), F.lit("")))
+    return tickers.withColumn("is_valid", valid).select(
+        "ticker", "is_valid", part(1).alias("index_name"), part(3).cast("int").alias("series"), part(4).cast("int").alias("version"),
+        part(5).alias("tenor"), part(6).alias("asset"), F.when(F.col("is_valid"), part(2).isNotNull()).alias("is_generic"))
+
+
+def index_ticker_parts(tickers: DataFrame) -> DataFrame:
+    """Parts of each distinct ticker and of its generic alias, with the ticker one series back and a generic's newest series."""
+    given = parse_index_tickers(tickers.select("ticker").distinct())
+    newest = given.groupBy("index_name").agg(F.max("series").alias("newest"))
+    aliases = given.filter("is_valid").select(F.concat_ws(" ", "index_name", F.lit("GEN"), "tenor", "asset").alias("ticker"))
+    rows = parse_index_tickers(given.select("ticker").unionByName(aliases).distinct()).join(newest, "index_name", "left")
+    of_series = lambda n: F.concat_ws(" ", "index_name", F.concat(F.lit("S"), n.cast("string")), "tenor", "asset")
+    return rows.select("ticker", "is_valid", "index_name", "series", "version", "tenor", "asset", "is_generic",
+                       F.when(F.col("series") > 1, of_series(F.col("series") - 1)).alias("previous_ticker"),
+                       F.when(F.col("is_generic") & F.col("newest").isNotNull(), of_series(F.col("newest"))).alias("specific_ticker"))
+
+
+def credit_index_ticker_parse(spark: SparkSession, base: str) -> DataFrame:
+    prepare(spark)
+    return index_ticker_parts(read_table(spark, base, "cds_series"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _V1_SQL = """

@@ -194,6 +194,24 @@ def period_presentation(spark: SparkSession, base: str, periodicity: str = "M",
     return last.orderBy(F.col("ticker").asc(), d, F.col("field").asc())
 
 
+def panel(history: DataFrame, fields: list[str], periodicity: str = "M") -> DataFrame:
+    """One row per ticker and date with a value in any of ``fields``, a column per field and the period's label."""
+    rows = numeric(history).filter(F.col("field").isin(fields))
+    wide = rows.groupBy("ticker", "date").agg(*[F.max(F.when(F.col("field") == f, F.col("value_num"))).alias(f) for f in fields])
+    return wide.select("ticker", "date", period_label("date", periodicity).alias("period"), *fields)
+
+
+def history_panel(spark: SparkSession, base: str, start=None, end=None, periodicity: str = "M", descending: bool = False) -> DataFrame:
+    """Daily history in horizontal layout, by ticker and date; nothing is carried forward."""
+    prepare(spark)
+    rows = history_table(spark, base)
+    if start is not None:
+        rows = rows.filter(F.col("date") >= F.lit(_date(start)))
+    if end is not None:
+        rows = rows.filter(F.col("date") <= F.lit(_date(end)))
+    return panel(rows, WIDE_FIELDS, periodicity).orderBy("ticker", F.col("date").desc() if descending else F.col("date"))
+
+
 # --------------------------------------------------------------------------- quality and merges
 
 class ConflictError(ValueError):

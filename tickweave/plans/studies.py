@@ -96,6 +96,13 @@ def ema_macd(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- RSI / ATR
 
+def true_range() -> Column:
+    """Range of a bar that takes in the previous close ``_prev``, if there is one."""
+    span = F.col("high") - F.col("low")
+    return F.when(F.col("_prev").isNull(), span).otherwise(
+        F.greatest(span, F.abs(F.col("high") - F.col("_prev")), F.abs(F.col("low") - F.col("_prev"))))
+
+
 def rsi_atr_of(bars: DataFrame, period: int = 14) -> DataFrame:
     p = period
     w = _w("ticker", "trade_date")
@@ -112,10 +119,7 @@ def rsi_atr_of(bars: DataFrame, period: int = 14) -> DataFrame:
            .when((F.col("_l") == 0) & (F.col("_g") > 0), F.lit(100.0))
            .when(F.col("_l") == 0, F.lit(None).cast("double"))
            .otherwise(100.0 - 100.0 / (1.0 + F.col("_g") / F.col("_l"))))
-    tr = F.when(F.col("_prev").isNull(), F.col("high") - F.col("low")).otherwise(
-        F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - F.col("_prev")),
-                   F.abs(F.col("low") - F.col("_prev"))))
-    d = d.withColumn("_tr", tr)
+    d = d.withColumn("_tr", true_range())
     atr = full(F.avg("_tr").over(wp), F.col("_rn"), p)
     return d.select("ticker", "trade_date", "close", rsi.alias("rsi"), atr.alias("atr"))
 
@@ -145,6 +149,31 @@ def bollinger_bands(spark: SparkSession, base: str, period: int = 20, k: float =
     return bollinger_of(closes(spark, base), period, k, envelope_pct)
 
 
+# --------------------------------------------------------------------------- channels and pivots
+
+def channel_studies_of(bars: DataFrame, period: int = 14, k: float = 2.0, fast: int = 5, slow: int = 10) -> DataFrame:
+    """Keltner channel, pivot points of the previous bar, moving-average oscillator and commodity channel index."""
+    w, wp = _w("ticker", "trade_date"), _w("ticker", "trade_date", period)
+    mean = lambda c, n: full(F.avg(c).over(_w("ticker", "trade_date", n)), F.col("_rn"), n)
+    d = (bars.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag("close").over(w))
+         .withColumn("_h", F.lag("high").over(w)).withColumn("_l", F.lag("low").over(w))
+         .withColumn("_tr", true_range()).withColumn("_t", (F.col("high") + F.col("low") + F.col("close")) / 3))
+    d = (d.withColumn("kltn_mid", mean("close", period)).withColumn("_atr", mean("_tr", period)).withColumn("mao", mean("close", fast) - mean("close", slow))
+         .withColumn("_m", mean("_t", period)).withColumn("_ts", F.collect_list("_t").over(wp)))  # at most ``period`` values
+    away = F.aggregate("_ts", F.lit(0.0), lambda total, x: total + F.abs(x - F.col("_m"))) / period
+    pivot, span = (F.col("_h") + F.col("_l") + F.col("_prev")) / 3, F.col("_h") - F.col("_l")
+    return d.select(
+        "ticker", "trade_date", "kltn_mid", (F.col("kltn_mid") + k * F.col("_atr")).alias("kltn_upper"),
+        (F.col("kltn_mid") - k * F.col("_atr")).alias("kltn_lower"), pivot.alias("pivot"), (2 * pivot - F.col("_l")).alias("r1"),
+        (2 * pivot - F.col("_h")).alias("s1"), (pivot + span).alias("r2"), (pivot - span).alias("s2"), "mao",
+        F.when(F.array_min("_ts") < F.array_max("_ts"), (F.col("_t") - F.col("_m")) / (0.015 * away)).alias("cmci"))
+
+
+def channel_studies(spark: SparkSession, base: str) -> DataFrame:
+    prepare(spark)
+    return channel_studies_of(daily(spark, base))
+
+
 # --------------------------------------------------------------------------- range oscillators
 
 def range_oscillators_of(bars: DataFrame, n: int = 14, smooth: int = 3, m: int = 10) -> DataFrame:

@@ -63,6 +63,14 @@ SCHEMAS: dict[str, T.StructType] = {
         list(_schema(("ticker", S), ("index_family", S), ("series", I), ("version", I),
                      ("accrual_start_date", DT)).fields)
         + [T.StructField("tenors", T.ArrayType(S, True), True)]),
+    "grid_pages": _schema(
+        ("request_id", L), ("sequence_number", I), ("received_at", TS), ("search_name", S), ("num_of_records", I), ("num_of_fields", I),
+        ("reach_max", B), ("column_titles", T.ArrayType(S)), ("data_records", T.ArrayType(T.ArrayType(S))), ("error", S)),
+    "subscription_messages": _schema(
+        ("message_id", L), ("received_at", TS), ("topic", S), ("message_type", S), ("reason", S),
+        ("fields", T.ArrayType(_schema(("name", S), ("type", S), ("value", S))))),
+    "reference_responses": _schema(
+        ("response_id", L), ("received_at", TS), ("requested_fields", T.ArrayType(S)), ("payload", S)),
 }
 
 
