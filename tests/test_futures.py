@@ -65,21 +65,14 @@ def test_generated_candidates_agree_with_chain(spark, request, which):
     gen = {(r.generic_ticker, r.as_of_date, r.n): r for r in fut.futures_nth_generated(spark, base).collect()}
     chain = {(r.generic_ticker, r.as_of_date, r.n): r for r in fut.futures_nth_contract(spark, base).collect()}
     assert set(gen) == set(chain)
-    found = [k for k, r in gen.items() if r.contract_ticker is not None]
-    assert found
-    for k in found:
-        # A generated answer is the chain's answer; a miss happens only where the chain's n-th
-        # valid contract lies beyond the generated months.
+    for k in gen:
         assert (gen[k].contract_ticker, gen[k].last_tradeable_dt) == (chain[k].contract_ticker, chain[k].last_tradeable_dt)
 
 
 def test_generated_candidate_tickers(spark):
     req = spark.createDataFrame([("ROOT1 Comdty", dt.date(2025, 2, 10), 1, "HMUZ"), ("IX1 Index", dt.date(2025, 11, 3), 2, "")],
                                 "generic_ticker string, as_of_date date, n int, cycle string")
-    got = {}
-    for r in fut.generated_candidates(req).collect():
-        got.setdefault(r.generic_ticker, []).append((r.candidate_no, r.contract_ticker))
-    assert [t for _, t in sorted(got["ROOT1 Comdty"])] == ["ROOTH25 Comdty", "ROOTM25 Comdty", "ROOTU25 Comdty", "ROOTZ25 Comdty"]
-    assert [t for _, t in sorted(got["IX1 Index"])] == ["IXX25 Index", "IXZ25 Index", "IXF26 Index"]
-    one = fut.generated_candidates(req.limit(1), today=dt.date(2025, 2, 20)).orderBy("candidate_no").first()
-    assert one.contract_ticker == "ROOTH5 Comdty"
+    got = {r.contract_ticker for r in fut.generated_candidates(req, dt.date(2026, 1, 31)).collect()}
+    assert got == {"ROOTH25 Comdty", "ROOTM25 Comdty", "ROOTU25 Comdty", "ROOTZ25 Comdty", "IXX25 Index", "IXZ25 Index", "IXF26 Index"}
+    one = fut.generated_candidates(req.limit(1), dt.date(2025, 3, 1), today=dt.date(2025, 2, 20)).collect()
+    assert [r.contract_ticker for r in one] == ["ROOTH5 Comdty"]

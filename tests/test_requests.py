@@ -8,6 +8,7 @@ from tickweave.plans import requests as rq
 from tickweave.plans import screens
 from tickweave.plans.ingest import HISTORY_INGEST_SQL
 from tickweave.plans.refdata import CLEAN_MASTER_SQL
+from tickweave.sources import SCHEMAS
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -113,3 +114,15 @@ def test_portfolio_positions(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(screens.portfolio_positions(spark, base), duck(base),
                 screens.portfolio_positions_sql(CLEAN_MASTER_SQL, HISTORY_INGEST_SQL))
+
+
+def test_screening_pages_are_held_against_their_counts(spark):
+    def page(request, number, records, rows=None, fields=2, more=False, titles=None, error=None):
+        return (request, number, None, "S", len(records) if rows is None else rows, fields, more, titles, records, error)
+
+    two, titles = [["a", "b"], ["c", None]], ["T", "U"]
+    pages = [page(1, 1, two, more=True, titles=titles), page(1, 2, two[:1], fields=0), page(1, 2, two[:1], fields=0), page(2, 1, two, more=True, titles=titles),
+             page(3, 2, two), page(4, 1, [["a"], None], titles=titles), page(5, 1, two, fields=3, titles=titles), page(6, 1, [], titles=None, error="x")]
+    got = {r.request_id: (r.pages, r.reported_rows, r.parsed_rows, r.full_rows, r.status) for r in rq.check_pages(spark.createDataFrame(pages, SCHEMAS["grid_pages"])).collect()}
+    assert got == {1: (2, 3, 3, 3, "ok"), 2: (1, 2, 2, 2, "incomplete"), 3: (1, 2, 2, 0, "incomplete"), 4: (1, 2, 1, 0, "mismatch"), 5: (1, 2, 2, 2, "mismatch"),
+                   6: (1, 0, 0, 0, "error")}

@@ -91,44 +91,31 @@ def futures_nth_contract(spark: SparkSession, base: str, ns=(1, 2, 3)) -> DataFr
     return out.select("generic_ticker", "as_of_date", F.col("n").cast("int"), "contract_ticker", "last_tradeable_dt")
 
 
-# Extra candidate months generated beyond n-1 when no chain is listed: commodities roll more often.
-EXTRA_CANDIDATES = {"Comdty": 4}
-DEFAULT_EXTRA_CANDIDATES = 2
-MIN_CANDIDATES = 3
+# A contract may stop trading some months before the month it is named for.
+NAMED_AHEAD = 3
 
 
-def generated_candidates(requests: DataFrame, today: dt.date | None = None) -> DataFrame:
+def generated_candidates(requests: DataFrame, until: dt.date, today: dt.date | None = None) -> DataFrame:
     """Contract tickers a generic may resolve to when no chain is listed.
 
-    ``requests`` has (generic_ticker, as_of_date, n, cycle).  From the as-of
-    month on, the months whose code is in the cycle (all months when the
-    cycle is blank) give max(n - 1 + k, 3) candidates, k = 4 for commodities
-    and 2 otherwise.  A candidate is root + month code + year + asset, the
-    year in one digit when ``today`` is given and the as-of date lies in its
-    month, else in two.  At most a few dozen months are generated per request.
+    ``requests`` has (generic_ticker, as_of_date, n, cycle).  Candidates are
+    the months from the as-of date's to that of ``until`` whose code is in the
+    cycle (all months when the cycle is blank), as root + month code + year +
+    asset, the year in one digit when ``today`` is given and the as-of date
+    lies in its month, else in two.
     """
-    t = first_token("generic_ticker")
-    asset = last_token("generic_ticker")
-    root = F.regexp_extract(t, r"^(.*[^0-9])[0-9]+$", 1)
-    k = F.coalesce(*[F.when(asset == a, F.lit(v)) for a, v in EXTRA_CANDIDATES.items()], F.lit(DEFAULT_EXTRA_CANDIDATES))
-    count = F.greatest(F.col("n") - 1 + k, F.lit(MIN_CANDIDATES))
     cycle = F.upper(F.trim(F.coalesce(F.col("cycle"), F.lit(""))))
-    r = requests.select("*", root.alias("_root"), asset.alias("_asset"), count.alias("_count"), cycle.alias("_cycle"))
-    # Enough months for the count even with a quarterly cycle, plus a year of slack.
-    r = r.withColumn("_off", F.explode(F.sequence(F.lit(0), F.col("_count") * 3 + 12)))
-    month = F.add_months(F.trunc("as_of_date", "month"), F.col("_off"))
-    code = code_of_month(F.month(month))
-    r = r.withColumn("_month", month).withColumn("_code", code)
+    first = F.trunc("as_of_date", "month")
+    ahead = F.greatest(F.lit(0), F.months_between(F.trunc(F.lit(until), "month"), first).cast("int"))
+    r = requests.select("generic_ticker", "as_of_date", "n", cycle.alias("_cycle"), F.explode(F.sequence(F.lit(0), ahead)).alias("_off"))
+    r = r.withColumn("_month", F.add_months(first, F.col("_off"))).withColumn("_code", code_of_month(F.month("_month")))
     r = r.filter((F.col("_cycle") == "") | (F.instr(F.col("_cycle"), F.col("_code")) > 0))
-    w = Window.partitionBy("generic_ticker", "as_of_date", "n").orderBy("_month")
-    r = r.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= F.col("_count"))
     year = F.year("_month")
-    one_digit = F.lit(False)
-    if today is not None:
-        one_digit = F.trunc("as_of_date", "month") == F.trunc(F.lit(today), "month")
+    one_digit = F.lit(False) if today is None else first == F.trunc(F.lit(today), "month")
     digits = F.when(one_digit, (year % 10).cast("string")).otherwise(F.lpad((year % 100).cast("string"), 2, "0"))
-    ticker = F.concat(F.col("_root"), F.col("_code"), digits, F.lit(" "), F.col("_asset"))
-    return r.select("generic_ticker", "as_of_date", "n", ticker.alias("contract_ticker"), F.col("_k").alias("candidate_no"))
+    root = F.regexp_extract(first_token("generic_ticker"), r"^(.*[^0-9])[0-9]+$", 1)
+    return r.select("generic_ticker", "as_of_date", "n",
+                    F.concat(root, F.col("_code"), digits, F.lit(" "), last_token("generic_ticker")).alias("contract_ticker"))
 
 
 def nth_generated(requests: DataFrame, maturities: DataFrame, today: dt.date | None = None) -> DataFrame:
@@ -136,11 +123,13 @@ def nth_generated(requests: DataFrame, maturities: DataFrame, today: dt.date | N
 
     ``maturities`` has (contract_ticker, last_tradeable_dt); candidates
     without a known maturity drop out.  Fewer than n valid candidates gives
-    a null contract.  One row per request.
+    a null contract.  One row per request.  Candidates reach as far as the
+    known maturities do, so no contract is out of reach.
     """
+    latest = maturities.agg(F.add_months(F.max("last_tradeable_dt"), NAMED_AHEAD).alias("d")).first().d
     m = (maturities.filter(F.col("last_tradeable_dt").isNotNull())
          .groupBy("contract_ticker").agg(F.min("last_tradeable_dt").alias("last_tradeable_dt")))
-    c = generated_candidates(requests, today).join(m, "contract_ticker")
+    c = generated_candidates(requests, latest or dt.date.min, today).join(m, "contract_ticker")
     c = c.filter(F.col("last_tradeable_dt") > F.col("as_of_date"))
     w = Window.partitionBy("generic_ticker", "as_of_date", "n").orderBy("last_tradeable_dt", "contract_ticker")
     hit = c.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == F.col("n"))

@@ -298,3 +298,32 @@ def reconcile_pages(raw: DataFrame) -> DataFrame:
 def grid_reconcile(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     return reconcile_pages(read_table(spark, base, "query_results"))
+
+
+def check_pages(pages: DataFrame) -> DataFrame:
+    """One row per screening request: its pages put together and held against what they report.
+
+    A page delivered twice counts once.  ``full_rows`` are records with as many
+    cells as the first page has titles.  ``status`` is error when a page failed,
+    incomplete when a page is missing or more were to follow, mismatch when rows
+    or fields differ from the reported counts, else ok.
+    """
+    once = pages.dropDuplicates(["request_id", "sequence_number"])
+    titles = once.filter("sequence_number = 1").select("request_id", F.size("column_titles").alias("n_titles"))
+    records = F.coalesce(F.filter("data_records", lambda r: r.isNotNull()), F.array().cast("array<array<string>>"))
+    rows = (once.join(titles, "request_id", "left").withColumn("n_titles", F.greatest("n_titles", F.lit(0))).withColumn("records", records)
+            .withColumn("full", F.size(F.filter("records", lambda r: F.size(r) == F.col("n_titles")))))
+    checked = rows.groupBy("request_id").agg(
+        F.min_by("search_name", "sequence_number").alias("search_name"), F.count(F.lit(1)).alias("pages"), F.max("n_titles").alias("n_titles"),
+        F.sum("num_of_records").alias("reported_rows"), F.sum(F.size("records")).alias("parsed_rows"), F.sum("full").alias("full_rows"),
+        F.count(F.when((F.col("num_of_fields") > 0) & (F.col("num_of_fields") != F.col("n_titles")), 1)).alias("odd_pages"),
+        F.count("error").alias("errors"), F.max("sequence_number").alias("_last"), F.max_by("reach_max", "sequence_number").alias("_more"))
+    missing = (F.col("pages") < F.col("_last")) | F.coalesce("_more", F.lit(False))
+    differs = ~F.col("reported_rows").eqNullSafe(F.col("full_rows")) | (F.col("odd_pages") > 0)
+    status = F.when(F.col("errors") > 0, "error").when(missing, "incomplete").when(differs, "mismatch").otherwise("ok")
+    return checked.withColumn("status", status).drop("_last", "_more")
+
+
+def screening_page_check(spark: SparkSession, base: str) -> DataFrame:
+    prepare(spark)
+    return check_pages(read_table(spark, base, "grid_pages"))

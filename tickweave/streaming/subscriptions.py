@@ -516,7 +516,7 @@ def nav_mapping(master: DataFrame, strict: bool = True) -> DataFrame:
             .select(F.col("fund_ticker").alias("ticker"), "inav_target"))
 
 
-def stream_nav_enrich(spark: SparkSession, base: str, strict: bool = False, out_dir: str | None = None,
+def stream_nav_enrich(spark: SparkSession, base: str, strict: bool = True, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Enrich each fund's trades with its iNAV stream, after checking the mapping before start."""
     out = out_dir or new_run(spark, "stream_nav")
