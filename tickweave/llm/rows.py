@@ -12,7 +12,17 @@ from tickweave.sources.sinks import write_table
 WHITE = " \t\n\x0b\x0c\r"
 
 
+#: Texts go to Python in Arrow batches of up to so many bytes, or one row.
+BATCH_BYTES = 8_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by bytes: their row count alone would let long texts fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def documents(spark: SparkSession, base: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
@@ -31,6 +41,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     struct and can't clash with an operator's own. The numbers are the same at every evaluation
     as long as ``docs`` reads stored files; store a computed table first (:func:`stored`).
     """
+    bound_batches(docs.sparkSession)
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.monotonically_increasing_id().alias("row"))
 

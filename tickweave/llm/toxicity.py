@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.llm.rows import documents, stored
+from tickweave.llm.rows import bound_batches, documents, stored
 
 #: Insults, by themselves enough to make a sentence hostile.
 INSULTS = frozenset("""
@@ -115,6 +115,7 @@ def toxicity(spark: SparkSession, base: str, threshold: float = 0.7) -> DataFram
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, by a scorer trained on their labels."""
+    bound_batches(docs.sparkSession)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     rows = whole.select(F.col("doc.doc_id").alias("id"), "doc").withColumn("features", features("doc.text"))
     score = train(labelled(rows.join(labels.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi"), labels))
