@@ -1,5 +1,5 @@
 from tests.llm.made_up import SCHEMA, docs
-from tickweave.llm.toxicity import FEATURES, text_features, toxicity, without_toxic
+from tickweave.llm.toxicity import BROKEN, FEATURES, text_features, toxicity, without_toxic
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -32,3 +32,9 @@ def test_stage_drops_insults_and_keeps_the_rest(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, features int")
     labels = df.selectExpr("doc_id", "0 as quality", "if(doc_id % 3 = 0, 1, 0) as toxic").filter("doc_id < 400")
     assert {r.doc_id for r in without_toxic(df, labels).collect()} == {i for i in range(600) if i % 3}
+
+
+def test_disguised_words_are_found_in_time_that_grows_with_the_text():
+    # The disguised words are made up for this test.
+    assert BROKEN.findall("an 1d10t, a m0r*n and st.u.pid in 2024 - 3rd") == ["1d10t", "m0r*n", "st.u.pid", "3rd"]
+    assert BROKEN.findall("7" * 300_000 + " " + "a" * 300_000) == []

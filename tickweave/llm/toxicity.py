@@ -29,7 +29,8 @@ SECOND_PERSON = frozenset("you your yours yourself yourselves ur u ya thou thy t
 #: Letters that digits and signs stand in for, as in "1d10t".
 STAND_INS = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"} | dict.fromkeys("*._-"))
 WORD = re.compile(r"[^\W\d_]+")
-BROKEN = re.compile(r"[a-z]+(?:[0-9@$!*._-]+[a-z]+)+|[0-9@$!][a-z0-9@$!]*[a-z][a-z0-9@$!]*")
+#: Words with signs or digits inside or before them. Each run is tried once, so time grows with the text's length alone.
+BROKEN = re.compile(r"(?<![a-z])[a-z]++(?:[0-9@$!*._-]++[a-z]++)+|(?<![0-9@$!])[0-9@$!]++[a-z][a-z0-9@$!]*")
 EVERY = bytes(range(256))
 NOT_UPPER = bytes(set(EVERY) - set(string.ascii_uppercase.encode()))
 NOT_SIGNS = bytes(set(EVERY) - set(string.punctuation.encode()))
