@@ -71,7 +71,7 @@ def shingles(texts: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def _sliced(batch: pa.RecordBatch, most: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def _sliced(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with up to ``most`` bytes of text, or one text."""
     sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy())
     start = 0
