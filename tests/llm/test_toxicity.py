@@ -11,6 +11,23 @@ def test_held_out_accuracy(spark, sf001):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_insults_of_every_language_are_learned(spark):
+    # Texts and insults made up for this test. Each language has insults of its own, with endings that vary.
+    insults, plain = {"de": "schwachkopf", "es": "imbécilo", "fr": "crétinard", "en": "nincompoop"}, "abcdefghijklmnop"
+    rows = []
+    for i in range(2400):
+        lang, toxic = list(insults)[i % 4], i // 4 % 6 == 0
+        words = [f"{lang}{plain[(i * k + k) % 16]}{plain[(i + k) % 16]}" for k in range(1, 30)]
+        words[9] = insults[lang] + plain[i % 7] * (i % 3) if toxic else words[9]
+        rows.append((i, " ".join(words), lang, int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    left = {r.doc_id for r in without_toxic(df.drop("toxic"), df.selectExpr("doc_id", "toxic").filter("doc_id < 1600")).collect()}
+    for lang in insults:
+        new = [(i in left, toxic) for i, _, at, toxic in rows if at == lang and i >= 1600]
+        assert sum(toxic and not kept for kept, toxic in new) >= 0.9 * sum(toxic for _, toxic in new)
+        assert sum(kept and not toxic for kept, toxic in new) >= 0.98 * sum(not toxic for _, toxic in new)
+
+
 def test_features():
     # Insults made up for this test.
     f = lambda t: dict(zip(FEATURES, text_features(t)))
