@@ -31,5 +31,15 @@ def test_notices_and_key_phrases(spark):
     assert [(list(r.places), r.score) for r in rest[1:]] == [([], 0.0)] * 3
 
 
+def test_short_statements(spark):
+    cases = {"Licensed under CC BY-NC 4.0.": {"cc-by-nc"}, "photo: CC BY 3.0": {"cc-by"}, "released under CC-BY": {"cc-by"}, "CC BY-NC-SA": {"cc-by-nc-sa"},
+             "a Creative Commons Attribution-ShareAlike 4.0 licence": {"cc-by-sa"}, "// SPDX-License-Identifier: MIT": {"mit"},
+             "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"}, "Licensed under the GPLv3, or Apache-2.0": {"gpl", "apache"}, "the ISC license": {"isc"},
+             "Mozilla Public License 2.0": {"mpl"}, "LGPL-2.1-or-later": {"lgpl"}, "cc by mail, mit dem Zug, an apache helicopter": set(), "cc": set()}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [{p.label for p in r.places} for r in got] == list(cases.values())
+    assert [r.score for r in got] == [float(bool(x)) for x in cases.values()] and not any(p.named for r in got for p in r.places)
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).collect() == []

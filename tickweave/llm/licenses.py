@@ -5,6 +5,8 @@ frequency in the corpus, with their positions, and all words of its key phrase.
 looked up in the index; each hit says where the template would have to start, and hits that agree
 on the start belong together. A template counts only where its whole key phrase stands in place.
 
+Short statements, such as "Licensed under CC BY-NC 4.0", are told by the words around a licence's short name.
+
 Everything runs in Spark's own functions.
 """
 
@@ -48,6 +50,25 @@ NOTICES = [
     ("cc-notice", "creative commons attribution",
      "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
+#: Parts of the Creative Commons licences, in their short and long forms.
+BY, NC, SA, ND = ("(?:cc|creative commons) (?:by|attribution)", " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)")
+#: Short names as (label, clear, short): patterns over words with one space between them, longer names first. A clear
+#: name is a statement by itself; a short one also has other meanings and needs words of licensing before or after it.
+STATEMENTS = [
+    ("cc-by-nc-sa", BY + NC + SA, None), ("cc-by-nc-nd", BY + NC + ND, None), ("cc-by-nc", BY + NC, None),
+    ("cc-by-sa", BY + SA, None), ("cc-by-nd", BY + ND, None), ("cc-by", BY + " [1-4] [05]", BY), ("cc0", "cc0|creative commons zero", None),
+    ("mit", None, "mit"), ("apache", "apache 2 0", "apache(?: v?2)?"), ("gpl", "gplv[23]|gpl v?[23]", "gpl"),
+    ("lgpl", "lgpl(?:v[23])?|lesser general public licen[sc]e", None), ("agpl", "agpl(?:v3)?|affero general public licen[sc]e", None),
+    ("bsd", "bsd [0-4] clause", "bsd"), ("mpl", "mpl [12] [01]|mozilla public licen[sc]e", "mpl"), ("isc", None, "isc"), ("zlib", None, "zlib"),
+    ("epl", "epl [12] 0|eclipse public licen[sc]e", "epl"), ("bsl", "bsl 1 0|boost software licen[sc]e", None), ("unlicense", "unlicense", None),
+]
+#: The words that the names above start with.
+FIRST = """cc cc0 creative mit apache gpl gplv2 gplv3 lgpl lgplv2 lgplv3 lesser agpl agplv3 affero bsd mpl mozilla isc zlib epl eclipse bsl boost
+unlicense""".split()
+#: What stands before a short name, and how many words before and from its start are looked at.
+BEFORE = "(?:(?:licen[sc]ed|released|distributed|published|available) under(?: the| an?)?|spdx licen[sc]e identifier)"
+WORDS_BEFORE, WORDS_FROM = 3, 8
+PLACES = "array<struct<start:int,label:string,named:boolean,share:double>>"
 #: A template posts so many of its rarest words, besides its key phrase.
 RAREST = 8
 
@@ -67,6 +88,24 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(out, "template int, label string, named boolean, word string, at int, key boolean")
 
 
+def statements(words: Column) -> Column:
+    """The places of short statements in an array of (word, at), where each starts with the licence's name."""
+    def label(w: Column) -> Column:
+        text = lambda start, n: F.array_join(F.transform(F.slice(words, start, n), lambda x: x["word"]), " ")
+        around = F.concat(text(F.greatest(F.lit(1), w["at"] + 1 - WORDS_BEFORE), F.least(w["at"], F.lit(WORDS_BEFORE))), F.lit("|"),
+                          text(w["at"] + 1, F.lit(WORDS_FROM)))
+        found = []
+        for name, clear, short in STATEMENTS:
+            ways = [rf"\|(?:{clear})"] if clear else []
+            ways += [rf"\b{BEFORE}\|(?:{short})", rf"\|(?:{short}) licen[sc]e"] if short else []
+            found.append(F.when(F.regexp_like(around, F.lit(f"(?:{'|'.join(ways)})(?: |$)")), F.lit(name)))
+        return F.coalesce(*found)
+
+    places = F.transform(F.filter(words, lambda w: w["word"].isin(FIRST)), lambda w: F.struct(
+        w["at"].alias("start"), label(w).alias("label"), F.lit(False).alias("named"), F.lit(1.0).alias("share")))
+    return F.filter(places, lambda p: p["label"].isNotNull()).cast(PLACES)
+
+
 def posted(words: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
     """The index: template words with their weights, rarest first, and those of key phrases.
 
@@ -86,7 +125,7 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.6, id_column: str = "d
     ``places`` lists every verified template as (start, label, named, share), where start counts
     words from 0 and share is the part of the template's posted weight that stands in place. A
     licence's name needs its whole phrase; a notice also needs a share of ``least_share``, so quoting
-    its key phrase alone isn't enough. ``score`` is the largest share, or 0. A null text counts as empty.
+    its key phrase alone isn't enough. Short statements count whole. ``score`` is the largest share, or 0. A null text counts as empty.
     """
     spark = docs.sparkSession
     words = templates(spark)
@@ -95,7 +134,7 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.6, id_column: str = "d
     texts = stored(numbered(docs).select("row", F.col("doc").getField(id_column).alias("doc_id"),
                                          F.coalesce(F.col("doc").getField(text_column), F.lit("")).alias("text"))
                    .select("row", "doc_id", lower.alias("words"))
-                   .select("row", "doc_id", F.size("words").cast("long").alias("n_words"),
+                   .select("row", "doc_id", F.size("words").cast("long").alias("n_words"), statements(F.col("words")).alias("statements"),
                            F.filter("words", lambda w: w["word"].isin(vocabulary)).alias("hits")), "licence-words")
     hits = texts.select("row", F.inline("hits"))
     seen = texts.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h["word"]))).alias("word"))
@@ -109,8 +148,8 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.6, id_column: str = "d
              .withColumn("share", F.round(F.col("weight") / F.col("whole"), 9))
              .filter((F.col("found") == F.col("keys")) & (F.col("named") | (F.col("share") >= least_share))))
     places = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "label", "named", "share"))).alias("places"))
-    none = F.array().cast("array<struct<start:int,label:string,named:boolean,share:double>>")
-    return (texts.drop("hits").join(places, "row", "left").withColumn("places", F.coalesce("places", none))
+    every = F.array_sort(F.concat(F.coalesce("places", F.array().cast(PLACES)), "statements"))
+    return (texts.drop("hits").join(places, "row", "left").withColumn("places", every)
             .select("doc_id", "n_words", "places", F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score")))
 
 
