@@ -61,6 +61,18 @@ def test_odd_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_each_length_has_links_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    rng = np.random.default_rng(6)
+    rows, want = [], []
+    for length, n in ((8, 90), (5, 70), (3, 12), (1, 2)):
+        x = np.repeat(rng.normal(size=(n // 2, length)), 2, 0) if length > 1 else np.ones((n, 1))
+        part = [(len(rows) + i, [float(np.float32(c)) for c in v]) for i, v in enumerate(x)]
+        rows, want = rows + part, want + expected(part)
+    got = sorted(map(tuple, near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()))
+    assert got == want and all(r[1] for r in got)
+
+
 def test_nearest_cells_equal_a_full_sort():
     rng = np.random.default_rng(4)
     index, x = vectors.Index(rng.normal(size=(9, 3)), rng.normal(size=(7, 4))), rng.normal(size=(50, 7))

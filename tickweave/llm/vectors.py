@@ -148,32 +148,40 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     Vectors with a cosine of 0.9 or more, in double precision, are linked. ``n_links`` counts the other
     vectors linked directly; ``component_id`` is the smallest id that links reach, and ``kept`` marks the
     vector with that id. A vector that is null, empty or zero, or holds null or non-finite components,
-    links with nothing, and so does one of another length than most. Rows that repeat an id are vectors of their own.
+    links with nothing, and vectors of different lengths don't link. Rows that repeat an id are vectors of their own.
     """
     rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
                                  F.col("embedding").cast("array<double>").alias("embedding"))
                   .mapInArrow(units, "row long, vec_id long, size int, unit array<double>"), "unit-vectors")
-    length = rows.filter("size > 0").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if length is None:
+    lengths = rows.filter("size > 0").groupBy("size").count()
+    most = lengths.orderBy(F.desc("count"), "size").first()
+    if most is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    good = rows.filter(F.col("size") == length["size"])
-    classes = stored(good.groupBy("unit").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    index = fit_index(classes.select(F.col("first").alias("row"), "unit"), classes.count())
-    filed = stored(classes.select(F.col("first").alias("row"), "copies", "unit")
-                   .mapInArrow(filer(index), "row long, copies long, unit array<double>, home int, cells array<int>"), "filed-vectors")
+    good = rows.filter("size > 0")
+    classes = stored(good.groupBy("size", "unit").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    # Each common length has an index of its own. The few vectors of another length share one cell and are all compared.
+    common = [most["size"], *[r["size"] for r in lengths.filter((F.col("count") > BLOCK) & (F.col("size") != most["size"])).collect()]]
+    every_row = classes.select("size", F.col("first").alias("row"), "copies", "unit")
+    filed = every_row.filter(~F.col("size").isin(common)).select("row", "copies", "unit", F.lit(0).alias("home"), F.array(F.lit(0)).alias("cells"), "size")
+    for size in common:
+        same = every_row.filter(F.col("size") == size).drop("size")
+        index = fit_index(same.select("row", "unit"), same.count())
+        filed = filed.unionByName(same.mapInArrow(filer(index), "row long, copies long, unit array<double>, home int, cells array<int>")
+                                  .withColumn("size", F.lit(size)))
+    filed = stored(filed, "filed-vectors")
     parts = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / BLOCK)).cast("int")
-    guests = filed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("guests"))
-    cells = filed.groupBy(F.col("home").alias("cell")).agg(F.count(F.lit(1)).alias("own")).join(guests, "cell")
-    cells = stored(cells.select("cell", parts("own").alias("shelves"), F.ceil(parts("guests") / 8).cast("int").alias("doors")), "cells")
+    guests = filed.select("size", F.explode("cells").alias("cell")).groupBy("size", "cell").agg(F.count(F.lit(1)).alias("guests"))
+    cells = filed.groupBy("size", F.col("home").alias("cell")).agg(F.count(F.lit(1)).alias("own")).join(guests, ["size", "cell"])
+    cells = stored(cells.select("size", "cell", parts("own").alias("shelves"), F.ceil(parts("guests") / 8).cast("int").alias("doors")), "cells")
     spread = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "row"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["cell", "shelf", "door", "row", "copies", "home", "unit", "filed"]
-    # At most CODEWORDS squared cells: their table has a fixed bound.
-    own = (filed.withColumn("cell", F.col("home")).join(F.broadcast(cells), "cell").withColumn("shelf", spread("shelves", 1))
+    columns = ["size", "cell", "shelf", "door", "row", "copies", "home", "unit", "filed"]
+    # At most CODEWORDS squared cells for each length: their table stays small.
+    own = (filed.withColumn("cell", F.col("home")).join(F.broadcast(cells), ["size", "cell"]).withColumn("shelf", spread("shelves", 1))
            .withColumn("door", every("doors")).withColumn("filed", F.lit(True)).select(columns))
-    visiting = (filed.withColumn("cell", F.explode("cells")).join(F.broadcast(cells), "cell").withColumn("door", spread("doors", 2))
+    visiting = (filed.withColumn("cell", F.explode("cells")).join(F.broadcast(cells), ["size", "cell"]).withColumn("door", spread("doors", 2))
                 .withColumn("shelf", every("shelves")).withColumn("filed", F.lit(False)).select(columns))
-    links = stored(own.unionByName(visiting).groupBy("cell", "shelf", "door").applyInArrow(compared, "a long, b long, n long"), "vector-links")
+    links = stored(own.unionByName(visiting).groupBy("size", "cell", "shelf", "door").applyInArrow(compared, "a long, b long, n long"), "vector-links")
     counts = links.filter("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
     groups = connected_components(links.filter("b is not null").select("a", "b")).withColumnRenamed("node", "first")
     placed = stored(classes.join(counts, "first", "left").join(groups, "first", "left").select(
