@@ -24,6 +24,8 @@ PATTERNS = {
 }
 #: What the models score: runs of characters that keys in base64, base32 or hexadecimal are made of.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: The parts of such runs between separators: behind a long path, a key weighs little in the whole run.
+PART = r"[A-Za-z0-9+]{20,}"
 KINDS = [*PATTERNS, "random"]
 SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
 CODES = 128
@@ -103,7 +105,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5, t
 
     ``kind`` is an index of ``KINDS``. Each format's matches run from left to right without overlap;
     an assigned value has 6 characters or more. A token of 20 or more characters that overlaps no
-    such match is added as ``random`` when it scores above ``threshold``. A null text has no spans,
+    such match is added as ``random`` when it scores above ``threshold``, or else those of its parts
+    between separators that do. A null text has no spans,
     nor has an empty one.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -112,8 +115,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5, t
     base = docs.withColumn("secrets", F.concat(F.filter(found[0], assigned), *found[1:]))
     model = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     apart = lambda x: ~F.exists("secrets", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-    more = F.filter(spans_of(text, TOKEN, KINDS.index("random")), lambda x: apart(x) & (random_score(x["text"], model) > threshold))
-    return base.withColumn("secrets", F.array_sort(F.concat("secrets", more)))
+    for pattern in (TOKEN, PART):
+        more = F.filter(spans_of(text, pattern, KINDS.index("random")), lambda x: apart(x) & (random_score(x["text"], model) > threshold))
+        base = base.withColumn("secrets", F.concat("secrets", more))
+    return base.withColumn("secrets", F.array_sort("secrets"))
 
 
 def listed(spans: Column) -> Column:
