@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.llm.rows import WHITE, digest, documents, numbered, stored
+from tickweave.llm.rows import WHITE, digest, documents, lasting, numbered, stored
 
 BLOCK = 4096
 
@@ -100,7 +100,8 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of equal texts keeps one."""
+    """The rows of ``docs`` that stay when each group of equal texts keeps one; null texts count as empty, as in :func:`exact_groups`."""
+    docs = lasting(docs)
     kept = exact_groups(docs).filter("kept").select("row")
     return numbered(docs).join(kept, "row", "left_semi").select("doc.*")
 

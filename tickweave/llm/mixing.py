@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.rows import documents, numbered
+from tickweave.llm.rows import as_struct, documents
 from tickweave.operators.joins import broadcast_if_small
 
 #: A Poisson mean above this is drawn as a sum of parts, so that exp(-mean) keeps its precision.
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     rates = repetition_rates(docs, source_column, weights, exponent, size)
     rates = rates.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / PART)).cast("int"))
     rates = rates.select("source", "parts", poisson_cdf(F.col("rate") / F.col("parts")).alias("cdf"))
-    rows = numbered(docs).select("doc", F.xxhash64(F.col("doc").getField(id_column), F.col("doc").getField(text_column)).alias("key"))
+    rows = as_struct(docs).select("doc", F.xxhash64(F.col("doc").getField(id_column), F.col("doc").getField(text_column)).alias("key"))
     rows = rows.join(broadcast_if_small(rates), F.col("doc").getField(source_column).eqNullSafe(rates["source"]))
     count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + F.size(
         F.filter("cdf", lambda p: p < uniform(seed, F.col("key"), part))))

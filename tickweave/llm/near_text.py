@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.llm.links import connected_components, stars
-from tickweave.llm.rows import documents, numbered, stored
+from tickweave.llm.rows import documents, lasting, numbered, stored
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -260,7 +260,8 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near-duplicates."""
+    """The rows of ``docs`` that stand for their group of near-duplicates; those without words, null texts too, all stay."""
+    docs = lasting(docs)
     return numbered(docs).join(near_groups(docs).filter("kept").select("row"), "row", "left_semi").select("doc.*")
 
 
