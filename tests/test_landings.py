@@ -1,13 +1,17 @@
 """Landing in parts, in any order and over several sessions gives what one landing gives."""
 
-import os
+import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.operators.shape import ordered_index
 from tickweave.plans import history, income, ingest, studies
+from tickweave.sources.keys import KeyIndex
+from tickweave.sources.paths import publish
+from tickweave.sources.versioned import VersionedTable
 from tickweave.streaming import bars, ingest as stream_ingest, subscriptions
 
 
@@ -34,20 +38,87 @@ def test_order_numbers_are_complete(spark):
     assert tuple(r) == (n, n, 0, n - 1, n * (n - 1) // 2)
 
 
-def test_history_and_ticks_land_in_parts(spark, sf001):
-    for table, cond, land, drop in [("field_history", F.xxhash64("ticker", "field", "date") % 2 == 0, ingest.history_ingest, []),
-                                    ("ticks", F.xxhash64("tick_id") % 2 == 0, ingest.tick_ingest, []),
-                                    ("constituents", F.xxhash64("holder_ticker") % 2 == 0, ingest.constituent_normalize, [])]:
-        out = "file://" + tempfile.mkdtemp(prefix="tickweave-landed-")
-        for part in parts(spark, sf001, table, cond):
+@pytest.mark.parametrize("which, backwards", [("sf001", False), ("odd", True)])
+def test_tables_land_in_parts(spark, request, which, backwards):
+    """Rows of one key land apart, by load, arrival or chance; a part lands twice."""
+    base = request.getfixturevalue(which)
+    half = F.rand(5) < 0.5
+    for table, cond, land, rejected in [("field_history", F.col("loaded_at") < "2025-01-15", ingest.history_ingest, ingest.history_quarantine),
+                                        ("field_history", half, ingest.history_versions, ingest.history_quarantine),
+                                        ("ticks", F.to_date("receive_time") < "2025-02-15", ingest.tick_ingest, ingest.tick_quarantine),
+                                        ("ticks", half, ingest.tick_ingest, ingest.tick_quarantine),
+                                        ("constituents", half, ingest.constituent_normalize, None)]:
+        out, whole = ("file://" + tempfile.mkdtemp(prefix="tickweave-landed-") for _ in range(2))
+        folders = parts(spark, base, table, cond)[::-1 if backwards else 1]
+        for part in [*folders, folders[0]]:
             both = land(spark, part, out=out)
-        same(both.drop(*drop), land(spark, sf001).drop(*drop))
+        once = land(spark, base, out=whole)
+        numbers = [c for c, kind in once.dtypes if kind == "double"]
+        rounded = lambda df: df.withColumns({c: F.round(c, 6) for c in numbers})
+        same(rounded(both), rounded(once))
+        if rejected:
+            same(rejected(spark, out), rejected(spark, whole))
+
+
+def test_later_rows_hide_earlier_values(spark):
+    day = dt.date(2025, 1, 2)
+    load = lambda hour, *values: spark.createDataFrame([("A", day, f, v, dt.datetime(2025, 1, 3, hour)) for f, v in zip("XYZ", values)],
+                                                       "ticker string, date date, field string, value string, loaded_at timestamp")
+    out = tempfile.mkdtemp(prefix="tickweave-hidden-")
+    for rows in (load(1, "5", "7", "9"), load(3, "n/a", "oops", "10"), load(2, "6", "8", None)):
+        ingest.land_history(rows, out)
+    now = {r.field: (r.value_num, r.reason, r.n_loads) for r in ingest.landed_history(spark, out).collect()}
+    assert now == {"X": (None, "withdrawn", 3), "Y": (None, "unparsable number", 3), "Z": (10.0, None, 3)}
+    then = ingest.landed_history(spark, out, known_at=F.lit("2025-01-03 02:30:00").cast("timestamp"))
+    assert {r.field: r.value_num for r in then.collect()} == {"X": 6.0, "Y": 8.0, "Z": None}
+    first = ingest.landed_history(spark, out, version=1)
+    assert {r.field: r.value_num for r in first.collect()} == {"X": 5.0, "Y": 7.0, "Z": 9.0}
+    versions = ingest.value_versions(VersionedTable(spark, out + "/history").read()).filter("field = 'Z'").orderBy("version")
+    assert [(r.version, r.value_num, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in versions.collect()] == [(1, 9.0, 1, 2), (2, None, 2, 3), (3, 10.0, 3, None)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_versions_answer_for_every_time(spark, request, which):
+    base = request.getfixturevalue(which)
+    versions = ingest.history_versions(spark, base)
+    raw = spark.read.parquet(f"{base}/field_history.parquet")
+    for at in ("2024-06-30", "2025-03-01 12:00:00", "2026-01-01"):
+        known = versions.filter((F.col("valid_from") <= at) & F.coalesce(F.col("valid_to") > at, F.lit(True)) & F.coalesce("value_text", F.col("value_num").cast("string")).isNotNull())
+        same(known.select(*ingest.HISTORY_KEY, "value_num", "value_text"),
+             ingest.clean_history(raw.filter(F.col("loaded_at") <= at))[0].select(*ingest.HISTORY_KEY, "value_num", "value_text"))
+
+
+def test_readers_see_a_landing_whole_or_not_at_all(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="tickweave-version-"))
+    rows = lambda lo, hi: spark.range(lo, hi).select("id", (F.col("id") % 3).alias("p"))
+    table.land(rows(0, 30), F.col("p").cast("string"), DataFrame.distinct)
+    before = table.read()
+    staged = table.stage(rows(20, 60), F.col("p").cast("string"))
+    other = table.stage(rows(60, 90), F.col("p").cast("string"))
+    assert table.read().count() == 30
+    assert table.commit(staged, DataFrame.distinct).count() == 60
+    assert before.count() == 30 and table.read(version=1).count() == 30
+    assert table.read(lambda part: part == "1").select("p").distinct().count() == 1
+    with pytest.raises(FileExistsError):
+        publish("late", table._file(table.version()))
+    assert table.commit(other, DataFrame.distinct).count() == 90
+
+
+def test_key_index_reads_few_buckets(spark):
+    index = KeyIndex(spark, tempfile.mkdtemp(prefix="tickweave-keys-"), ["id"], 64)
+    for k in range(6):
+        index.add(spark.range(k * 10_000, (k + 1) * 10_000).withColumn("batch", F.lit(k)), f"{k:03d}")
+    keys = spark.range(59_990, 61_000).unionByName(spark.createDataFrame([(5,)], "id long"))
+    assert sorted((r.id, r.batch) for r in index.earlier(keys).collect()) == [(5, 0), *[(i, 5) for i in range(59_990, 60_000)]]
+    assert index.places(keys).select("segment", "bucket").distinct().count() <= 6 * 64 // 10
+    assert index.earlier(spark.range(70_000, 70_010)) is None or index.earlier(spark.range(70_000, 70_010)).count() == 0
+    assert [r.id for r in index.earlier(keys, before="001").collect()] == [5]
 
 
 def test_restatement_merge_stores_the_ingested_history(spark, sf001):
     out = tempfile.mkdtemp(prefix="tickweave-merge-")
     history.history_restatement_merge(spark, sf001, out=out).count()
-    stored = spark.read.parquet(os.path.join(out, "history")).select(*ingest.HISTORY_COLUMNS)
+    stored = ingest.landed_history(spark, out).filter("reason is null").select(*ingest.HISTORY_COLUMNS)
     same(stored, ingest.history_ingest(spark, sf001))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.dates import period_end, period_label, period_start
 from tickweave.functions.text import clean_text
 from tickweave.operators.shape import latest_dated, pivot_last, typed_value_columns, value_text, wide_to_long
-from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, clean_history, history_table, write_history,
+from tickweave.plans.ingest import (HISTORY_INGEST_SQL, RESOLVED_HISTORY_SQL, history_table, land_history,
                                     resolve_history)
 from tickweave.session import prepare, run_path
 from tickweave.sources import read_table
@@ -274,8 +274,8 @@ def history_restatement_merge(spark: SparkSession, base: str, cut="2025-01-01 00
     first, later = raw.filter(F.col("loaded_at") < c), raw.filter(F.col("loaded_at") >= c)
     _, changes = merge_restatements(first, later)
     out = out or run_path(spark, "history_merge")
-    # The stored table is the clean typed history of all loads, as a single ingestion would write it.
-    write_history(clean_history(first.unionByName(later))[0], out)
+    land_history(first, out)
+    land_history(later, out)
     return changes
 
 

@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tickweave.functions.text import canonical_name, clean_text, parse_number
 from tickweave.session import prepare, run_path
 from tickweave.sources import read_table, write_table
 from tickweave.sources.paths import exists
-from tickweave.sources.sinks import merge_table
+from tickweave.sources.keys import KeyIndex
+from tickweave.sources.versioned import VersionedTable
 
 TEXT_FIELD = "FUT_CUR_GEN_TICKER"
 
@@ -81,22 +84,85 @@ def history_table(spark: SparkSession, base: str) -> DataFrame:
     return clean_history(read_table(spark, base, "field_history"))[0]
 
 
-def history_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Land field_history as a clean history table partitioned by year-month of date.
+def history_loads(raw: DataFrame) -> DataFrame:
+    """One row per (ticker, date, field) with all its ``loads`` (loaded_at, value), oldest first.
+
+    Keys and values are cleaned as by :func:`resolve_history`. Of values loaded at one time the greatest
+    text counts, and a null only if there is no other.
+    """
+    rows = raw.select(F.trim("ticker").alias("ticker"), "date", F.upper(F.trim("field")).alias("field"),
+                      F.struct("loaded_at", clean_text("value").alias("value")).alias("load"))
+    return _one_per_time(rows.groupBy(*HISTORY_KEY).agg(F.collect_set("load").alias("loads")))
+
+
+def merged_loads(rows: DataFrame) -> DataFrame:
+    """The rows of several :func:`history_loads` with all loads of a key in one."""
+    return _one_per_time(rows.groupBy(*HISTORY_KEY).agg(F.flatten(F.collect_list("loads")).alias("loads")))
 
-    Quarantined values are written beside it.  Returns the stored table.
+
+def _one_per_time(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("loads", F.sort_array("loads"))
+    return rows.withColumn("loads", F.filter("loads", lambda x, i: ~x["loaded_at"].eqNullSafe(F.get("loads", i + 1)["loaded_at"])))
+
+
+def landed_history(spark: SparkSession, out: str, version: int | None = None, known_at: Column | None = None) -> DataFrame:
+    """Typed rows of the history table under ``out``, with the ``reason`` of those that no reader should take.
+
+    ``version`` reads an earlier landing, and ``known_at`` the values as they were known at that time.
     """
+    rows = VersionedTable(spark, os.path.join(out, "history")).read(version=version)
+    if known_at is not None:
+        rows = rows.withColumn("loads", F.filter("loads", lambda x: x["loaded_at"] <= known_at)).filter(F.size("loads") > 0)
+    last = F.element_at("loads", -1)
+    typed = typed_history(rows.select(*HISTORY_KEY, last["value"].alias("value"), last["loaded_at"].alias("loaded_at"), F.size("loads").cast("long").alias("n_loads")))
+    return typed.withColumn("reason", F.when(F.col("value").isNull(), "withdrawn").when(F.coalesce("value_text", F.col("value_num").cast("string")).isNull(), "unparsable number"))
+
+
+def land_history(raw: DataFrame, out: str) -> None:
+    """Merge raw field_history rows into the history table under ``out``, partitioned by year and month.
+
+    The table keeps every load of a key, null and unparsable ones too: a later one hides the value
+    before it, and landing a table in pieces, in any order or twice gives what one landing gives.
+    """
+    table = VersionedTable(raw.sparkSession, os.path.join(out, "history"))
+    table.land(history_loads(raw), F.date_format("date", "yyyy-MM"), merged_loads)
+
+
+def history_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Land field_history and return the clean history; :func:`history_quarantine` has the values that don't parse."""
     prepare(spark)
     out = out or run_path(spark, "history_ingest")
-    history, quarantine = clean_history(read_table(spark, base, "field_history"))
-    merge_table(quarantine, os.path.join(out, "quarantine"), HISTORY_KEY, F.col("loaded_at"))
-    return write_history(history, out)
+    land_history(read_table(spark, base, "field_history"), out)
+    return landed_history(spark, out).filter("reason is null").select(*HISTORY_COLUMNS)
+
+
+def history_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Newest values under ``out`` that should be numbers and don't parse, with the reason."""
+    return landed_history(spark, out).filter("reason = 'unparsable number'").select(*HISTORY_KEY, "value", "loaded_at", "reason")
+
 
+def value_versions(loads: DataFrame) -> DataFrame:
+    """Every value that each key ever had, with the time from which and until which it was the known one.
 
-def write_history(history: DataFrame, out: str) -> DataFrame:
-    """Merge clean history into the table under ``out``, partitioned by year-month; the latest load of a key wins."""
-    rows = history.withColumn("year_month", F.date_format("date", "yyyy-MM"))
-    return merge_table(rows, os.path.join(out, "history"), HISTORY_KEY, F.col("loaded_at"), ["year_month"]).select(*HISTORY_COLUMNS)
+    A load that says the same as the one before starts no version. A withdrawn or unparsable value is a
+    version with neither number nor text.
+    """
+    is_text = F.col("field") == TEXT_FIELD
+    states = F.transform("loads", lambda x: F.struct(F.when(~is_text, parse_number(x["value"])).alias("value_num"), F.when(is_text, x["value"]).alias("value_text"),
+                                                     x["loaded_at"].alias("valid_from")))
+    rows = loads.select(*HISTORY_KEY, states.alias("states"))
+    value = lambda x: F.struct(x["value_num"], x["value_text"])
+    new = F.filter("states", lambda x, i: (i == 0) | ~value(x).eqNullSafe(value(F.get("states", i - 1))))
+    rows = rows.select(*HISTORY_KEY, new.alias("versions")).select("*", F.posexplode("versions").alias("at", "now"))
+    return rows.select(*HISTORY_KEY, (F.col("at") + 1).alias("version"), "now.*", F.get("versions", F.col("at") + 1)["valid_from"].alias("valid_to"))
+
+
+def history_versions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Land field_history and return all versions of every value."""
+    prepare(spark)
+    out = out or run_path(spark, "history_versions")
+    land_history(read_table(spark, base, "field_history"), out)
+    return value_versions(VersionedTable(spark, os.path.join(out, "history")).read())
 
 
 # --------------------------------------------------------------------------- ticks
@@ -162,18 +228,48 @@ def tick_table(spark: SparkSession, base: str) -> DataFrame:
     return clean_ticks(read_table(spark, base, "ticks"))[0]
 
 
+def _one_verdict(rows: DataFrame) -> DataFrame:
+    """Of the landed copies of each tick the valid one received first, else all its invalid rows."""
+    valid = rows.filter("reason is null").groupBy("tick_id").agg(F.min(F.struct("receive_time", *[c for c in rows.columns if c not in ("tick_id", "receive_time")])).alias("_k"))
+    valid = valid.select("tick_id", "_k.*").select(*rows.columns)
+    invalid = rows.filter("reason is not null").dropDuplicates(["tick_id", "receive_time"])
+    return valid.unionByName(invalid.join(valid.select("tick_id"), "tick_id", "left_anti"))
+
+
 def tick_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Land ticks as a clean table partitioned by trade_date, quarantine beside it.
+    """Land ticks as a clean table partitioned by trade date; :func:`tick_quarantine` has the invalid rows.
 
-    Ticks are merged by tick_id into the stored trade dates, the copy received
-    first winning, so landing a feed in parts or again yields the same table.
+    The copy received first wins, whatever the trade dates of the others. An index of landed tick ids
+    finds the parts that hold earlier copies, so a landing reads and writes only those and its own.
     """
     prepare(spark)
     out = out or run_path(spark, "tick_ingest")
     ticks, quarantine = clean_ticks(read_table(spark, base, "ticks"))
-    first = -F.unix_micros("receive_time")
-    merge_table(quarantine, os.path.join(out, "quarantine"), ["tick_id", "receive_time"])
-    return merge_table(ticks, os.path.join(out, "ticks"), ["tick_id"], first, ["trade_date"]).select(*TICK_COLUMNS)
+    rows = ticks.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantine.withColumn("trade_date", F.to_date("event_time")))
+    part = F.concat(F.when(F.col("reason").isNull(), "").otherwise(INVALID), F.col("trade_date").cast("string"))
+    table, index = VersionedTable(spark, os.path.join(out, "ticks")), KeyIndex(spark, os.path.join(out, "tick_ids"), ["tick_id"])
+    staged = table.stage(rows, part)
+    ids = table.staged_rows(staged).select("tick_id", part.alias("part"))
+    earlier = index.earlier(ids)
+    also = [r.part for r in earlier.select("part").distinct().collect()] if earlier is not None else []
+    # Entered before the version is published: an entry too many costs a read, one too few would leave a copy.
+    index.add(ids, uuid.uuid4().hex)
+    table.commit(staged, _one_verdict, also)
+    return landed_ticks(spark, out)
+
+
+INVALID = "invalid-"
+
+
+def landed_ticks(spark: SparkSession, out: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Clean ticks under ``out``; only the parts of trade dates from ``start`` to ``end`` are read."""
+    wanted = lambda part: not part.startswith(INVALID) and (start is None or part >= str(start)) and (end is None or part <= str(end))
+    return VersionedTable(spark, os.path.join(out, "ticks")).read(wanted).select(*TICK_COLUMNS)
+
+
+def tick_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Invalid ticks under ``out`` without a valid copy, with the reason."""
+    return VersionedTable(spark, os.path.join(out, "ticks")).read(lambda part: part.startswith(INVALID))
 
 
 # --------------------------------------------------------------------------- security master
@@ -280,14 +376,35 @@ def normalize_members(raw: DataFrame, member_col: str = "member_ticker_and_excha
     return agg.withColumn("member_count", F.count(F.lit(1)).over(w).cast("long"))
 
 
+MEMBER_KEY = ["holder_ticker", "as_of_date", "member"]
+
+
+def _members_of_files(rows: DataFrame) -> DataFrame:
+    """Members with the sums of all files that list them; of a file that landed again, the newer sums count."""
+    files = rows.select(*MEMBER_KEY, F.explode("files").alias("file")).groupBy(*MEMBER_KEY, F.col("file.path").alias("path")).agg(F.max("file").alias("file"))
+    total = lambda name: F.sum(f"file.{name}").alias(name)
+    sums = files.groupBy(*MEMBER_KEY).agg(total("weight"), total("shares"), F.collect_list("file").alias("files"))
+    holder = Window.partitionBy("holder_ticker", "as_of_date")
+    return sums.withColumn("member_count", F.count(F.lit(1)).over(holder)).select(*rows.columns)
+
+
 def constituent_normalize(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Merge the members into the table partitioned by as_of_date and return it."""
+    """Merge the members into the table partitioned by as_of_date and return it.
+
+    A member's weight and shares are sums over all files that ever landed, so its rows may land apart.
+    """
     prepare(spark)
     out = out or run_path(spark, "constituents")
-    members = normalize_members(read_table(spark, base, "constituents"))
-    cols = ["holder_ticker", "as_of_date", "member", "weight", "shares", "member_count"]
-    key = ["holder_ticker", "as_of_date", "member"]
-    return merge_table(members.select(*cols), out, key, partition_by=["as_of_date"]).select(*cols)
+    raw = read_table(spark, base, "constituents")
+    member = F.nullif(F.trim("member_ticker_and_exchange_code"), F.lit(""))
+    rows = raw.select(F.trim("holder_ticker").alias("holder_ticker"), "as_of_date", member.alias("member"), "percent_weight", "shares",
+                      raw.metadataColumn("_metadata")["file_path"].alias("path")).filter("member is not null")
+    sums = rows.groupBy(*MEMBER_KEY, "path").agg(F.sum("percent_weight").alias("weight"), F.sum("shares").cast("long").alias("shares"))
+    none = lambda kind: F.lit(None).cast(kind)
+    fresh = sums.select(*MEMBER_KEY, none("double").alias("weight"), none("long").alias("shares"), none("long").alias("member_count"),
+                        F.array(F.struct("path", F.current_timestamp().alias("landed_at"), "weight", "shares")).alias("files"))
+    table = VersionedTable(spark, out).land(_members_of_files(fresh), F.col("as_of_date").cast("string"), _members_of_files)
+    return table.select(*MEMBER_KEY, "weight", "shares", "member_count")
 
 
 # --------------------------------------------------------------------------- reference SQL

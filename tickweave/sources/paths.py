@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +33,27 @@ def names(path: str) -> list[str]:
 def make_folder(path: str) -> None:
     store, where = _open(path)
     store.mkdirs(where)
+
+
+def publish(text: str, path: str) -> None:
+    """Write ``text`` to the new file ``path`` in one step: readers see all of it or nothing.
+
+    Raises FileExistsError when the file exists, also when another writer was just faster.
+    """
+    spark = SparkSession.builder.getOrCreate()
+    store, where = _open(path)
+    draft = where.suffix("." + uuid.uuid4().hex)
+    out = store.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    files = spark._jvm.org.apache.hadoop.fs
+    kind = getattr(files, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.NONE
+    try:
+        files.FileContext.getFileContext(store.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, where, options)
+    except Py4JJavaError as e:
+        store.delete(draft, False)
+        if e.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        raise FileExistsError(path) from e

@@ -1,14 +1,8 @@
-"""Sinks: table writes that are safe to rerun, and merges of new rows into stored tables."""
+"""Table writes that are safe to rerun."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tickweave.session import run_path
-from tickweave.sources.paths import exists
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -28,22 +22,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     back = spark.read.schema(df.schema).format(fmt).load(path)
     return back.select(*df.columns)
 
-
-def merge_table(df: DataFrame, path: str, keys: Sequence[str], order: Column | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Merge ``df`` into the table at ``path`` by ``keys`` and return the stored table.
-
-    Of rows with one key the one with the greatest ``order`` stays, and of
-    equal ones the new row.  Only the partitions that ``df`` touches are read
-    and written.  The merged rows are stored aside first, so the table is never
-    read while it is written.
-    """
-    if exists(path):
-        old = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-        if partition_by:
-            old = old.join(F.broadcast(df.select(*partition_by).distinct()), partition_by, "left_semi").select(*df.columns)
-        rank = F.struct(order if order is not None else F.lit(0), F.col("_new"))
-        both = old.withColumn("_new", F.lit(0)).unionByName(df.withColumn("_new", F.lit(1)))
-        best = both.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max_by(F.struct(*df.columns), rank).alias("_row"))
-        df = write_table(best.select("_row.*"), run_path(df.sparkSession, "merge"))
-    return write_table(df, path, partition_by)
