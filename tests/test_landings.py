@@ -26,6 +26,8 @@ def parts(spark, base, table, cond):
 
 
 def same(a, b):
+    """Equal rows; sums of floating-point numbers may differ in their last digits, since they add up in another order."""
+    a, b = (df.withColumns({c: F.round(c, 8) for c, kind in df.dtypes if kind == "double"}) for df in (a, b))
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
@@ -53,9 +55,7 @@ def test_tables_land_in_parts(spark, request, which, backwards):
         for part in [*folders, folders[0]]:
             both = land(spark, part, out=out)
         once = land(spark, base, out=whole)
-        numbers = [c for c, kind in once.dtypes if kind == "double"]
-        rounded = lambda df: df.withColumns({c: F.round(c, 6) for c in numbers})
-        same(rounded(both), rounded(once))
+        same(both, once)
         if rejected:
             same(rejected(spark, out), rejected(spark, whole))
 
@@ -132,8 +132,10 @@ def test_master_in_another_store_is_read_and_a_missing_one_is_an_error(spark, sf
 
 
 @pytest.mark.parametrize("job", [bars.stream_tick_bars, bars.stream_sliding_bars, bars.stream_activity_sessions])
-def test_sessions_run_one_after_the_other(spark, sf001, job):
-    folders = parts(spark, sf001, "ticks", F.to_date("receive_time") < "2025-02-15")
+@pytest.mark.parametrize("cut", ["2025-02-15", "2025-02-12 15:07:31"])
+def test_feeds_stop_and_go_on(spark, sf001, job, cut):
+    """Between two trading days, and in the middle of one."""
+    folders = parts(spark, sf001, "ticks", F.col("receive_time") < cut)
     base = tempfile.mkdtemp(prefix="tickweave-feed-")
     out = tempfile.mkdtemp(prefix="tickweave-sessions-")
     for part in folders:

@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+import tempfile
 import time
 
 import pyarrow.parquet as pq
@@ -7,7 +9,9 @@ import pytest
 from tests.compare import assert_same, duck
 from tickweave.plans.ticks import TICK_LATE_ROWS_SQL
 from tickweave.session import run_path
+from tickweave.sources import SCHEMAS
 from tickweave.streaming import bars as sb
+from tickweave.streaming.feed import BatchTable
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +41,11 @@ def test_tick_bars(spark, request, which):
 
 def test_tick_bars_many_batches(spark, split_feed):
     out = run_path(spark, "bars-test")
-    job = sb.BarJob(spark, split_feed, out, max_files_per_trigger=1)
-    sink = job.run_sink(sb.tumbling_bars(job.clean_stream()), "bars")
-    assert len(job.router.clean.batches()) >= 4
-    assert_same(spark.read.parquet(sink), duck(split_feed), sb.STREAM_TICK_BARS_SQL)
+    got = sb.stream_tick_bars(spark, split_feed, out_dir=out, max_files_per_trigger=1)
+    assert len(BatchTable(os.path.join(out, "clean")).batches()) >= 4
+    assert_same(got, duck(split_feed), sb.STREAM_TICK_BARS_SQL)
     # A restart over the same checkpoints adds nothing.
-    job.run_sink(sb.tumbling_bars(job.clean_stream()), "bars")
-    assert_same(spark.read.parquet(sink), duck(split_feed), sb.STREAM_TICK_BARS_SQL)
+    assert_same(sb.stream_tick_bars(spark, split_feed, out_dir=out, max_files_per_trigger=1), duck(split_feed), sb.STREAM_TICK_BARS_SQL)
 
 
 def test_late_side_table_many_batches(spark, split_feed):
@@ -63,3 +65,14 @@ def test_sliding_bars(spark, request, which):
 def test_activity_sessions(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(sb.stream_activity_sessions(spark, base), duck(base), sb.STREAM_ACTIVITY_SESSIONS_SQL)
+
+
+def test_a_trade_joins_its_session_hours_later(spark):
+    """Trades made up for the test: the third arrives five hours late and joins the first two sessions."""
+    at = lambda minute, hour=9: dt.datetime(2025, 2, 3, hour, minute)
+    feed, out = tempfile.mkdtemp(prefix="tickweave-feed-"), tempfile.mkdtemp(prefix="tickweave-late-")
+    for id_, event, received, size in [(1, at(0), at(0), 5), (2, at(8), at(8), 7), (4, at(0, 15), at(0, 15), 1), (3, at(4), at(30, 14), 9)]:
+        row = (id_, "A", event, received, "TRADE", None, 10.0, size, None, None)
+        spark.createDataFrame([row], SCHEMAS["ticks"]).coalesce(1).write.mode("append").parquet(f"{feed}/ticks.parquet")
+        got = sb.stream_activity_sessions(spark, feed, out_dir=out)
+    assert sorted((r.session_start, r.session_end, r.num_trades, r.volume) for r in got.collect()) == [(at(0), at(13), 3, 21), (at(0, 15), at(5, 15), 1, 1)]

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tickweave.session import run_path
+from tickweave.sources import SCHEMAS
 from tickweave.streaming import subscriptions as sub
 
 
@@ -98,6 +100,17 @@ def test_topic_state(spark, split_odd):
     assert {r.state for r in got.select("state").distinct().collect()} <= {"pending", "streaming", "failed", "terminated"}
 
 
+def test_topics_end_in_silence_and_come_back(spark, tmp_path):
+    """Rows made up for the test: one topic falls silent, one only loses data, one comes back after a pause."""
+    day, base, out = dt.datetime(2025, 2, 3), str(tmp_path), run_path(spark, "silence")
+    at = lambda hour: day + dt.timedelta(hours=hour)
+    for rows in ([("A", 0, 1.0), ("B", 0, None), ("C", 0, 1.0)], [("C", 30, 2.0), ("D", 30, None)], [("C", 31, 2.0), ("A", 40, 1.0), ("B", 40, 3.0)]):
+        ticks = [(i, t, at(h), at(h), "SUMMARY" if v is None and t == "D" else "TRADE", "DATALOSS" if t == "D" else None, v, 1, None, None) for i, (t, h, v) in enumerate(rows)]
+        spark.createDataFrame(ticks, SCHEMAS["ticks"]).coalesce(1).write.mode("append").parquet(f"{base}/ticks.parquet")
+        got = {r.ticker: (r.state, r.changed_at) for r in sub.stream_topic_state(spark, base, 8 * 60, out).collect()}
+    assert got == {"A": ("streaming", at(40)), "B": ("streaming", at(40)), "C": ("terminated", at(39)), "D": ("terminated", at(38))}
+
+
 def test_order_book_levels(spark, split_odd):
     book = sub.stream_order_book(spark, split_odd, max_files_per_trigger=1)
     assert book.count() > 0

@@ -30,11 +30,6 @@ def names(path: str) -> list[str]:
     return sorted(x.getPath().getName() for x in store.listStatus(where)) if store.exists(where) else []
 
 
-def make_folder(path: str) -> None:
-    store, where = _open(path)
-    store.mkdirs(where)
-
-
 def publish(text: str, path: str) -> None:
     """Write ``text`` to the new file ``path`` in one step: readers see all of it or nothing.
 

@@ -1,82 +1,27 @@
-"""Tick feed sources, the end-of-feed control record, per-batch tables and query runners.
-
-A feed is the landing folder of ticks read as a file stream, unioned with a
-small control stream.  When a trading session's feed is complete, an
-end-of-feed record is dropped into the control folder; its event time, just
-beyond the session's last windows, moves the event-time watermark past them
-and leaves the next session's ticks on time.  A watermark
-takes effect in the micro-batch after the one that raised it, and a run that
-processes only the data available now ends without an empty trailing batch,
-so closing takes two control records in two runs (``close_feed``).  Control
-records are removed right after the watermark and never reach an aggregate.
-
-Per-batch tables (``BatchTable``) are folders with one sub-folder per
-micro-batch id.  A batch is written once: a replayed batch id after a restart
-finds its folder complete and skips the write, so downstream streams never
-see a batch twice.
+"""The tick feed, per-batch tables and query runners.
+
+A feed is the landing folder of ticks read as a file stream.  Per-batch tables
+(``BatchTable``) are folders with one sub-folder per micro-batch id.  A batch is
+written once: a replayed batch id after a restart finds its folder complete and
+skips the write, so downstream streams never see a batch twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.session import prepare, run_path
-from tickweave.sources import SCHEMAS, stream_table
-from tickweave.sources.paths import exists, make_folder, names
-
-END_TYPE = "__END__"
-END_TIME = dt.datetime(2999, 12, 31)
-
-
-def tick_feed(spark: SparkSession, base: str, control_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The tick stream of ``base`` unioned with the control stream in ``control_dir``."""
-    prepare(spark)
-    make_folder(control_dir)
-    ticks = stream_table(spark, base, "ticks", max_files_per_trigger)
-    control = spark.readStream.schema(SCHEMAS["ticks"]).parquet(control_dir)
-    return ticks.unionByName(control)
-
-
-def end_of_feed(spark: SparkSession, control_dir: str, time: dt.datetime) -> None:
-    """Drop an end-of-feed record with the event time ``time`` into the control folder."""
-    row = [(-1, None, time, time, END_TYPE, None, None, None, None, None)]
-    spark.createDataFrame(row, SCHEMAS["ticks"]).coalesce(1).write.mode("append").parquet(control_dir)
-
-
-def close_feed(spark: SparkSession, control_dir: str, run, time: dt.datetime) -> None:
-    """Close the windows that end before ``time``: one control record raises the watermark, a second applies it.
-
-    ``run`` processes everything available now (it is called once per record).
-    """
-    for _ in range(2):
-        end_of_feed(spark, control_dir, time)
-        run()
+from tickweave.sources import stream_table
+from tickweave.sources.paths import exists, names
 
 
-def is_control(type_col: str = "type") -> Column:
-    return F.coalesce(F.col(type_col) == END_TYPE, F.lit(False))
-
-
-def keep_with_control(df: DataFrame, cond: Column) -> DataFrame:
-    """Filter market rows by ``cond`` and keep control records, which must reach the watermark."""
-    return df.filter(cond | is_control())
-
-
-def data_rows(df: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """Rows of the feed that are market data, not control records.
-
-    The test reads ``time_col``, the column the watermark is defined on:
-    Spark moves a filter below ``withWatermark`` unless it reads the
-    event-time column, and a control record removed before the watermark
-    could not close any window.
-    """
-    never = F.lit(END_TIME)
-    return df.filter(F.greatest(F.col(time_col), F.when(is_control(), never)) < never)
+def tick_feed(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The tick stream of ``base``."""
+    return stream_table(prepare(spark), base, "ticks", max_files_per_trigger)
 
 
 def run_available(writer, name: str) -> StreamingQuery:
@@ -116,6 +61,17 @@ class BatchTable:
         return spark.readStream.schema(schema).parquet(os.path.join(self.path, "batch=*"))
 
 
+class PartialWriter:
+    """foreachBatch handler writing one aggregate of each micro-batch to a ``BatchTable``."""
+
+    def __init__(self, table: BatchTable, aggregate):
+        self.table = table
+        self.aggregate = aggregate
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(self.aggregate(batch), batch_id)
+
+
 def latest_per_key(log: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:
     """From an update log (rows of changed keys per batch), the newest row of each key."""
     rest = [c for c in log.columns if c not in keys and c != batch_col]

@@ -2,9 +2,7 @@
 
 The batch job ``plans.ingest.tick_ingest`` rebuilds whole trade dates; this
 job appends each micro-batch of newly landed files instead.  The per-batch
-router keeps the first-received valid copy of a tick id inside the batch,
-``dropDuplicatesWithinWatermark`` on receive time drops copies in later
-batches, and the file sink's checkpoint makes a restart after a stop append
+router keeps the first-received valid copy of a tick id, also across batches, and the file sink's checkpoint makes a restart after a stop append
 nothing twice.  Invalid rows go to a quarantine table with their reason.
 """
 
@@ -18,8 +16,8 @@ from pyspark.sql import functions as F
 from tickweave.plans.ingest import TICK_COLUMNS, tick_projection, tick_reason
 from tickweave.streaming.bars import BarJob
 from tickweave.sources.paths import exists
-from tickweave.streaming.feed import BatchTable, data_rows, new_run, run_available, tick_feed
-from tickweave.streaming.subscriptions import is_summary, replay_free
+from tickweave.streaming.feed import BatchTable, new_run, run_available, tick_feed
+from tickweave.streaming.subscriptions import is_summary
 
 QUARANTINE_COLUMNS = ["tick_id", "ticker", "event_time", "receive_time", "type", "value", "size",
                       "condition_codes", "broker_code", "reason"]
@@ -27,13 +25,12 @@ QUARANTINE_COLUMNS = ["tick_id", "ticker", "event_time", "receive_time", "type",
 
 def valid_ticks(clean: DataFrame) -> DataFrame:
     """Valid rows of the router's stream, replays removed, in the clean table's columns."""
-    rows = replay_free(clean.filter(tick_reason().isNull()))
-    return tick_projection(rows).withColumn("trade_date", F.to_date("event_time")).select(*TICK_COLUMNS)
+    return tick_projection(clean.filter(tick_reason().isNull())).withColumn("trade_date", F.to_date("event_time")).select(*TICK_COLUMNS)
 
 
 def quarantined(feed: DataFrame) -> DataFrame:
     """Invalid non-summary rows with their reason."""
-    bad = data_rows(feed, "receive_time").filter(~F.coalesce(is_summary(), F.lit(False)) & tick_reason().isNotNull())
+    bad = feed.filter(~F.coalesce(is_summary(), F.lit(False)) & tick_reason().isNotNull())
     return tick_projection(bad).withColumn("reason", tick_reason()).select(*QUARANTINE_COLUMNS)
 
 
@@ -71,7 +68,7 @@ def stream_tick_ingest(spark: SparkSession, base: str, out_dir: str | None = Non
     run_available(valid_ticks(job.clean_stream()).writeStream.format("parquet")
                   .partitionBy("trade_date").option("path", table)
                   .option("checkpointLocation", os.path.join(out, "chk", "ticks")), "tick_ingest")
-    feed = tick_feed(spark, base, os.path.join(out, "control"), max_files_per_trigger)
+    feed = tick_feed(spark, base, max_files_per_trigger)
     run_available(quarantined(feed).writeStream.foreachBatch(QuarantineWriter(out, table))
                   .option("checkpointLocation", os.path.join(out, "chk", "quarantine")), "tick_quarantine")
     return spark.read.parquet(table).select(*TICK_COLUMNS)

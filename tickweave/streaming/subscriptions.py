@@ -3,7 +3,7 @@
 Every job reads the tick landing folder as a file stream and runs to the end
 of the data available now (``availableNow``), so the same code serves a live
 feed and a replay.  Per-trigger work happens either in Spark's own stateful
-operators (``dropDuplicatesWithinWatermark``) or in a ``foreachBatch``
+operators or in a ``foreachBatch``
 handler that writes each micro-batch once to a ``BatchTable``; a restart over
 the same checkpoint finds the batch written and skips it.  Current views
 (running VWAP, topic states, the order book) are aggregates over those
@@ -27,8 +27,7 @@ from tickweave.plans.ingest import master_table
 from tickweave.plans.refdata import nav_relationships, shared_targets, usable_funds
 from tickweave.sources import SCHEMAS
 from tickweave.streaming.bars import BarJob
-from tickweave.streaming.feed import (END_TIME, BatchTable, data_rows, is_control, keep_with_control,
-                                      latest_per_key, new_run, run_available, tick_feed)
+from tickweave.streaming.feed import BatchTable, PartialWriter, latest_per_key, new_run, run_available, tick_feed
 
 TICK_COLUMNS = SCHEMAS["ticks"].fieldNames()
 
@@ -48,8 +47,7 @@ def is_data_loss() -> Column:
 def _run_batches(spark: SparkSession, base: str, out: str, name: str, handler, frame=None,
                  max_files_per_trigger: int | None = None) -> None:
     """Run ``handler`` over the feed (or over ``frame(feed)``) as a foreachBatch query."""
-    control = os.path.join(out, "control")
-    feed = tick_feed(spark, base, control, max_files_per_trigger)
+    feed = tick_feed(spark, base, max_files_per_trigger)
     src = frame(feed) if frame is not None else feed
     writer = src.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out, "chk", name))
     run_available(writer, name)
@@ -57,17 +55,12 @@ def _run_batches(spark: SparkSession, base: str, out: str, name: str, handler, f
 
 # --------------------------------------------------------------------------- replays
 
-def replay_free(clean: DataFrame) -> DataFrame:
-    """The router's market rows: it has already removed the later copies of each tick id, in whatever order files land."""
-    return data_rows(clean, "receive_time")
-
-
 def stream_replay_dedupe(spark: SparkSession, base: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop replayed ticks from the live stream; return the appended first arrivals."""
     job = BarJob(spark, base, out_dir or new_run(spark, "stream_replays"), delay_minutes=None,
                  max_files_per_trigger=max_files_per_trigger, copy_class=F.lit(True))
-    sink = job.run_sink(replay_free(job.clean_stream()).select(*TICK_COLUMNS), "ticks", None)
+    sink = job.run_sink(job.clean_stream().select(*TICK_COLUMNS), "ticks")
     return spark.read.schema(SCHEMAS["ticks"]).parquet(sink)
 
 
@@ -79,17 +72,6 @@ VWAP_PARTIAL = T.StructType([
     T.StructField("num_trades", T.LongType()), T.StructField("last_event_time", T.TimestampType())])
 
 
-class PartialWriter:
-    """foreachBatch handler writing one aggregate of each micro-batch to a ``BatchTable``."""
-
-    def __init__(self, table: BatchTable, aggregate):
-        self.table = table
-        self.aggregate = aggregate
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(self.aggregate(batch), batch_id)
-
-
 def vwap_partials(trades: DataFrame) -> DataFrame:
     return (trades.groupBy("ticker", F.to_date("event_time").alias("trade_date"))
             .agg(F.sum(F.col("value") * F.col("size")).alias("pv"), F.sum("size").cast("long").alias("volume"),
@@ -121,7 +103,7 @@ def stream_running_vwap(spark: SparkSession, base: str, start_time: str | None =
                  copy_class=counted)
     job.route()
     partials = BatchTable(os.path.join(out, "vwap_partials"))
-    trades = replay_free(keep_with_control(job.clean_stream(), counted))
+    trades = job.clean_stream().filter(counted)
     writer = (trades.writeStream.foreachBatch(PartialWriter(partials, vwap_partials))
               .option("checkpointLocation", os.path.join(out, "chk", "vwap")))
     run_available(writer, "running_vwap")
@@ -154,12 +136,12 @@ def stream_data_loss_counts(spark: SparkSession, base: str, out_dir: str | None
     job = BarJob(spark, base, out, delay_minutes=None, max_files_per_trigger=max_files_per_trigger,
                  copy_class=is_data_loss())
     job.route()
-    events = replay_free(keep_with_control(job.clean_stream(), is_data_loss()))
+    events = job.clean_stream().filter(is_data_loss())
     partials = BatchTable(os.path.join(out, "loss_partials"))
     run_available(events.writeStream.foreachBatch(PartialWriter(partials, loss_partials))
                   .option("checkpointLocation", os.path.join(out, "chk", "loss")), "data_loss_counts")
-    data = without_summaries(tick_feed(spark, base, os.path.join(out, "control"), max_files_per_trigger))
-    run_available(data_rows(data).writeStream.format("parquet").option("path", os.path.join(out, "data"))
+    data = without_summaries(tick_feed(spark, base, max_files_per_trigger))
+    run_available(data.writeStream.format("parquet").option("path", os.path.join(out, "data"))
                   .option("checkpointLocation", os.path.join(out, "chk", "data")), "summary_free_ticks")
     agg = partials.read(spark, LOSS_PARTIAL).groupBy("ticker", "event_date").agg(
         F.sum("data_loss_events").cast("long").alias("data_loss_events"),
@@ -189,7 +171,7 @@ def stream_tick_fields(spark: SparkSession, base: str, out_dir: str | None = Non
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Reshape the tick stream to field updates; every input row, replays included, gives its cells."""
     out = out_dir or new_run(spark, "stream_tick_fields")
-    feed = data_rows(tick_feed(spark, base, os.path.join(out, "control"), max_files_per_trigger))
+    feed = tick_feed(spark, base, max_files_per_trigger)
     sink = os.path.join(out, "fields")
     run_available(tick_fields(feed).writeStream.format("parquet").option("path", sink)
                   .option("checkpointLocation", os.path.join(out, "chk", "fields")), "tick_fields")
@@ -244,7 +226,7 @@ def stream_first_updates(spark: SparkSession, base: str, n: int = 5, out_dir: st
     """Snapshot: the first ``n`` non-summary updates per ticker in arrival order; ends when the input is read."""
     out = out_dir or new_run(spark, "stream_first_updates")
     handler = FirstUpdates(out, n)
-    _run_batches(spark, base, out, "first_updates", handler, data_rows, max_files_per_trigger)
+    _run_batches(spark, base, out, "first_updates", handler, None, max_files_per_trigger)
     return handler.table.read(spark, T.StructType([f for f in _first_schema()])).select(*FIRST_COLUMNS)
 
 
@@ -281,7 +263,7 @@ def stream_conflated_quotes(spark: SparkSession, base: str, out_dir: str | None
     """Conflate quotes to the newest bid and ask per ticker per trigger while trades pass through."""
     out = out_dir or new_run(spark, "stream_conflation")
     handler = Conflator(out)
-    _run_batches(spark, base, out, "conflation", handler, data_rows, max_files_per_trigger)
+    _run_batches(spark, base, out, "conflation", handler, None, max_files_per_trigger)
     return spark.read.parquet(os.path.join(handler.table.path, "batch=*")).select(*CONFLATED_COLUMNS)
 
 
@@ -315,7 +297,7 @@ def stream_health(spark: SparkSession, base: str, out_dir: str | None = None,
     """Per subscription (ticker): received and dropped counts, data-loss events, last update times."""
     out = out_dir or new_run(spark, "stream_health")
     partials = BatchTable(os.path.join(out, "health_partials"))
-    _run_batches(spark, base, out, "health", PartialWriter(partials, health_partials), data_rows,
+    _run_batches(spark, base, out, "health", PartialWriter(partials, health_partials), None,
                  max_files_per_trigger)
     return partials.read(spark, HEALTH_PARTIAL).groupBy("ticker").agg(
         F.sum("received").cast("long").alias("received"), F.sum("dropped").cast("long").alias("dropped"),
@@ -326,79 +308,60 @@ def stream_health(spark: SparkSession, base: str, out_dir: str | None = None,
 
 # --------------------------------------------------------------------------- topic states
 
-STATE_COLUMNS = ["ticker", "state", "changed_at", "last_update", "reason"]
-STATE_SCHEMA = T.StructType([
-    T.StructField("ticker", T.StringType()), T.StructField("state", T.StringType()),
-    T.StructField("changed_at", T.TimestampType()), T.StructField("last_update", T.TimestampType()),
-    T.StructField("reason", T.StringType()), T.StructField("batch", T.LongType())])
+TOPIC_COLUMNS = ["ticker", "state", "changed_at", "last_update", "reason"]
+TOPIC_SCHEMA = "ticker string, state string, changed_at timestamp, last_update timestamp, reason string"
 
 
 class TopicStates:
-    """foreachBatch handler: the state machine of each topic, one changed row per topic and trigger.
+    """foreachBatch handler: the state machine of each topic.
 
-    A topic is pending from its first row until its first usable market row,
-    then streaming.  A data-loss event with no usable row after it marks it
-    failed; usable data afterwards returns it to streaming.  The end-of-feed
-    record terminates every open topic.  Only topics a batch touches are
-    written; the current state is the newest row per topic.
+    A topic is pending from its first row until its first usable market row, then streaming. A data-loss
+    event with no usable row after it marks it failed; usable data afterwards returns it to streaming. A
+    topic without rows for ``silence`` minutes of the feed's time is terminated, until it has rows again.
+    Each batch writes the states of all topics; the next one reads only that snapshot.
     """
 
-    def __init__(self, out: str):
-        self.log = BatchTable(os.path.join(out, "topic_log"))
-
-    def _prior(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        before = [b for b in self.log.batches() if b < batch_id]
-        if not before:
-            return None
-        log = spark.read.schema(STATE_SCHEMA).option("basePath", self.log.path).parquet(
-            *[self.log.part(b) for b in before])
-        return latest_per_key(log, ["ticker"])
+    def __init__(self, out: str, silence: int):
+        self.states = BatchTable(os.path.join(out, "topic_states"))
+        self.silence = F.expr(f"INTERVAL {int(silence)} MINUTES")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
+        if self.states.done(batch_id):
             return
-        spark = batch.sparkSession
-        prior = self._prior(spark, batch_id)
-        end = batch.filter(is_control()).limit(1).count() > 0
         usable = _typ().isin("TRADE", "BID", "ASK") & F.col("value").isNotNull()
-        per = (data_rows(batch).groupBy("ticker").agg(
+        per = batch.groupBy("ticker").agg(
             F.min("receive_time").alias("first_seen"), F.max("receive_time").alias("last_seen"),
             F.max(F.when(usable, F.col("receive_time"))).alias("last_data"),
             F.min(F.when(usable, F.col("receive_time"))).alias("first_data"),
-            F.max(F.when(is_data_loss(), F.col("receive_time"))).alias("last_loss")))
-        if prior is None:
-            prior = spark.createDataFrame([], STATE_SCHEMA).drop("batch")
-        p = prior.select("ticker", F.col("state").alias("p_state"), F.col("changed_at").alias("p_changed"),
-                         F.col("last_update").alias("p_last"), F.col("reason").alias("p_reason"))
-        j = per.join(p, "ticker", "full_outer") if end else per.join(p, "ticker", "left")
-        failed = F.col("last_loss").isNotNull() & (F.col("last_data").isNull() | (F.col("last_loss") > F.col("last_data")))
-        new_state = (F.when(F.lit(end), F.lit("terminated"))
-                     .when(failed, F.lit("failed"))
-                     .when(F.col("last_data").isNotNull(), F.lit("streaming"))
-                     .otherwise(F.coalesce(F.col("p_state"), F.lit("pending"))))
-        when_changed = (F.when(F.lit(end), F.lit(END_TIME))
-                        .when(failed, F.col("last_loss"))
-                        .when(F.col("last_data").isNotNull(), F.coalesce(
-                            F.when(F.col("p_state") == "streaming", F.col("p_changed")),
-                            F.when(F.col("p_state") == "failed", F.col("first_data")), F.col("first_data")))
-                        .otherwise(F.coalesce(F.col("p_changed"), F.col("first_seen"))))
-        reason = (F.when(F.lit(end), F.lit("end of feed")).when(failed, F.lit("data loss"))
-                  .when(F.col("last_data").isNotNull(), F.lit(None).cast("string"))
-                  .otherwise(F.coalesce(F.col("p_reason"), F.lit("no market data yet"))))
-        rows = j.filter(F.coalesce(F.col("p_state"), F.lit("")) != "terminated").select(
-            "ticker", new_state.alias("state"), when_changed.alias("changed_at"),
-            F.greatest("last_seen", "p_last").alias("last_update"), reason.alias("reason"))
-        self.log.write(rows, batch_id)
-
-
-def stream_topic_state(spark: SparkSession, base: str, out_dir: str | None = None,
+            F.max(F.when(is_data_loss(), F.col("receive_time"))).alias("last_loss"))
+        prior = self.current(batch.sparkSession, batch_id)
+        j = per.join(prior.select("ticker", *[F.col(c).alias(f"p_{c}") for c in TOPIC_COLUMNS[1:]]), "ticker", "full_outer")
+        old = F.when(F.col("first_seen").isNull() | (F.col("first_seen") <= F.col("p_last_update") + self.silence), F.col("p_state"))
+        failed = F.coalesce(F.col("last_loss") > F.coalesce("last_data", F.lit("1970-01-01").cast("timestamp")), F.lit(False))
+        state = (F.when(failed, "failed").when(F.col("last_data").isNotNull(), "streaming").otherwise(F.coalesce(old, F.lit("pending"))))
+        began = F.when(failed, F.col("last_loss")).when(F.col("last_data").isNotNull(), F.col("first_data")).otherwise(F.col("first_seen"))
+        reason = F.when(state == "failed", "data loss").when(state == "pending", "no market data yet")
+        self.states.write(j.select("ticker", state.alias("state"), F.when(old == state, F.col("p_changed_at")).otherwise(began).alias("changed_at"),
+                                   F.greatest("last_seen", "p_last_update").alias("last_update"), reason.alias("reason")), batch_id)
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest snapshot, or the newest of the batches before ``before``."""
+        found = [b for b in self.states.batches() if before is None or b < before]
+        return spark.read.schema(TOPIC_SCHEMA).parquet(self.states.part(found[-1])) if found else spark.createDataFrame([], TOPIC_SCHEMA)
+
+
+def stream_topic_state(spark: SparkSession, base: str, silence_minutes: int = 24 * 60, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state of each subscribed topic (ticker) and the time of its last change."""
     out = out_dir or new_run(spark, "stream_topics")
-    handler = TopicStates(out)
+    handler = TopicStates(out, silence_minutes)
     _run_batches(spark, base, out, "topic_state", handler, None, max_files_per_trigger)
-    log = handler.log.read(spark, STATE_SCHEMA)
-    return latest_per_key(log, ["ticker"]).select(*STATE_COLUMNS)
+    topics = handler.current(spark)
+    newest = topics.agg(F.max("last_update")).first()[0]
+    ended = F.col("last_update") + handler.silence
+    silent = F.coalesce(ended < F.lit(newest), F.lit(False))
+    return topics.select("ticker", F.when(silent, "terminated").otherwise(F.col("state")).alias("state"), F.when(silent, ended).otherwise(F.col("changed_at")).alias("changed_at"),
+                         "last_update", F.when(silent, "no rows any more").otherwise(F.col("reason")).alias("reason"))
 
 
 # --------------------------------------------------------------------------- order book
@@ -418,7 +381,7 @@ class BookUpdates:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         side = _typ()
-        q = (data_rows(batch).filter(side.isin("BID", "ASK"))
+        q = (batch.filter(side.isin("BID", "ASK"))
              .select("ticker", side.alias("side"),
                      F.coalesce(F.nullif(F.trim("broker_code"), F.lit("")), F.lit("")).alias("broker"),
                      "receive_time", "tick_id", F.col("value").alias("price"), "size"))
@@ -480,7 +443,7 @@ class NavEnricher:
         if self.out.done(batch_id) and self.navs.done(batch_id):
             return
         spark = batch.sparkSession
-        d = data_rows(batch).withColumn("_t", _typ()).filter(F.col("value").isNotNull())
+        d = batch.withColumn("_t", _typ()).filter(F.col("value").isNotNull())
         targets = self.mapping.select(F.col("inav_target").alias("ticker")).distinct()
         navs = (d.filter(F.col("_t") == "TRADE").join(targets, "ticker")
                 .select(F.col("ticker").alias("target"), "event_time", "tick_id", F.col("value").alias("inav")))
@@ -539,7 +502,7 @@ class TopicFilter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         topics = spark.read.parquet(self.topics_path).select(F.trim("ticker").alias("ticker")).distinct()
-        self.out.write(data_rows(batch).join(topics, "ticker", "left_semi")
+        self.out.write(batch.join(topics, "ticker", "left_semi")
                        .withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
 
