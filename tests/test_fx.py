@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tickweave.plans import fx, history, ingest
@@ -66,3 +67,16 @@ def test_values_go_to_the_column_of_their_type(spark, made_up):
 def test_periods_show_their_last_value_in_order(spark, made_up):
     rows = history.period_presentation(spark, made_up, "Q", fields=["PX_LAST"], start="2025-01-01", end="2025-12-31").collect()
     assert [tuple(r) for r in rows] == [(t, "2025Q2", "PX_LAST", v, DAY) for t, v in [("D", 7.5), ("E", 5.0), ("P", 160.0), ("X", 3.0)]]
+
+
+def test_subtotals_equal_separate_sums(spark, sf001):
+    got = fx.turnover_rollup(spark, sf001).cache()
+    places = ingest.master_table(spark, sf001).groupBy("ticker").agg(F.min("security_id").alias("security_id"))
+    places = ingest.master_table(spark, sf001).join(places, ["ticker", "security_id"], "left_semi").select("ticker", "country", "exchange_code")
+    rows = (fx.turnover_usd(spark, sf001, "2024-01-01", "2025-06-30").filter("currency = 'USD'").join(places, "ticker", "left")
+            .withColumn("month", F.trunc("date", "month")))
+    for level in range(4):
+        by = fx.ROLLUP[:level]
+        expected = rows.groupBy(*by).agg(F.round(F.sum("turnover"), 4).alias("turnover"), F.countDistinct("ticker").alias("n_tickers"))
+        some = got.filter(F.col("level") == level).select(*by, F.round("turnover", 4).alias("turnover"), "n_tickers")
+        assert some.count() == expected.count() > 0 and some.exceptAll(expected).count() == 0

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,17 @@ def test_panel_holds_every_value_of_its_fields_once(spark, sf001):
     assert cells.exceptAll(values.select(*cells.columns)).isEmpty() and values.select(*cells.columns).exceptAll(cells).isEmpty()
     rows = [(r.ticker, -r.date.toordinal()) for r in wide.select("ticker", "date").collect()]
     assert rows == sorted(set(rows))
+
+
+def test_fiscal_periods_by_hand(spark):
+    """Values made up for the test; A's year ends in March, B's in December, C has no calendar."""
+    d = dt.date
+    rows = [("A", d(2024, 12, 31), 1.0), ("A", d(2025, 1, 1), 2.0), ("A", d(2025, 3, 31), 3.0), ("A", d(2025, 4, 1), 4.0), ("A", d(2024, 2, 29), 5.0),
+            ("B", d(2024, 12, 30), 6.0), ("B", d(2024, 10, 1), 7.0), ("C", d(2025, 1, 1), 8.0), ("B", d(2025, 1, 2), None)]
+    history = spark.createDataFrame([(t, x, "PX_LAST", v) for t, x, v in rows], "ticker string, date date, field string, value_num double")
+    calendar = spark.createDataFrame([("A", 3), ("B", 12)], "ticker string, year_end_month int")
+    got = {p: sorted((r.ticker, r.period, r.period_end, r.value) for r in h.fiscal_periods(history, calendar, p).collect()) for p in "QSY"}
+    assert got["Q"] == [("A", "2024Q4", d(2024, 3, 31), 5.0), ("A", "2025Q3", d(2024, 12, 31), 1.0), ("A", "2025Q4", d(2025, 3, 31), 3.0),
+                        ("A", "2026Q1", d(2025, 6, 30), 4.0), ("B", "2024Q4", d(2024, 12, 31), 6.0)]
+    assert [x[1:] for x in got["S"]] == [("2024H2", d(2024, 3, 31), 5.0), ("2025H2", d(2025, 3, 31), 3.0), ("2026H1", d(2025, 9, 30), 4.0), ("2024H2", d(2024, 12, 31), 6.0)]
+    assert [x[1:] for x in got["Y"]] == [("2024", d(2024, 3, 31), 5.0), ("2025", d(2025, 3, 31), 3.0), ("2026", d(2026, 3, 31), 4.0), ("2024", d(2024, 12, 31), 6.0)]

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck
 from tickweave.plans.ticks import TICK_LATE_ROWS_SQL
 from tickweave.session import run_path
 from tickweave.sources import SCHEMAS
-from tickweave.streaming import bars as sb
+from tickweave.streaming import bars as sb, chains
 from tickweave.streaming.feed import BatchTable
 
 
@@ -76,3 +76,14 @@ def test_a_trade_joins_its_session_hours_later(spark):
         spark.createDataFrame([row], SCHEMAS["ticks"]).coalesce(1).write.mode("append").parquet(f"{feed}/ticks.parquet")
         got = sb.stream_activity_sessions(spark, feed, out_dir=out)
     assert sorted((r.session_start, r.session_end, r.num_trades, r.volume) for r in got.collect()) == [(at(0), at(13), 3, 21), (at(0, 15), at(5, 15), 1, 1)]
+
+
+def test_chain_members_join_and_leave(spark):
+    """Snapshots made up for the test: a member leaves and comes back, a chain is empty for a while."""
+    day = lambda m: dt.date(2025, m, 1)
+    landing, out = tempfile.mkdtemp(prefix="tickweave-chains-") + "/snapshots", run_path(spark, "chain-test")
+    for rows in ([(1, "X"), (1, "Y"), (2, "X")], [(3, None)], [(4, "X"), (4, "Z"), (5, "Z")]):
+        spark.createDataFrame([("U", "OPTIONS", day(m), x) for m, x in rows], chains.MEMBERS).coalesce(1).write.mode("append").parquet(landing)
+        got = chains.follow_chains(spark, spark.readStream.schema(chains.MEMBERS).parquet(landing), out)
+    assert sorted((r.snapshot_date.month, r.member, r.change) for r in got.collect()) == [
+        (1, "X", "join"), (1, "Y", "join"), (2, "Y", "leave"), (3, "X", "leave"), (4, "X", "join"), (4, "Z", "join"), (5, "X", "leave")]

@@ -48,3 +48,20 @@ def test_tick_ingest_quarantine_law(spark, odd):
     # Reading the input twice gives the same table.
     twice, _ = clean_ticks(raw.unionByName(raw))
     assert twice.exceptAll(ticks).count() == 0 and ticks.exceptAll(twice).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ticks_by_range(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(t.ticks_by_range(spark, base), duck(base), t.TICKS_BY_RANGE_SQL)
+    halves = [t.ticks_by_range(spark, base, *r) for r in (("2025-02-10", "2025-02-12 09:59:59.999999"), ("2025-02-12 10:00:00", "2025-02-14 23:59:59.999999"))]
+    assert halves[0].unionByName(halves[1]).select("tick_id").distinct().count() == t.ticks_by_range(spark, base).count()
+
+
+def test_range_in_local_time(spark, sf001):
+    local = t.ticks_by_range(spark, sf001, "2025-02-10 09:30", "2025-02-10 16:00", "America/New_York", ["bid", " Ask"])
+    utc = t.ticks_by_range(spark, sf001, "2025-02-10 14:30", "2025-02-10 21:00", event_types=["BID", "ASK"])
+    assert local.count() == utc.count() > 0 and local.exceptAll(utc).count() == 0
+    for time in ("2025-03-09 02:30", "2025-11-02 01:30"):
+        with pytest.raises(ValueError):
+            t.instant(time, "America/New_York")

@@ -154,6 +154,26 @@ def period_resample(spark: SparkSession, base: str, periodicity: str = "M", date
     return resample(history_table(spark, base), periodicity, date_mode)
 
 
+def fiscal_periods(history: DataFrame, calendar: DataFrame, periodicity: str = "Q") -> DataFrame:
+    """Last value of each company's own fiscal quarters (Q), half-years (S) or years (Y).
+
+    ``history`` holds (ticker, date, field, value_num) and ``calendar`` (ticker, year_end_month), one row per
+    ticker. A fiscal year ends with that month and is named after the calendar year of its last day. Tickers
+    without a calendar are left out.
+    """
+    months = {"Q": 3, "S": 6, "Y": 12}.get(periodicity.upper())
+    if months is None:
+        raise ValueError(f"unknown periodicity {periodicity!r}; use Q, S or Y")
+    rows = numeric(history).join(calendar, "ticker")
+    year = F.year("date") + (F.month("date") > F.col("year_end_month")).cast("int")
+    part = F.floor(F.pmod(F.month("date") - F.col("year_end_month") - 1, F.lit(12)) / months).cast("int") + 1
+    end = F.last_day(F.add_months(F.make_date(year, F.col("year_end_month"), F.lit(1)), part * months - 12))
+    label = {3: F.concat(year.cast("string"), F.lit("Q"), part.cast("string")), 6: F.concat(year.cast("string"), F.lit("H"), part.cast("string")),
+             12: year.cast("string")}[months]
+    return (rows.groupBy("ticker", "field", label.alias("period"), end.alias("period_end")).agg(latest_dated().alias("w"))
+            .select("ticker", "field", "period", "period_end", "w.date", F.col("w.value_num").alias("value")))
+
+
 def fill_calendar(series: DataFrame, keys, days: str = "WEEKDAYS", fill: str = "PREVIOUS",
                   value_col: str = "value") -> DataFrame:
     """Densify each series to every day (or weekday) between its first and last date.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +58,39 @@ def daily_bars(spark: SparkSession, base: str) -> DataFrame:
     return daily_bars_from(tick_table(spark, base))
 
 
+def instant(local: str | dt.datetime, zone: str = "UTC") -> dt.datetime:
+    """A local time as UTC. A time that the zone's clocks skip or show twice is an error."""
+    time = dt.datetime.fromisoformat(local) if isinstance(local, str) else local
+    first, second = (time.replace(tzinfo=ZoneInfo(zone), fold=fold) for fold in (0, 1))
+    if first.utcoffset() != second.utcoffset():
+        raise ValueError(f"{time} is skipped or ambiguous in {zone}")
+    return first.astimezone(dt.timezone.utc)
+
+
+def ticks_by_range(spark: SparkSession, base: str, start="2025-02-10 00:00:00", end="2025-02-14 23:59:59.999999", zone: str = "UTC",
+                   event_types: Sequence[str] = ("TRADE",), tickers: Sequence[str] | None = None) -> DataFrame:
+    """Ticks of the chosen types and tickers from ``start`` to ``end``, both included, as the feed sent them.
+
+    Of the copies of a tick that match, the one received first counts. Null values and sizes are kept.
+    """
+    prepare(spark)
+    typ, ticker = F.upper(F.trim("type")), F.trim("ticker")
+    rows = read_table(spark, base, "ticks").filter(F.col("event_time").between(F.lit(instant(start, zone)), F.lit(instant(end, zone))))
+    rows = rows.filter(typ.isin([t.strip().upper() for t in event_types]))
+    if tickers is not None:
+        rows = rows.filter(ticker.isin([t.strip() for t in tickers]))
+    return dedupe_ticks(rows).select("tick_id", ticker.alias("ticker"), F.col("event_time").alias("time"), typ.alias("type"), "value", "size",
+                                     "condition_codes", "broker_code")
+
+
+TICKS_BY_RANGE_SQL = """
+SELECT tick_id, trim(ticker) AS ticker, event_time AS time, upper(trim(type)) AS type, value, size, condition_codes, broker_code
+FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY receive_time) AS copy FROM ticks
+      WHERE upper(trim(type)) = 'TRADE' AND event_time BETWEEN '2025-02-10' AND '2025-02-14 23:59:59.999999') t
+WHERE copy = 1
+"""
+
+
 def dealer_quotes(spark: SparkSession, base: str, reference_time=None, offset: str = "-1h") -> DataFrame:
     """BID and ASK ticks with a broker code in [R + offset, R], sorted by ticker, time, tick_id.
 
