@@ -5,16 +5,21 @@ The nodes stand one after the other in depth-first order, so each shared turn is
 A node carries the position of its first character within its conversations and the intervals of
 its ancestors, which are all that its characters may attend to besides the node itself.
 
-The order comes from a distributed sort and running sums, so a first turn shared by a third of all
-conversations needs no task that holds its tree.
+Nodes with a single child stand in a row with it. Only rows of nodes have a path and are searched for
+ancestors, so a long conversation costs no more than its length. The order comes from a distributed sort
+and running sums: no task holds the tree of a first turn that a third of all conversations share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm.rows import stored
+from tickweave.llm.rows import bound_batches, stored
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Strings with a meaning in common chat templates: they may not appear in a text as they are.
@@ -33,6 +38,24 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*{CONTROLS})", "$1$2")
 
 
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns with the digests of their conversation's beginning, without and with the turn, and the characters before it."""
+    now, depth, node, position = object(), 0, b"", 0
+    for batch in batches:
+        depths, parents, nodes, positions = [], [], [], []
+        for id_, text, size in zip(batch.column("conv_id").to_pylist(), batch.column("formatted"), batch.column("size").to_pylist()):
+            if id_ != now:
+                now, depth, node, position = id_, 0, b"", 0
+            depths.append(depth)
+            parents.append(node)
+            positions.append(position)
+            node = blake2b(node + blake2b(text.as_buffer(), digest_size=16).digest(), digest_size=16).digest()
+            nodes.append(node)
+            depth, position = depth + 1, position + size
+        own = [pa.array(depths, pa.int32()), pa.array(parents, pa.binary()), pa.array(nodes, pa.binary()), pa.array(positions, pa.int64())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *own], [*batch.schema.names, "depth", "parent", "node", "position"])
+
+
 def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes of all conversations' common tree, and the last node of each conversation.
 
@@ -43,40 +66,43 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     Nodes: node (16 bytes), start and end (where its formatted text stands in the depth-first order,
     in code points), position (the place of its first character in its conversations), formatted,
     learn_start and learn_end (the characters under the loss mask, null if none), ancestors (the
-    intervals before it, from the root). Ends: conv_id, node. An empty table has no nodes and no ends.
+    intervals before it, from the root; neighbours with a single child share one), row_start (where its
+    own row of such nodes begins). Ends: conv_id, node. An empty table has no nodes and no ends.
     """
-    blank = lambda c: F.coalesce(F.col(c), F.lit(""))
-    head = F.concat(F.lit(BEGIN), F.url_encode(blank("role")), F.lit("\n"))
-    rows = conversations.select("conv_id", F.struct("turn", blank("role").alias("role"), blank("text").alias("text"), F.length(head).alias("head"), F.concat(
-        head, escaped(blank("text")), F.lit(END + "\n")).alias("formatted")).alias("turn"))
-    turns = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-
-    def chained(state: Column, turn: Column) -> Column:
-        last = F.coalesce(F.get(state, F.size(state) - 1), F.lit(""))
-        return F.array_append(state, F.md5(F.concat(last, turn["formatted"]).cast("binary")))
-
-    turns = stored(turns.withColumn("path", F.aggregate("turns", F.array().cast("array<string>"), chained)), "conversations")
-    ends = turns.select("conv_id", F.unhex(F.element_at("path", -1)).alias("node"))
-    before = F.aggregate(F.slice("turns", F.lit(1), F.col("depth")), F.lit(0), lambda n, t: n + F.length(t["formatted"]))
-    places = (turns.select("path", "turns", F.posexplode("turns").alias("depth", "turn"))
-              .select(F.slice("path", F.lit(1), F.col("depth") + 1).alias("path"), before.alias("position"), "turn"))
-    learned = F.when(F.col("turn.role") == LEARNED, F.col("turn.head"))
-    nodes = places.groupBy("path").agg(F.first("position").alias("position"), F.first("turn.formatted").alias("formatted"), F.first(learned).alias("learn_start"))
-    nodes = stored(nodes.repartitionByRange("path").withColumn("part", F.spark_partition_id()), "nodes")
-    size = F.length("formatted")
-    sums = nodes.groupBy("part").agg(F.sum(size).alias("size"))  # one row per partition
-    offsets = sums.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("offset"))
-    inside = F.sum(size).over(Window.partitionBy("part").orderBy("path")) - size
+    bound_batches(conversations.sparkSession)
+    blank = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
+    order = ["conv_id", "turn", "role", "text"]
+    rows = conversations.select("conv_id", "turn", blank("role"), blank("text")).repartition("conv_id").sortWithinPartitions(*order)
+    head = F.concat(F.lit(BEGIN), F.url_encode("role"), F.lit("\n"))
+    formatted = F.concat(head, escaped(F.col("text")), F.lit(END + "\n"))
+    rows = rows.select("conv_id", formatted.alias("formatted"), F.length(formatted).alias("size"), F.when(F.col("role") == LEARNED, F.length(head)).alias("learn_start"))
+    kinds = ", ".join(f"{c} {kind}" for c, kind in rows.dtypes)
+    turns = stored(rows.mapInArrow(_chained, f"{kinds}, depth int, parent binary, node binary, position long"), "conversations")
+    ends = turns.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+    links = turns.groupBy("node").agg(F.first("parent").alias("parent"))
+    forks = links.groupBy("parent").agg(F.count(F.lit(1)).alias("children")).filter("children > 1 or parent = X''").select("parent", F.lit(True).alias("fork"))
+    places = stored(turns.select("conv_id", "depth", "node", "parent").join(forks, "parent", "left"), "turn-places")
+    before = Window.partitionBy("conv_id").orderBy("depth")
+    places = places.select("node", F.last(F.when(F.col("fork"), F.col("node")), ignorenulls=True).over(before).alias("row"))
+    heads = stored(turns.select("conv_id", "depth", "node", "parent").join(forks, "parent")
+                   .select("node", F.collect_list("node").over(before).alias("path")).groupBy("node").agg(F.first("path").alias("path")), "row-paths")
+    owner = places.groupBy("node").agg(F.first("row").alias("row")).join(heads.withColumnRenamed("node", "row"), "row")
+    nodes = turns.groupBy("node").agg(*[F.first(c).alias(c) for c in ("depth", "position", "formatted", "size", "learn_start")]).join(owner, "node")
+    nodes = stored(nodes.repartitionByRange("path", "depth").withColumn("part", F.spark_partition_id()), "nodes")
+    sums = nodes.groupBy("part").agg(F.sum("size").alias("total"))  # one row per partition
+    offsets = sums.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("offset"))
+    inside = F.sum("size").over(Window.partitionBy("part").orderBy("path", "depth")) - F.col("size")
     nodes = nodes.withColumn("inside", inside).join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("inside"))
-    nodes = stored(nodes.select(F.unhex(F.element_at("path", -1)).alias("node"), "path", "start", (F.col("start") + size).alias("end"), "position",
-                                "formatted", "learn_start", (size - len(END) - 1 + F.lit(0) * F.col("learn_start")).alias("learn_end")), "placed-nodes")
-    above = (nodes.select("node", F.posexplode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("depth", "ancestor"))
-             .withColumn("ancestor", F.unhex("ancestor"))
-             .join(nodes.select(F.col("node").alias("ancestor"), "start", "end"), "ancestor")
-             .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("depth", "start", "end"))).alias("above")))
-    intervals = F.transform(F.coalesce("above", F.array().cast("array<struct<depth:int,start:long,end:long>>")),
-                            lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
-    return stored(nodes.drop("path").join(above, "node", "left").withColumn("ancestors", intervals).drop("above"), "prefix-tree"), ends
+    nodes = stored(nodes.select("node", "row", "start", (F.col("start") + F.col("size")).alias("end"), "position", "formatted", "learn_start",
+                                F.when(F.col("learn_start").isNotNull(), F.col("size") - len(END) - 1).alias("learn_end")), "placed-nodes")
+    spans = stored(nodes.groupBy("row").agg(F.min("start").alias("start"), F.max("end").alias("end")), "row-spans")
+    above = (heads.select(F.col("node").alias("below"), F.posexplode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("depth", "row")).join(spans, "row")
+             .groupBy("below").agg(F.array_sort(F.collect_list(F.struct("depth", "start", "end"))).alias("above")))
+    rows_ = spans.select("row", F.col("start").alias("row_start")).join(above.withColumnRenamed("below", "row"), "row", "left")
+    none = F.array().cast("array<struct<start:long,end:long>>")
+    earlier = F.coalesce(F.transform("above", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))), none)
+    own = F.when(F.col("start") > F.col("row_start"), F.array(F.struct(F.col("row_start").alias("start"), F.col("start").alias("end")))).otherwise(none)
+    return stored(nodes.join(rows_, "row").withColumn("ancestors", F.concat(earlier, own)).drop("above", "row"), "prefix-tree"), ends
 
 
 def read_conversations(nodes: DataFrame, ends: DataFrame) -> DataFrame:
@@ -84,10 +110,14 @@ def read_conversations(nodes: DataFrame, ends: DataFrame) -> DataFrame:
 
     ``learned`` is all text under the loss mask, without escapes, in order and with nothing between.
     """
-    own = F.array(F.struct("start", "end"))
-    seen = ends.join(nodes.select("node", F.explode(F.concat("ancestors", own)).alias("span")), "node").select("conv_id", "span.start")
+    # Up to its last node, a conversation covers whole rows of nodes from their beginning.
+    earlier = F.filter("ancestors", lambda a: a["start"] < F.col("row_start"))
+    own = F.array(F.struct(F.col("row_start").alias("start"), "end"))
+    spans = ends.join(nodes.select("node", F.explode(F.concat(earlier, own)).alias("span")), "node")
+    seen = spans.select("conv_id", F.col("span.start").alias("row_start"), F.col("span.end").alias("high"))
     mask = unescaped(F.expr("substring(formatted, learn_start + 1, learn_end - learn_start)"))
-    parts = seen.join(nodes.select("start", "position", "formatted", F.coalesce(mask, F.lit("")).alias("learned")), "start")
+    texts = nodes.select("row_start", "start", "position", "formatted", F.coalesce(mask, F.lit("")).alias("learned"))
+    parts = seen.join(texts, "row_start").filter(F.col("start") < F.col("high"))
     whole = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("position", "formatted", "learned"))).alias("parts"))
     joined = lambda name: F.array_join(F.transform("parts", lambda p: p[name]), "")
     pattern = rf"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
