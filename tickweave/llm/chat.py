@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm.rows import bound_batches, stored
+from tickweave.llm.rows import bound_batches, digest, stored
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Strings with a meaning in common chat templates: they may not appear in a text as they are.
@@ -80,12 +80,14 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     turns = stored(rows.mapInArrow(_chained, f"{kinds}, depth int, parent binary, node binary, position long"), "conversations")
     ends = turns.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
     links = turns.groupBy("node").agg(F.first("parent").alias("parent"))
-    forks = links.groupBy("parent").agg(F.count(F.lit(1)).alias("children")).filter("children > 1 or parent = X''").select("parent", F.lit(True).alias("fork"))
-    places = stored(turns.select("conv_id", "depth", "node", "parent").join(forks, "parent", "left"), "turn-places")
+    forks = links.groupBy("parent").agg(F.count(F.lit(1)).alias("children")).filter("children > 1 and parent <> X''").select("parent", F.lit(True).alias("fork"))
+    # First turns have no parent to look up; a key of their own keeps them from meeting in one task.
+    parent = F.when(F.col("depth") > 0, F.col("parent")).otherwise(digest(F.coalesce(F.col("conv_id").cast("string"), F.lit(""))))
+    places = turns.select("conv_id", "depth", "node", parent.alias("parent")).join(forks, "parent", "left")
+    places = stored(places.select("conv_id", "depth", "node", (F.col("fork").isNotNull() | (F.col("depth") == 0)).alias("fork")), "turn-places")
     before = Window.partitionBy("conv_id").orderBy("depth")
+    heads = stored(places.filter("fork").select("node", F.collect_list("node").over(before).alias("path")).groupBy("node").agg(F.first("path").alias("path")), "row-paths")
     places = places.select("node", F.last(F.when(F.col("fork"), F.col("node")), ignorenulls=True).over(before).alias("row"))
-    heads = stored(turns.select("conv_id", "depth", "node", "parent").join(forks, "parent")
-                   .select("node", F.collect_list("node").over(before).alias("path")).groupBy("node").agg(F.first("path").alias("path")), "row-paths")
     owner = places.groupBy("node").agg(F.first("row").alias("row")).join(heads.withColumnRenamed("node", "row"), "row")
     nodes = turns.groupBy("node").agg(*[F.first(c).alias(c) for c in ("depth", "position", "formatted", "size", "learn_start")]).join(owner, "node")
     nodes = stored(nodes.repartitionByRange("path", "depth").withColumn("part", F.spark_partition_id()), "nodes")
