@@ -26,7 +26,9 @@ from tickweave.llm.rows import documents
 MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Distinct words are merged by portions of so many: a bound on the size of the flat arrays.
-PORTION = 65_536
+PORTION = 16_384
+#: Texts are encoded together up to so many bytes, or one text more.
+SLICE = 3_000_000
 #: Once a round joins fewer than one in so many symbols, the words left are finished pair by pair.
 FEW = 64
 NEVER = np.iinfo(np.int32).max
@@ -254,7 +256,10 @@ def piece_encoder(path: str | None = None):
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(_merges(model), texts.fill_null(""))
+        texts = texts.fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE
+        bounds = [*np.flatnonzero(np.diff(part, prepend=-1)), len(texts)]
+        return pa.concat_arrays([encode_texts(_merges(model), texts.slice(a, b - a)) for a, b in zip([0, *bounds[1:-1]], bounds[1:] or [0])])
 
     # Else Spark would encode again for each use of the ids.
     return encode.asNondeterministic()
