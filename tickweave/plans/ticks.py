@@ -208,8 +208,11 @@ SELECT tick_id, ticker, event_time, receive_time, type, value, size, watermark,
 FROM w WHERE watermark IS NOT NULL AND event_time < watermark
 """
 
-QUOTE_AT_TRADE_SQL = """
-WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY receive_time) rn FROM ticks) x WHERE rn = 1),
+
+def quote_at_trade_sql(ticks: str = "ticks") -> str:
+    """Trades with prevailing quotes, from the table or subquery ``ticks``."""
+    return f"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY receive_time) rn FROM {ticks} t) x WHERE rn = 1),
 tr AS (SELECT tick_id, ticker, event_time, value, size FROM d WHERE upper(trim(type)) = 'TRADE' AND value IS NOT NULL),
 b AS (SELECT ticker, event_time, tick_id, value FROM d WHERE upper(trim(type)) = 'BID' AND value IS NOT NULL),
 a AS (SELECT ticker, event_time, tick_id, value FROM d WHERE upper(trim(type)) = 'ASK' AND value IS NOT NULL),
@@ -223,3 +226,6 @@ SELECT tr.tick_id, tr.ticker, tr.event_time, tr.value AS price, tr.size, tb.bid,
             WHEN tb.bid IS NOT NULL AND tr.value <= tb.bid THEN 'sell' END AS side
 FROM tr LEFT JOIN tb USING (tick_id) LEFT JOIN ta USING (tick_id)
 """
+
+
+QUOTE_AT_TRADE_SQL = quote_at_trade_sql()
