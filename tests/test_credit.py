@@ -10,6 +10,7 @@ CASES = [
     (credit.cds_series_resolve, credit.CDS_SERIES_RESOLVE_SQL),
     (credit.active_cds_series, credit.active_cds_series_sql(HISTORY_INGEST_SQL)),
     (credit.cds_tenor_tickers, credit.CDS_TENOR_TICKERS_SQL),
+    (credit.credit_index_curve, credit.credit_index_curve_sql(HISTORY_INGEST_SQL)),
 ]
 
 

@@ -76,3 +76,20 @@ def test_generated_candidate_tickers(spark):
     assert got == {"ROOTH25 Comdty", "ROOTM25 Comdty", "ROOTU25 Comdty", "ROOTZ25 Comdty", "IXX25 Index", "IXZ25 Index", "IXF26 Index"}
     one = fut.generated_candidates(req.limit(1), dt.date(2025, 3, 1), today=dt.date(2025, 2, 20)).collect()
     assert [r.contract_ticker for r in one] == ["ROOTH5 Comdty"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_continuous_series(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(fut.futures_continuous_series(spark, base), duck(base), fut.continuous_series_sql(HISTORY_INGEST_SQL))
+
+
+def test_earlier_prices_are_scaled_at_each_roll(spark):
+    """Quotes made up for the test: B follows A at twice its price; C never traded beside B."""
+    day = lambda n: dt.date(2025, 1, n)
+    mids = {("A", 1): 10.0, ("B", 1): 20.0, ("A", 2): 11.0, ("B", 3): 24.0, ("C", 4): 5.0}
+    rows = [(t, day(n), f, mid + off, None) for (t, n), mid in mids.items() for f, off in (("PX_BID", -1.0), ("PX_ASK", 1.0))]
+    rows += [("G", day(n), "FUT_CUR_GEN_TICKER", None, t) for n, t in ((1, "A"), (2, "A"), (3, "B"), (4, "C"), (5, "C"))]
+    got = fut.continuous_series(spark.createDataFrame(rows, "ticker string, date date, field string, value_num double, value_text string"))
+    assert [(r.contract_ticker, r.rolled, r.roll_factor, round(r.adjusted, 9)) for r in got.orderBy("date").collect()] == [
+        ("A", False, 1.0, 20.0), ("A", False, 1.0, 22.0), ("B", True, 2.0, 24.0), ("C", True, 1.0, 5.0)]

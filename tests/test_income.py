@@ -9,6 +9,7 @@ CASES = [
     (inc.dividend_yield, inc.DIVIDEND_YIELD_SQL),
     (inc.adjusted_prices, inc.ADJUSTED_PRICES_SQL),
     (inc.index_members_asof, inc.INDEX_MEMBERS_ASOF_SQL),
+    (inc.holdings_market_value, inc.HOLDINGS_MARKET_VALUE_SQL),
 ]
 
 

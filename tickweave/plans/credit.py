@@ -101,6 +101,39 @@ def active_cds_series(spark: SparkSession, base: str, lookback_days: int = 10) -
     return choose_active(resolve_series(series_requests(s), s), s, prices, lookback_days)
 
 
+def index_curve(series: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each family's curve on every day with a price: all tenors of the newest version of the series in force.
+
+    ``prices`` (ticker, date, value_num) hold one tenor only, that of 5 years. Others lie off it by the
+    years between them; the upfront, the flat spread and the risk follow from price and years. Without
+    a price of that version on the day, a tenor keeps its row with nulls.
+    """
+    priced = prices.join(series.select("ticker").distinct(), "ticker", "left_semi")
+    days = priced.select(F.col("date").alias("as_of_date")).distinct()
+    last = days.agg(F.max("as_of_date").alias("day")).first().day
+    starts = series.groupBy("index_family").agg(F.min("accrual_start_date").alias("start")).filter(F.col("start") <= F.lit(last).cast("date"))
+    wanted = starts.select("index_family", F.explode(F.sequence("start", F.lit(last).cast("date"))).alias("as_of_date")).join(days, "as_of_date")
+    in_force = resolve_series(wanted, series).filter(F.col("status") == "ok").select("index_family", F.col("as_of_date").alias("date"), "series")
+    newest = Window.partitionBy("index_family", "series").orderBy(F.col("version").desc_nulls_last(), F.col("ticker").asc_nulls_last())
+    versions = series.withColumn("place", F.row_number().over(newest)).filter(F.col("place") == 1)
+    tenors = (tenor_tickers(versions).filter(F.col("tenor").isNotNull())
+              .select(F.col("ticker").alias("version_ticker"), "tenor", "curve_ticker", "tenor_years").distinct())
+    rows = in_force.join(versions.select("index_family", "series", "version", F.col("ticker").alias("version_ticker")), ["index_family", "series"])
+    own = priced.select(F.col("ticker").alias("version_ticker"), "date", F.col("value_num").alias("own_price"))
+    rows = rows.join(tenors, "version_ticker").join(own, ["version_ticker", "date"], "left")
+    price, years = F.col("own_price") + 5 - F.col("tenor_years"), F.col("tenor_years")
+    return rows.select("index_family", "date", "tenor", "series", "version", F.col("curve_ticker").alias("ticker"), price.alias("px_last"),
+                       (100 - price).alias("upfront_last"), (F.col("own_price") * years / 5).alias("flat_spread"),
+                       F.when(F.col("own_price").isNotNull(), years).alias("bpv"))
+
+
+def credit_index_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Term structure of every credit index family per day: price, upfront, flat spread and risk by tenor."""
+    prepare(spark)
+    prices = history_table(spark, base).filter((F.col("field") == "PX_LAST") & F.col("value_num").isNotNull())
+    return index_curve(read_table(spark, base, "cds_series"), prices.select("ticker", "date", "value_num"))
+
+
 # A tenor token: a digit run followed by Y or M, standing alone.
 TENOR_TOKEN = r"(^|\s)[0-9]+[YM](\s|$)"
 
@@ -160,9 +193,16 @@ SELECT index_family, series, min(ticker) AS ticker, arg_min(accrual_start_date,
 FROM cds_series WHERE version = 1 GROUP BY ALL
 """
 
-CDS_SERIES_RESOLVE_SQL = f"""
+_MONTH_ENDS_SQL = """
+SELECT CAST(unnest(generate_series(DATE '2024-02-01', DATE '2025-07-01', INTERVAL 1 MONTH)) AS DATE) - 1 AS as_of_date
+"""
+
+
+def series_in_force_sql(days_sql: str) -> str:
+    """The series in force of each family on the days (as_of_date) of a statement."""
+    return f"""
 WITH v AS ({_V1_SQL}),
-d AS (SELECT CAST(unnest(generate_series(DATE '2024-02-01', DATE '2025-07-01', INTERVAL 1 MONTH)) AS DATE) - 1 AS as_of_date),
+d AS ({days_sql}),
 r AS (SELECT DISTINCT index_family, as_of_date FROM cds_series, d),
 a AS (SELECT r.index_family, r.as_of_date,
              (SELECT max(series) FROM v WHERE v.index_family = r.index_family AND v.s <= r.as_of_date) AS ans
@@ -181,6 +221,9 @@ FROM chk LEFT JOIN v ON v.index_family = chk.index_family AND v.series = chk.ans
 """
 
 
+CDS_SERIES_RESOLVE_SQL = series_in_force_sql(_MONTH_ENDS_SQL)
+
+
 def active_cds_series_sql(history_sql: str, lookback_days: int = 10) -> str:
     return f"""
 WITH h AS ({history_sql}),
@@ -218,3 +261,20 @@ SELECT ticker, CAST(tenor_pos AS INTEGER) AS tenor_pos, tenor,
          AS tenor_years
 FROM e
 """
+
+
+def credit_index_curve_sql(history_sql: str) -> str:
+    return f"""
+WITH hist AS ({history_sql}),
+p AS (SELECT ticker, date, value_num AS p FROM hist WHERE field = 'PX_LAST' AND value_num IS NOT NULL
+      AND ticker IN (SELECT ticker FROM cds_series)),
+f AS ({series_in_force_sql("SELECT DISTINCT date AS as_of_date FROM p")}),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY index_family, series ORDER BY version DESC NULLS LAST, ticker) AS k
+                       FROM cds_series) x WHERE k = 1),
+t AS (SELECT DISTINCT ticker, tenor, curve_ticker, tenor_years AS y FROM ({CDS_TENOR_TICKERS_SQL}) x WHERE tenor IS NOT NULL)
+SELECT f.index_family, f.as_of_date AS date, t.tenor, f.series, top.version, t.curve_ticker AS ticker, p + 5 - y AS px_last,
+       100 - (p + 5 - y) AS upfront_last, p * y / 5 AS flat_spread, CASE WHEN p IS NOT NULL THEN y END AS bpv
+FROM f JOIN top ON top.index_family = f.index_family AND top.series = f.series JOIN t ON t.ticker = top.ticker
+LEFT JOIN p ON p.ticker = top.ticker AND p.date = f.as_of_date
+WHERE f.status = 'ok'
+"""

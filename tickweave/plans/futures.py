@@ -223,6 +223,48 @@ def futures_curve(spark: SparkSession, base: str, as_of="2025-03-14", max_contra
     return curve(read_table(spark, base, "futures_chain"), q, max_contracts)
 
 
+def contract_mids(history: DataFrame) -> DataFrame:
+    """(contract_ticker, date, mid) of the days on which a contract has a bid, an ask and a mid above 0."""
+    side = lambda field: F.max(F.when(F.col("field") == field, F.col("value_num")))
+    quotes = (history.filter(F.col("field").isin("PX_BID", "PX_ASK")).groupBy(F.col("ticker").alias("contract_ticker"), "date")
+              .agg(((side("PX_BID") + side("PX_ASK")) / 2).alias("mid")))
+    return quotes.filter(F.col("mid") > 0)
+
+
+def roll_factors(rolls: DataFrame, mids: DataFrame) -> DataFrame:
+    """``rolls`` (generic_ticker, date, old, new) with ``factor``: new over old mid on the last earlier day that has both.
+
+    Each pair of contracts is compared once, however many generics roll over it. Rolls without such a day are left out.
+    """
+    pairs = rolls.select("old", "new").distinct()
+    price = lambda name: mids.select(F.col("contract_ticker").alias(name), "date", F.col("mid").alias(f"{name}_mid"))
+    both = pairs.join(price("new"), "new").join(price("old"), ["old", "date"])
+    ratios = both.select("old", "new", F.col("date").alias("day"), (F.col("new_mid") / F.col("old_mid")).alias("ratio"))
+    return (rolls.join(ratios, ["old", "new"]).filter(F.col("day") < F.col("date"))
+            .groupBy("generic_ticker", "date").agg(F.max_by("ratio", "day").alias("factor")))
+
+
+def continuous_series(history: DataFrame) -> DataFrame:
+    """Prices of each generic's current contracts in one series, earlier ones scaled by the price ratio at every later roll."""
+    mids = contract_mids(history)
+    current = history.filter(F.col("field") == "FUT_CUR_GEN_TICKER").select(
+        F.col("ticker").alias("generic_ticker"), "date", F.col("value_text").alias("contract_ticker"))
+    in_time = Window.partitionBy("generic_ticker").orderBy("date")
+    rows = current.join(mids, ["contract_ticker", "date"]).withColumn("old", F.lag("contract_ticker").over(in_time))
+    rows = rows.withColumn("rolled", F.coalesce(F.col("old") != F.col("contract_ticker"), F.lit(False)))
+    rolls = rows.filter("rolled").select("generic_ticker", "date", "old", F.col("contract_ticker").alias("new"))
+    rows = rows.join(roll_factors(rolls, mids), ["generic_ticker", "date"], "left").withColumn("roll_factor", F.coalesce("factor", F.lit(1.0)))
+    later = Window.partitionBy("generic_ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    scale = F.exp(F.coalesce(F.sum(F.log("roll_factor")).over(later), F.lit(0.0)))
+    return rows.select("generic_ticker", "date", "contract_ticker", "mid", "rolled", "roll_factor", (F.col("mid") * scale).alias("adjusted"))
+
+
+def futures_continuous_series(spark: SparkSession, base: str) -> DataFrame:
+    """Continuous price series of every generic future, for returns that don't jump when the contract changes."""
+    prepare(spark)
+    return continuous_series(history_table(spark, base))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 FUTURES_NTH_CONTRACT_SQL = """
@@ -327,3 +369,19 @@ SELECT ticker, spec AS is_specific,
        asset
 FROM q
 """
+
+
+def continuous_series_sql(history_sql: str) -> str:
+    return f"""
+WITH h AS ({history_sql}),
+m AS (SELECT b.ticker, b.date, (b.value_num + a.value_num) / 2 AS mid FROM h b JOIN h a ON a.ticker = b.ticker AND a.date = b.date
+      WHERE b.field = 'PX_BID' AND a.field = 'PX_ASK' AND b.value_num + a.value_num > 0),
+r AS (SELECT h.ticker AS g, h.date, h.value_text AS c, m.mid, lag(h.value_text) OVER (PARTITION BY h.ticker ORDER BY h.date) AS old
+      FROM h JOIN m ON m.ticker = h.value_text AND m.date = h.date WHERE h.field = 'FUT_CUR_GEN_TICKER'),
+f AS (SELECT r.*, CASE WHEN old <> c THEN (SELECT arg_max(n.mid / o.mid, n.date) FROM m n JOIN m o ON o.date = n.date
+                                           WHERE n.ticker = r.c AND o.ticker = r.old AND n.date < r.date) END AS factor FROM r)
+SELECT g AS generic_ticker, date, c AS contract_ticker, mid, coalesce(old <> c, false) AS rolled, coalesce(factor, 1.0) AS roll_factor,
+       mid * coalesce(product(coalesce(factor, 1.0)) OVER (PARTITION BY g ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0)
+         AS adjusted
+FROM f
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import canonical_name, clean_text, header_name
-from tickweave.operators.asof import asof_latest
-from tickweave.plans.ingest import (HISTORY_INGEST_SQL, clean_corp_actions, history_table, master_table,
+from tickweave.operators.asof import asof_dated, asof_latest
+from tickweave.plans.fx import convert_currency
+from tickweave.plans.ingest import (HISTORY_INGEST_SQL, MASTER_SQL, clean_corp_actions, history_table, master_table,
                                     normalize_members)
 from tickweave.session import prepare
 from tickweave.sources import read_table
@@ -252,6 +253,32 @@ def index_members_asof(spark: SparkSession, base: str, as_of="2025-03-15") -> Da
                     "member", "weight"))
 
 
+def market_values(members: DataFrame, prices: DataFrame, currencies: DataFrame, fx: DataFrame, max_age_days: int = 10) -> DataFrame:
+    """US dollar value of each holder's members per snapshot, and the weight of those that could be priced.
+
+    A price (ticker, date, value_num) counts for less than ``max_age_days`` days and is converted at the
+    rate of its own date. Members without shares, price, currency or rate add nothing.
+    """
+    rows = asof_dated(members.withColumn("ticker", F.concat("member", F.lit(" Equity"))), prices, "ticker", "ticker", "as_of_date", "date",
+                      "value_num", "price_")
+    fresh = F.col("price_date") > F.date_sub("as_of_date", max_age_days)
+    rows = rows.withColumn("price", F.when(fresh, F.col("price_value"))).drop("price_value")
+    rows = convert_currency(rows, currencies, fx, on_missing="null", value_col="price", date_col="price_date")
+    value = F.when(F.col("local_currency").isNotNull(), F.col("shares") * F.col("value"))
+    return rows.withColumn("usd", value).groupBy("holder_ticker", "as_of_date").agg(
+        F.count(F.lit(1)).alias("n_members"), F.count("usd").alias("n_priced"), F.sum("usd").alias("market_value_usd"),
+        F.sum(F.when(F.col("usd").isNotNull(), F.col("weight"))).alias("priced_weight"))
+
+
+def holdings_market_value(spark: SparkSession, base: str) -> DataFrame:
+    """What each fund's and index's holdings were worth in US dollars at every snapshot."""
+    prepare(spark)
+    prices = history_table(spark, base).filter((F.col("field") == "PX_LAST") & F.col("value_num").isNotNull())
+    currencies = (master_table(spark, base).filter(F.col("ticker").isNotNull())
+                  .groupBy("ticker").agg(F.min(F.struct("security_id", "currency")).alias("first")).select("ticker", "first.currency"))
+    return market_values(normalize_members(read_table(spark, base, "constituents")), prices, currencies, read_table(spark, base, "fx_rates"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 DIVIDEND_EVENTS_AGGREGATE_SQL = """
@@ -306,3 +333,20 @@ l AS (SELECT holder_ticker, max(as_of_date) AS d FROM g WHERE as_of_date <= DATE
 SELECT g.holder_ticker AS index_ticker, g.as_of_date AS snapshot_date, member, weight
 FROM g JOIN l ON g.holder_ticker = l.holder_ticker AND g.as_of_date = l.d
 """
+
+HOLDINGS_MARKET_VALUE_SQL = f"""
+WITH h AS ({HISTORY_INGEST_SQL}),
+c AS (SELECT ticker, arg_min(coalesce(currency, ''), security_id) AS currency FROM ({MASTER_SQL}) s WHERE ticker IS NOT NULL GROUP BY ticker),
+fx AS (SELECT ticker, date, max(px_last) AS rate FROM fx_rates WHERE abs(px_last) >= 1e-12 GROUP BY ALL),
+m AS (SELECT holder_ticker, as_of_date, trim(member_ticker_and_exchange_code) || ' Equity' AS ticker, sum(percent_weight) AS weight,
+             sum(shares) AS shares FROM constituents WHERE trim(member_ticker_and_exchange_code) <> '' GROUP BY ALL),
+p AS (SELECT m.*, (SELECT max(date) FROM h WHERE h.ticker = m.ticker AND field = 'PX_LAST' AND value_num IS NOT NULL
+                   AND date > m.as_of_date - 10 AND date <= m.as_of_date) AS day FROM m),
+v AS (SELECT p.*, p.shares * CASE WHEN upper(c.currency) = 'USD' THEN h.value_num WHEN c.currency <> '' THEN
+               h.value_num / (fx.rate * CASE WHEN regexp_matches(c.currency, '[a-z]$') THEN 100.0 ELSE 1.0 END) END AS usd
+      FROM p LEFT JOIN h ON h.ticker = p.ticker AND h.field = 'PX_LAST' AND h.date = p.day LEFT JOIN c ON c.ticker = p.ticker
+      LEFT JOIN fx ON fx.date = p.day AND fx.ticker = 'USD' || upper(c.currency) || ' Curncy')
+SELECT holder_ticker, as_of_date, count(*) AS n_members, count(usd) AS n_priced, sum(usd) AS market_value_usd,
+       sum(CASE WHEN usd IS NOT NULL THEN weight END) AS priced_weight
+FROM v GROUP BY ALL
+"""
