@@ -10,6 +10,7 @@ Everything runs in Spark's own functions.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,32 +23,64 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
+#: Stands for characters of spans already found while the rest of a text is searched.
+COVER = "\x01"
+
+
+def whole_runs(characters: str) -> str:
+    """Pattern of whole runs of 20 or more of these characters that touch no covered ones."""
+    return rf"(?<![\x01{characters}])[{characters}]{{20,}}+(?!\x01)"
+
+
 #: What the models score: runs of characters that keys in base64, base32 or hexadecimal are made of.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = whole_runs("A-Za-z0-9+/_=-")
 #: The parts of such runs between separators: behind a long path, a key weighs little in the whole run.
-PART = r"[A-Za-z0-9+]{20,}"
+PART = whole_runs("A-Za-z0-9+")
 KINDS = [*PATTERNS, "random"]
 SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
 CODES = 128
+#: Matches whose places are added up together.
+BLOCK = 256
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """The matches of ``pattern``, each with the text (``gap``) that lies between it and the one before; the last has only a gap."""
+    return F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"), F.split(text, pattern, -1).alias("gap"))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, also where ``use`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def spans_of(text: Column, pattern: str, kind: int) -> Column:
     """The matches of ``pattern`` as structs of start, kind, end (code points, end exclusive) and text.
 
-    The pieces between matches give the positions, so a text is read twice however many matches it has.
+    The pieces between matches give the positions. They are added up in blocks, since every step
+    copies the spans found so far: a text with many matches copies one block per match, not all.
     """
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"), F.split(text, pattern, -1).alias("gap"))
-
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["text"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["text"].alias("text"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        of_block = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return once(of_block, lambda x: F.struct(x["at"].alias("at"), F.array_append(state["blocks"], x["spans"]).alias("blocks")))
+
     none = F.array().cast(SPANS)
-    folded = F.aggregate(F.filter(found, lambda x: x["text"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")),
-                         add, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), folded).otherwise(none)
+    found = F.filter(matches(text, pattern), lambda x: x["text"].isNotNull())
+    blocks = once(found, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda i: F.slice(all_, i, F.lit(BLOCK))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(blocks, start, add_block, lambda s: F.flatten(s["blocks"]))).otherwise(none)
+
+
+def covered(text: Column, pattern: str, taken: Callable[[Column], Column]) -> Column:
+    """``text`` with every character of the matches that are ``taken`` replaced by ``COVER``; all positions stay."""
+    piece = lambda x: F.when(taken(x["text"]), F.repeat(F.lit(COVER), F.length(x["text"]))).otherwise(F.coalesce(x["text"], F.lit("")))
+    whole = F.array_join(F.transform(matches(text, pattern), lambda x: F.concat(x["gap"], piece(x))), "")
+    return F.when(F.regexp_like(text, F.lit(pattern)), whole).otherwise(text)
 
 
 def pairs_of(token: Column) -> Column:
@@ -106,19 +139,23 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5, t
     ``kind`` is an index of ``KINDS``. Each format's matches run from left to right without overlap;
     an assigned value has 6 characters or more. A token of 20 or more characters that overlaps no
     such match is added as ``random`` when it scores above ``threshold``, or else those of its parts
-    between separators that do. A null text has no spans,
-    nor has an empty one.
+    between separators that do. A null text has no spans, nor has an empty one. A column of ``docs``
+    that is named ``secrets`` is replaced. Work grows in step with the text, however many secrets it holds.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    assigned = lambda x: F.length(F.regexp_extract(x["text"], PATTERNS["assign"], 1)) >= 6
-    found = [spans_of(text, pattern, KINDS.index(kind)) for kind, pattern in PATTERNS.items()]
-    base = docs.withColumn("secrets", F.concat(F.filter(found[0], assigned), *found[1:]))
     model = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    apart = lambda x: ~F.exists("secrets", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+    assigned = lambda match: F.length(F.regexp_extract(match, PATTERNS["assign"], 1)) >= 6
+    random = lambda match: random_score(match, model) > threshold
+    rows = docs.drop("secrets")
+    rows = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("doc"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    found = [spans_of(F.col("text"), pattern, KINDS.index(kind)) for kind, pattern in PATTERNS.items()]
+    rows = rows.select("doc", F.concat(F.filter(found[0], lambda x: assigned(x["text"])), *found[1:]).alias("secrets"),
+                       F.translate("text", COVER, " ").alias("rest"))
+    for pattern, taken in zip(PATTERNS.values(), (assigned, lambda match: match.isNotNull(), lambda match: match.isNotNull())):
+        rows = rows.withColumn("rest", covered(F.col("rest"), pattern, taken))
     for pattern in (TOKEN, PART):
-        more = F.filter(spans_of(text, pattern, KINDS.index("random")), lambda x: apart(x) & (random_score(x["text"], model) > threshold))
-        base = base.withColumn("secrets", F.concat("secrets", more))
-    return base.withColumn("secrets", F.array_sort("secrets"))
+        more = F.filter(spans_of(F.col("rest"), pattern, KINDS.index("random")), lambda x: random(x["text"]))
+        rows = rows.select("doc", F.concat("secrets", more).alias("secrets"), covered(F.col("rest"), pattern, random).alias("rest"))
+    return rows.select("doc.*", F.array_sort("secrets").alias("secrets"))
 
 
 def listed(spans: Column) -> Column:
