@@ -56,3 +56,9 @@ def test_unknown_tickers_fail_when_none_known(spark):
     master = spark.createDataFrame([("AAA Equity",)], "ticker string")
     with pytest.raises(rd.ValidationError):
         rd.unknown_tickers(ticks, hist, master).collect()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_equity_coverage(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(rd.equity_coverage(spark, base), duck(base), rd.equity_coverage_sql(HISTORY_INGEST_SQL))

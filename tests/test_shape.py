@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tickweave.functions.text import parse_any_date, parse_date
 from tickweave.operators import shape
 from tickweave.plans import requests as rq
 from tickweave.sources import read_table
@@ -74,3 +75,33 @@ def test_broadcast_only_under_both_bounds(spark):
     assert broadcast_marked(broadcast_if_small(df))
     assert not broadcast_marked(broadcast_if_small(df, max_rows=1))
     assert not broadcast_marked(broadcast_if_small(df, max_bytes=10))
+
+
+def test_lists_explode_one_after_another(spark):
+    df = spark.createDataFrame([(1, ["a", "b"], [1, 2]), (2, [], [3]), (3, None, None)], "id int, x array<string>, y array<int>")
+    got = sorted(map(tuple, shape.explode_columns(df, ["x", "y"]).collect()), key=str)
+    assert got == [(1, "a", 1), (1, "a", 2), (1, "b", 1), (1, "b", 2), (2, None, 3), (3, None, None)]
+
+
+def test_stable_union_keeps_the_order_of_the_first(spark):
+    of = lambda rows: spark.createDataFrame(rows, "ticker string, place int")
+    got = shape.stable_union(of([("C", 1), ("A", 2), ("C", 3)]), of([("A", 0), ("B", 0), ("B", 5)]), ["ticker"], ["place"])
+    assert [(r.position, r.ticker, r.in_first) for r in got.orderBy("position").collect()] == [(0, "C", True), (1, "A", True), (2, "B", False)]
+
+
+def test_date_span_falls_back(spark):
+    df = spark.createDataFrame([(None,)], "d date")
+    assert tuple(df.agg(*shape.date_span("d", "2024-01-01")).first()) == (dt.date(2024, 1, 1), None)
+
+
+def test_strict_and_lenient_dates(spark):
+    read = lambda parse, text: spark.range(1).select(parse(F.lit(text))).first()[0]
+    third = dt.date(2025, 2, 3)
+    for text in ("20250203", " 2025-02-03 ", "2025/02/03", "03-02-2025", "03/02/2025"):
+        assert read(parse_date, text) == third
+    assert read(parse_date, None) is None
+    for text in ("2025-2-3", "02/30/2025", "", "2025-02-03T00:00:00"):
+        with pytest.raises(Exception, match="not a date"):
+            read(parse_date, text)
+    assert read(parse_any_date, "2025-02-03T10:00:00") == third and read(parse_any_date, "02/03/2025") == third
+    assert read(parse_any_date, "soon") is None

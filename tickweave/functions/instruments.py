@@ -69,6 +69,11 @@ def equity_ticker(parsed, exchange) -> Column:
             .otherwise(F.concat(t, F.lit(" Equity"))))
 
 
+def is_equity(ticker) -> Column:
+    """Whether a ticker names an equity and not an expression over one."""
+    return _c(ticker).contains("Equity") & ~_c(ticker).contains("=")
+
+
 def tenor_years(tenor) -> Column:
     """Years in a tenor text such as 5Y, 6M or 30D."""
     t = F.upper(F.trim(_c(tenor)))

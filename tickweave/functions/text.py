@@ -61,6 +61,23 @@ def parse_any_date(col) -> Column:
     )
 
 
+# Shapes of a date text and the format that each one means: with the year last, the day comes first.
+DATE_SHAPES = {
+    r"^[0-9]{8}$": "yyyyMMdd",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$": "yyyy-MM-dd",
+    r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$": "yyyy/MM/dd",
+    r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$": "dd-MM-yyyy",
+    r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$": "dd/MM/yyyy",
+}
+
+
+def parse_date(col) -> Column:
+    """Date from text of one of the ``DATE_SHAPES``; any other text stops the job with an error. Null stays null."""
+    s = F.trim(_c(col))
+    parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt))).cast("date") for shape, fmt in DATE_SHAPES.items()])
+    return F.when(s.isNotNull(), F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a date: "), s)).cast("date")))
+
+
 def header_name(col) -> Column:
     """Column name from a period header: 'FY 2023' -> 'fy2023'.
 

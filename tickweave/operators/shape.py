@@ -181,3 +181,32 @@ def bulk_rows(df: DataFrame, array_col: str, key: str = "ticker", field: str | N
     if elem.typeName() == "struct":
         return ex.select(key, "field", "_e.*")
     return ex.select(key, "field", F.col("_e").alias("value"))
+
+
+def explode_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per combination of the elements of several list columns; a null or empty list keeps its row with a null."""
+    for c in columns:
+        df = df.withColumn(c, F.explode_outer(c))
+    return df
+
+
+def distinct_stable(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row in ``order`` of each combination of ``keys``."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    return df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first_row")).select(*keys, "first_row.*")
+
+
+def stable_union(first: DataFrame, second: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All distinct ``keys`` of the first table in ``order``, then those that only the second one has.
+
+    ``position`` counts from 0 and ``in_first`` tells where a row is from. Both tables have the same columns.
+    """
+    rows = first.withColumn("part", F.lit(0)).unionByName(second.withColumn("part", F.lit(1)))
+    rows = distinct_stable(rows, keys, ["part", *order])
+    return ordered_index(rows, ["part", *order, *keys], "position").withColumn("in_first", F.col("part") == 0).drop("part")
+
+
+def date_span(date: str, first_fallback=None, last_fallback=None) -> list:
+    """Aggregates ``first_date`` and ``last_date`` of a date column, or the fallbacks where it holds no date."""
+    return [F.coalesce(F.min(date), F.lit(first_fallback).cast("date")).alias("first_date"),
+            F.coalesce(F.max(date), F.lit(last_fallback).cast("date")).alias("last_date")]

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.instruments import equity_ticker, index_ticker, last_token
-from tickweave.operators.shape import latest_dated, ordered_index
+from tickweave.functions.instruments import equity_ticker, index_ticker, is_equity, last_token
+from tickweave.operators.shape import date_span, latest_dated, ordered_index, stable_union
 from tickweave.plans.ingest import history_table, master_table
 from tickweave.session import prepare, work_dir
 from tickweave.sources import read_table
@@ -293,6 +293,21 @@ def bond_universe(spark: SparkSession, base: str, currency: str = "USD", active_
     return bonds_in(master_table(spark, base), currency)
 
 
+def coverage(master: DataFrame, history: DataFrame) -> DataFrame:
+    """Equities of the master in its order, then those that only have history, each with the days its values span."""
+    equities = lambda df, place: df.filter(is_equity("ticker")).select("ticker", place.cast("long").alias("place"))
+    listed = stable_union(equities(master, F.col("security_id")), equities(history, F.lit(0)), ["ticker"], ["place"])
+    spans = history.groupBy("ticker").agg(*date_span("date"), F.count_distinct("date").alias("n_days"))
+    return listed.join(spans, "ticker", "left").select(
+        "position", "ticker", F.col("in_first").alias("in_master"), "first_date", "last_date", F.coalesce("n_days", F.lit(0)).alias("n_days"))
+
+
+def equity_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which equities have history, from when to when, and which of them the master lacks."""
+    prepare(spark)
+    return coverage(master_table(spark, base), history_table(spark, base))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 def _clean(c: str) -> str:
@@ -433,3 +448,15 @@ BOND_UNIVERSE_SQL = f"""
 SELECT ticker, name, isin, currency, parent_ticker, security_id FROM ({CLEAN_MASTER_SQL}) m
 WHERE asset_class = 'Corp' AND lower(currency) = 'usd'
 """
+
+
+def equity_coverage_sql(history_sql: str) -> str:
+    return f"""
+WITH h AS ({history_sql}),
+m AS (SELECT ticker, min(security_id) AS place FROM ({CLEAN_MASTER_SQL}) s WHERE contains(ticker, 'Equity') AND NOT contains(ticker, '=') GROUP BY ticker),
+d AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_days FROM h
+      WHERE contains(ticker, 'Equity') AND NOT contains(ticker, '=') GROUP BY ticker)
+SELECT row_number() OVER (ORDER BY m.ticker IS NULL, m.place, ticker) - 1 AS position, ticker, m.ticker IS NOT NULL AS in_master,
+       first_date, last_date, coalesce(n_days, 0) AS n_days
+FROM m FULL JOIN d USING (ticker)
+"""
