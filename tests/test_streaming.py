@@ -119,3 +119,24 @@ def test_trades_wait_for_quotes_within_the_delay(spark):
     assert seen[5] == [(2, 9.5, None, None), (6, 9.5, 11.0, "buy")]
     tables = [quotes.TradeQuotes(out, 10).open.part(b) for b in quotes.TradeQuotes(out, 10).open.batches()]
     assert spark.read.parquet(tables[-1]).count() == 3
+
+
+def test_sliding_windows_multiply_bars_after_dealing_them_out(spark):
+    at = dt.datetime(2025, 2, 4, 0, 1)
+    partials = spark.createDataFrame([("A", at)], "ticker string, bar_start timestamp").selectExpr(
+        "*", "1 opened", "2D open", "2D high", "2D low", "1 closed", "2D close", "5L volume", "1L num_events", "10D turnover")
+    windows = sb.sliding_windows(partials, 5, 1)
+    assert sorted(r.window_start for r in windows.collect()) == [at - dt.timedelta(minutes=k) for k in (4, 3, 2, 1, 0)]
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert "back#" in plan[:plan.index("Exchange ")]
+
+
+def test_open_trades_look_at_open_quotes_only(spark, monkeypatch):
+    at = lambda minute: dt.datetime(2025, 2, 3, 10, minute)
+    rows = [(1, "A", at(0), "BID", 1.0, 1), (2, "A", at(1), "BID", 2.0, 1), (3, "A", at(2), "BID", 3.0, 1), (4, "A", at(30), "TRADE", 3.0, 1)]
+    handler = quotes.TradeQuotes(run_path(spark, "open-trades-test"), 10)
+    handler(spark.createDataFrame(rows, quotes.OPEN_TICKS), 0)
+    seen, match = [], quotes.quotes_at_trades
+    monkeypatch.setattr(quotes, "quotes_at_trades", lambda ticks, *more: seen.append(ticks.count()) or match(ticks, *more))
+    assert [(r.tick_id, r.bid) for r in handler.trades(spark).collect()] == [(4, 3.0)]
+    assert seen == [2]

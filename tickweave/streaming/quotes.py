@@ -29,7 +29,7 @@ OPEN_TICKS = T.StructType([f for f in SCHEMAS["ticks"].fields if f.name in OPEN_
 class TradeQuotes:
     """foreachBatch handler that settles trades and carries open ticks on to the next micro-batch."""
 
-    def __init__(self, out_dir: str, delay_minutes: int, bucket_seconds: int = 60):
+    def __init__(self, out_dir: str, delay_minutes: int, bucket_seconds: int = 3600):
         self.open = BatchTable(os.path.join(out_dir, "open_ticks"))
         self.settled = BatchTable(os.path.join(out_dir, "settled_trades"))
         self.delay = int(delay_minutes) * 60_000_000
@@ -47,10 +47,9 @@ class TradeQuotes:
                 .agg(F.max(F.struct("event_time", "tick_id", "value", "size")).alias("last")).select("ticker", "type", "last.*"))
         return ticks.filter(~F.col("passed")).select(*OPEN_COLUMNS).unionByName(last)
 
-    def _quoted(self, spark: SparkSession, batch_id: int, passed: bool) -> DataFrame:
-        ticks = self._ticks(spark, batch_id)
-        wanted = (F.col("type") != "TRADE") | (F.col("passed") == passed)
-        return quotes_at_trades(ticks.filter(wanted).drop("passed"), self.bucket_seconds)
+    def _settled(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Trades before the watermark with their quotes, which are before it too."""
+        return quotes_at_trades(self._ticks(spark, batch_id).filter("passed").drop("passed"), self.bucket_seconds)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -60,11 +59,11 @@ class TradeQuotes:
         if earlier:
             ticks = ticks.unionByName(self._carried(spark, earlier[-1]))
         self.open.write(ticks, batch_id)
-        self.settled.write(self._quoted(spark, batch_id, passed=True), batch_id)
+        self.settled.write(self._settled(spark, batch_id), batch_id)
 
     def trades(self, spark: SparkSession) -> DataFrame:
         """All trades so far; those still open carry the quotes known by now."""
-        still_open = self._quoted(spark, self.open.batches()[-1], passed=False)
+        still_open = quotes_at_trades(self._carried(spark, self.open.batches()[-1]), self.bucket_seconds)
         return self.settled.read(spark, still_open.schema).select(*still_open.columns).unionByName(still_open)
 
 
