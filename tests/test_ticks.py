@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same, duck
+from tickweave.operators.bars import gap_fill
 from tickweave.plans import ingest
 from tickweave.plans import ticks as t
 
@@ -65,3 +68,12 @@ def test_range_in_local_time(spark, sf001):
     for time in ("2025-03-09 02:30", "2025-11-02 01:30"):
         with pytest.raises(ValueError):
             t.instant(time, "America/New_York")
+
+
+def test_gap_fill_moves_only_bars_with_trades(spark):
+    at = dt.datetime(2025, 2, 3, 9, 30)
+    bars = spark.createDataFrame([("A", at, 1.0, 2.0, 1.0, 2.0, 5.0, 1, 9.0), ("A", at + dt.timedelta(minutes=3), 3.0, 3.0, 3.0, 3.0, 5.0, 1, 9.0)],
+                                 "ticker string, bar_start timestamp, open double, high double, low double, close double, volume double, num_events int, value double")
+    filled = gap_fill(bars)
+    assert [(r.close, r.filled) for r in filled.orderBy("bar_start").collect()] == [(2.0, False), (2.0, True), (2.0, True), (3.0, False)]
+    assert filled._jdf.queryExecution().sparkPlan().toString().count("Join") == 0

@@ -109,27 +109,23 @@ def gap_fill(bars: DataFrame, interval: int = 1) -> DataFrame:
     """Every bar start between a ticker's first and last bar of each UTC date.
 
     Empty bars carry the previous bar's close as open, high, low and close,
-    with zero volume, events and value.  A day holds at most 1440/interval
-    bars, so the per-(ticker, day) window is bounded whatever the tick volume.
+    with zero volume, events and value.  Each bar is followed by the empty ones
+    up to the next bar, so only bars with trades are moved.  A day holds at most
+    1440/interval bars, so the per-(ticker, day) window is bounded whatever the
+    tick volume.
     """
-    day = F.to_date("bar_start")
-    span = (bars.groupBy("ticker", day.alias("_d"))
-            .agg(F.min("bar_start").alias("_lo"), F.max("bar_start").alias("_hi")))
-    grid = span.select("ticker", "_d", F.explode(F.sequence(
-        "_lo", "_hi", F.expr(f"INTERVAL {interval} MINUTES"))).alias("bar_start"))
-    joined = grid.join(bars, ["ticker", "bar_start"], "left")
-    w = Window.partitionBy("ticker", "_d").orderBy("bar_start").rowsBetween(Window.unboundedPreceding, 0)
-    carry = F.last("close", ignorenulls=True).over(w)
-    empty = F.col("num_events").isNull()
-    def fill(c):
-        return F.when(empty, carry).otherwise(F.col(c))
-    return joined.select(
-        "ticker", "bar_start", fill("open").alias("open"), fill("high").alias("high"),
-        fill("low").alias("low"), fill("close").alias("close"),
-        F.coalesce("volume", F.lit(0.0)).alias("volume"),
-        F.coalesce("num_events", F.lit(0)).alias("num_events"),
-        F.coalesce("value", F.lit(0.0)).alias("value"),
-        empty.alias("filled"))
+    step = F.expr(f"INTERVAL {interval} MINUTES")
+    day = Window.partitionBy("ticker", F.to_date("bar_start")).orderBy("bar_start")
+    last = F.coalesce(F.lead("bar_start").over(day) - step, F.col("bar_start"))
+    carry = F.last("close", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0))
+    known = bars.filter(F.col("bar_start").isNotNull()).withColumn("_carry", carry).withColumn("_last", last)
+    rows = known.withColumn("_at", F.explode(F.sequence("bar_start", "_last", step)))
+    empty = F.col("_at") != F.col("bar_start")
+    def fill(c, other):
+        return F.when(empty, other).otherwise(F.col(c)).alias(c)
+    return rows.select(
+        "ticker", F.col("_at").alias("bar_start"), *[fill(c, F.col("_carry")) for c in ("open", "high", "low", "close")],
+        fill("volume", F.lit(0.0)), fill("num_events", F.lit(0)), fill("value", F.lit(0.0)), empty.alias("filled"))
 
 
 def vwap(trades: DataFrame, keys: list) -> DataFrame:
