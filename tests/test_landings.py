@@ -173,3 +173,9 @@ def test_rsi_needs_as_many_changes_as_its_period(spark):
 def test_dividend_types_by_any_spelling(spark, sf001):
     counts = [income.dividend_events_aggregate(spark, sf001, types=[t]).count() for t in ("Regular Cash", "regular_cash", " REGULAR  CASH")]
     assert counts[0] > 0 and len(set(counts)) == 1
+
+
+def test_a_small_part_is_one_file(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="tickweave-version-"))
+    staged = table.stage(spark.range(0, 4000, 1, 4).withColumn("p", F.col("id") % 3), F.col("p").cast("string"))
+    assert len(table.staged_rows(staged).inputFiles()) == len(staged.parts) == 3

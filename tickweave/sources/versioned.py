@@ -63,9 +63,13 @@ class VersionedTable:
         return self._rows([folder for name, folder in parts.items() if wanted is None or wanted(name)], schema)
 
     def stage(self, rows: DataFrame, part: Column) -> Staged:
-        """Write ``rows`` aside. ``part`` names the part of each row, from its columns."""
+        """Write ``rows`` aside. ``part`` names the part of each row, from its columns.
+
+        Rows are dealt out by part first, a large part to several tasks: a task that made the rows
+        and sorted them by part as well would hold them twice, and write a file for every part.
+        """
         folder = os.path.join("data", uuid.uuid4().hex)
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(os.path.join(self.path, folder))
+        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(os.path.join(self.path, folder))
         found = {n.split("=", 1)[1]: os.path.join(folder, n) for n in names(os.path.join(self.path, folder)) if n.startswith(PART)}
         return Staged(found, T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields]), part)
 
