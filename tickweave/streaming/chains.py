@@ -22,7 +22,7 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
     """
     chain = Window.partitionBy(*CHAIN).orderBy("snapshot_date")
     dates = snapshots.select(*CHAIN, "snapshot_date").distinct().withColumn("next", F.lead("snapshot_date").over(chain))
-    rows = snapshots.filter("member is not null").distinct().join(dates, [*CHAIN, "snapshot_date"])
+    rows = snapshots.filter("member is not null").join(dates, [*CHAIN, "snapshot_date"])
     # Each member says that it is there now and was there before the next snapshot.
     said = F.explode(F.array(F.struct(F.col("snapshot_date").alias("date"), F.lit(True).alias("now")), F.struct(F.col("next").alias("date"), F.lit(False).alias("now"))))
     found = rows.select(*CHAIN, "member", said.alias("s")).filter("s.date is not null").groupBy(*CHAIN, F.col("s.date").alias("snapshot_date"), "member").agg(
