@@ -71,6 +71,9 @@ def preview_rows(spark: SparkSession, base: str, max_rows: int = 50, max_chars:
 
 # --------------------------------------------------------------------------- path rows back to records
 
+TICK_DATA = ".tickData["
+# A path may end with one line end, which is no part of the field's name.
+LINE_ENDS = "\r\n\u0085\u2028\u2029"
 TICK_PATH = r"^(.*)\.tickData\[([0-9]+)\]\.([A-Za-z_][A-Za-z0-9_]*)$"
 
 
@@ -82,12 +85,14 @@ def unflatten_paths(paths: DataFrame, fields: Sequence[str], path_col: str = "pa
     (prefix, i) with no extra pass to discover them.  Paths of another form are
     ignored; a field given twice for one record keeps its greatest text.
     """
-    p = paths.select(F.regexp_extract(path_col, TICK_PATH, 1).alias("prefix"),
-                     F.regexp_extract(path_col, TICK_PATH, 2).alias("_i"),
-                     F.regexp_extract(path_col, TICK_PATH, 3).alias("_f"), F.col(value_col).alias("_v"))
-    p = p.filter(F.col("_i") != "").withColumn("position", F.col("_i").cast("long"))
+    path = F.col(path_col)
+    tail = F.substring_index(path, TICK_DATA, -1)
+    p = paths.filter(path.rlike(TICK_PATH)).select(
+        F.left(path, F.length(path) - F.length(tail) - len(TICK_DATA)).alias("prefix"), F.substring_index(tail, "].", 1).cast("long").alias("position"),
+        F.rtrim(F.substring_index(tail, "].", -1), F.lit(LINE_ENDS)).alias("_f"), F.col(value_col).alias("_v"))
     aggs = [F.max(F.when(F.col("_f") == f, F.col("_v"))).alias(f) for f in fields]
-    return p.groupBy("prefix", "position").agg(*aggs)
+    # Text can't be aggregated by hashing, so rows are sorted by their keys: numbers first, which compare fastest.
+    return p.groupBy("position", "prefix").agg(*aggs).select("prefix", "position", *fields)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
